@@ -126,13 +126,18 @@ def _songplay_buckets() -> dict:
     return {"_minute_bucket": F.floor(F.col("start_time") / F.lit(60_000))}
 
 
-SONGPLAY_ORDER = [F.asc_nulls_first(c) for c in
-                  ["start_time", "session_id", "user_id", "level", "song_id", "artist_id", "location", "user_agent"]]
+SONGPLAY_ORDER_COLUMNS = ["start_time", "session_id", "user_id", "level", "song_id", "artist_id", "location",
+                          "user_agent"]
+
+
+def songplay_order() -> list[Column]:
+    """Total order used to number plays (rows equal in it are identical)."""
+    return [F.asc_nulls_first(c) for c in SONGPLAY_ORDER_COLUMNS]
 
 
 def number_songplays(rows: DataFrame, start: int = 1) -> DataFrame:
     """Dense ``songplay_id`` from ``start`` in play order, bucket by bucket."""
-    numbered = assign_dense_ids(rows, "songplay_id", SONGPLAY_ORDER, _songplay_buckets(), start=start)
+    numbered = assign_dense_ids(rows, "songplay_id", songplay_order(), _songplay_buckets(), start=start)
     return numbered.select(*SONGPLAY_COLUMNS)
 
 
