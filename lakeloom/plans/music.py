@@ -435,3 +435,46 @@ UNION ALL SELECT 'check', 'time', 'month', (SELECT count(*) FROM time WHERE mont
 UNION ALL SELECT 'check', 'time', 'year', (SELECT count(*) FROM time WHERE year < 0)
 UNION ALL SELECT 'length', 'users', 'gender', (SELECT count(*) FROM users WHERE length(rtrim(gender)) > 1)
 """
+
+
+# Incremental maintenance of the star: merges of a new batch into stored tables.
+
+def merge_song_records(stored_songs: DataFrame, batch_records: DataFrame) -> DataFrame:
+    """Add the batch's new songs to a stored songs table; stored songs never change.
+
+    A song id already stored is ignored even if the batch carries another
+    title (``ON CONFLICT DO NOTHING``); a new id is added once, its first
+    record (source_file, title, duration) winning.
+    """
+    from lakeloom.operators.merge import insert_ignore
+
+    batch = batch_records.where(F.col("song_id").isNotNull()).select(
+        "song_id", "title", "artist_id", "year", F.col("duration").cast("decimal(18,5)").alias("duration"),
+        "source_file")
+    return insert_ignore(stored_songs, batch, ["song_id"], ["source_file", "title", "duration"])
+
+
+def merge_user_plays(stored_users: DataFrame, batch_log: DataFrame) -> DataFrame:
+    """Upsert the users of a batch of log rows into a stored users table.
+
+    Stored users keep name and gender and take the level of their last play
+    in the batch (``ON CONFLICT DO UPDATE SET level``); new users are added
+    with their first-play name and last-play level.
+    """
+    from lakeloom.operators.merge import upsert_columns
+
+    batch_users = users_dimension(batch_log)
+    return upsert_columns(stored_users, batch_users, ["user_id"], ["level"], [])
+
+
+def append_songplays(stored_songplays: DataFrame | None, batch_log: DataFrame, songs: DataFrame,
+                     artists: DataFrame) -> DataFrame:
+    """The batch's plays with serial ids continuing after the stored maximum.
+
+    Only the batch is returned (to be appended); the stored table is not
+    rewritten.  With no stored rows numbering starts at 1.
+    """
+    from lakeloom.operators.keys import max_stored_id
+
+    base = max_stored_id(stored_songplays, "songplay_id")
+    return number_songplays(songplays_rows(batch_log, songs, artists), start=base + 1)
