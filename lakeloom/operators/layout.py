@@ -35,12 +35,14 @@ def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str], cl
 
     Rows are shuffled by the hash directory (each directory written by one
     task, so a lookup touches few files), then sorted within the partition.
-    The write replaces earlier contents of ``path``.
+    The write replaces all earlier contents of ``path`` (static overwrite, so
+    no hash directory of an older version survives).
     """
     staged = df.withColumn(BUCKET_COLUMN, hash_bucket([F.col(c) for c in partition_key], buckets))
     (staged.repartition(buckets, BUCKET_COLUMN)
      .sortWithinPartitions(BUCKET_COLUMN, *partition_key, *cluster_key)
-     .write.mode("overwrite").format(fmt).partitionBy(BUCKET_COLUMN).save(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .format(fmt).partitionBy(BUCKET_COLUMN).save(path))
 
 
 def lookup_by_key(spark: SparkSession, path: str, key: dict, key_types: dict[str, str],

@@ -88,8 +88,28 @@ def payroll_agency_year_totals(integrated: DataFrame) -> DataFrame:
     return totals.withColumn("total_paid", total)
 
 
+def payroll_integration_load(spark: SparkSession, payroll: DataFrame, employees: DataFrame,
+                             database: str = "payroll", fmt: str = "parquet") -> DataFrame:
+    """Write the integrated pay table and its two checks; return the written table.
+
+    ``pay`` holds one typed row per pay row; ``stray_fiscal_years`` and
+    ``unknown_employees`` hold the check results.
+    """
+    from lakeloom.sources.writers import overwrite_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    overwrite_table(integrate_payroll(payroll), f"{database}.pay", fmt)
+    overwrite_table(payroll_stray_fiscal_years(payroll), f"{database}.stray_fiscal_years", fmt)
+    overwrite_table(payroll_unknown_employees(payroll, employees), f"{database}.unknown_employees", fmt)
+    return spark.table(f"{database}.pay")
+
+
 # Entry points: (spark, data folder) -> DataFrame.
 
+def payroll_integration_load_query(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_integration_load(spark, read_table(spark, root, "payroll"), read_table(spark, root, "employees"))
+
+
 def payroll_integration_query(spark: SparkSession, root: str) -> DataFrame:
     return integrate_payroll(read_table(spark, root, "payroll"))
 

@@ -29,12 +29,12 @@ def csv_text_options(sep: str = ",", header: bool = False) -> dict[str, str]:
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
     """A CSV folder with a header and every field quoted (quotes doubled)."""
-    df.write.mode("overwrite").options(**csv_text_options(","), quoteAll="true", header="true").csv(path)
+    df.write.mode("overwrite").options(**csv_text_options(",", header=True), quoteAll="true").csv(path)
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv_quoted` wrote."""
-    opts = {**csv_text_options(","), "header": "true", "emptyValue": ""}
+    opts = {**csv_text_options(",", header=True), "emptyValue": ""}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
@@ -63,9 +63,26 @@ def _sql_string(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Replace a managed table."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of table ``db.table`` inside its database's location."""
+    db, _, table = name.rpartition(".")
+    db = db or spark.catalog.currentDatabase()
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/") + "/" + table
+
+
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> None:
+    """Replace table ``name``: write a complete new copy of its folder, then
+    register the folder under the name.
+
+    Writing the folder with overwrite mode replaces files left by an earlier
+    run even when the catalog no longer knows the table.  ``df`` must not read
+    the table it replaces.
+    """
+    spark = df.sparkSession
+    path = path or table_location(spark, name)
+    df.write.format(fmt).mode("overwrite").save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt)
 
 
 def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
