@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.merge import insert_ignore
-from lakeloom.plans.music import (append_songplays, artists_dimension, integrity_report, merge_user_plays,
-                                  play_time_dimension, songplays_fact, songs_dimension, users_dimension)
+from lakeloom.plans.music import (SONGPLAYS_FACT_SQL, append_songplays, artists_dimension, integrity_report,
+                                  merge_user_plays, play_time_dimension, songplays_fact, songs_dimension,
+                                  users_dimension)
 from lakeloom.sources.writers import overwrite_table, reset_namespace
 from lakeloom.tables import read_table
 
@@ -142,3 +143,7 @@ class MusicIncrementalLoader:
 
 def music_star_load_query(spark: SparkSession, root: str) -> DataFrame:
     return music_star_load(spark, read_table(spark, root, "song_files"), read_table(spark, root, "listen_events"))
+
+
+# DuckDB statement of the returned table (the songplays fact), used as a test oracle.
+MUSIC_STAR_LOAD_SQL = SONGPLAYS_FACT_SQL

@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
+
+def _schema(*fields) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+_S, _L, _I, _D, _B, _F = StringType(), LongType(), IntegerType(), DoubleType(), BooleanType(), DateType()
 
 BIKESHARE_SOURCES = {
-    "riders": StructType.fromDDL(
-        "rider_id BIGINT, first STRING, last STRING, address STRING, birthday DATE, account_start_date DATE, "
-        "account_end_date DATE, is_member BOOLEAN"),
-    "stations": StructType.fromDDL("station_id STRING, name STRING, latitude DOUBLE, longitude DOUBLE"),
-    "trips": StructType.fromDDL(
-        "trip_id STRING, rideable_type STRING, start_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
-        "start_station_id STRING, end_station_id STRING, rider_id BIGINT"),
-    "payments": StructType.fromDDL("payment_id BIGINT, date DATE, amount DECIMAL(19,4), rider_id BIGINT"),
+    "riders": _schema(("rider_id", _L), ("first", _S), ("last", _S), ("address", _S), ("birthday", _F),
+                      ("account_start_date", _F), ("account_end_date", _F), ("is_member", _B)),
+    "stations": _schema(("station_id", _S), ("name", _S), ("latitude", _D), ("longitude", _D)),
+    "trips": _schema(("trip_id", _S), ("rideable_type", _S), ("start_at", TimestampNTZType()),
+                     ("ended_at", TimestampNTZType()), ("start_station_id", _S), ("end_station_id", _S),
+                     ("rider_id", _L)),
+    "payments": _schema(("payment_id", _L), ("date", _F), ("amount", DecimalType(19, 4)), ("rider_id", _L)),
 }
 
-SONG_RECORD = StructType.fromDDL(
-    "num_songs INT, artist_id STRING, artist_latitude DOUBLE, artist_location STRING, artist_longitude DOUBLE, "
-    "artist_name STRING, song_id STRING, title STRING, duration DOUBLE, year INT")
+SONG_RECORD = _schema(
+    ("num_songs", _I), ("artist_id", _S), ("artist_latitude", _D), ("artist_location", _S),
+    ("artist_longitude", _D), ("artist_name", _S), ("song_id", _S), ("title", _S), ("duration", _D), ("year", _I))
 
-LOG_EVENT = StructType.fromDDL(
-    "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, lastName STRING, "
-    "length DOUBLE, level STRING, location STRING, method STRING, page STRING, registration DOUBLE, "
-    "sessionId BIGINT, song STRING, status INT, ts BIGINT, userAgent STRING, userId STRING")
+LOG_EVENT = _schema(
+    ("artist", _S), ("auth", _S), ("firstName", _S), ("gender", _S), ("itemInSession", _I), ("lastName", _S),
+    ("length", _D), ("level", _S), ("location", _S), ("method", _S), ("page", _S), ("registration", _D),
+    ("sessionId", _L), ("song", _S), ("status", _I), ("ts", _L), ("userAgent", _S), ("userId", _S))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -17,12 +17,17 @@ def spark():
         extra_conf={"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false",
                     "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                     "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-                    "spark.driver.memory": "4g"})
+                    "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_dir():
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def small_root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
