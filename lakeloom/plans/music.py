@@ -228,35 +228,69 @@ def artist_spelling_variants(song_files: DataFrame) -> DataFrame:
     return grouped.where((F.col("names") > 1) | (F.col("locations") > 1))
 
 
-def integrity_report(star: MusicStar, songplays: DataFrame | None = None) -> DataFrame:
-    """Violation counts of every declared constraint of the music star."""
-    from lakeloom.operators import checks as C
+TIME_PARTS = ["hour", "day", "week", "month", "year", "weekday"]
 
+
+def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Rows whose key is NULL or shared with another row, as one count row."""
+    from lakeloom.operators.checks import count_primary_key_violations
+
+    return count_primary_key_violations(df, [key]).select(
+        F.lit("primary_key").alias("check_type"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
+        "violations")
+
+
+def _single_pass_counts(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """Evaluate several row-level checks of one table in one aggregation.
+
+    ``checks`` holds (check_type, column_name, violation predicate); the one
+    wide row is unpivoted into one row per check.
+    """
+    counts = df.agg(*[F.count(F.when(bad, F.lit(1))).cast("long").alias(f"{kind}:{column}")
+                      for kind, column, bad in checks])
+    long = counts.unpivot([], counts.columns, "check", "violations")
+    return long.select(F.split("check", ":")[0].alias("check_type"), F.lit(table).alias("table_name"),
+                       F.split("check", ":")[1].alias("column_name"), "violations")
+
+
+def integrity_report(star, songplays: DataFrame | None = None) -> DataFrame:
+    """Violation counts of every declared constraint of the music star.
+
+    One aggregation per table evaluates its NOT NULL, CHECK and width rules
+    together; the four references of songplays are resolved by one chain of
+    left joins against the parents' distinct keys and counted in the same
+    aggregation; each primary key is one grouped count.
+    """
     sp = star.songplays if songplays is None else songplays
-    time_parts_cols = ["hour", "day", "week", "month", "year", "weekday"]
-    specs = [
-        ("primary_key", "songs", "song_id", C.count_primary_key_violations(star.songs, ["song_id"])),
-        ("primary_key", "artists", "artist_id", C.count_primary_key_violations(star.artists, ["artist_id"])),
-        ("primary_key", "users", "user_id", C.count_primary_key_violations(star.users, ["user_id"])),
-        ("primary_key", "time", "start_time", C.count_primary_key_violations(star.time, ["start_time"])),
-        ("primary_key", "songplays", "songplay_id", C.count_primary_key_violations(sp, ["songplay_id"])),
-        ("foreign_key", "songplays", "start_time",
-         C.count_foreign_key_violations(sp, ["start_time"], star.time, ["start_time"])),
-        ("foreign_key", "songplays", "user_id", C.count_foreign_key_violations(sp, ["user_id"], star.users, ["user_id"])),
-        ("foreign_key", "songplays", "song_id", C.count_foreign_key_violations(sp, ["song_id"], star.songs, ["song_id"])),
-        ("foreign_key", "songplays", "artist_id",
-         C.count_foreign_key_violations(sp, ["artist_id"], star.artists, ["artist_id"])),
+    parents = [("start_time", star.time, "start_time"), ("user_id", star.users, "user_id"),
+               ("song_id", star.songs, "song_id"), ("artist_id", star.artists, "artist_id")]
+    resolved = sp.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "level", "session_id",
+                         "location", "user_agent")
+    for column, parent, key in parents:
+        keys = parent.select(F.col(key).alias(f"_{column}_parent")).distinct()
+        resolved = resolved.join(keys, resolved[column] == keys[f"_{column}_parent"], "left")
+    songplay_checks = [("foreign_key", c, F.col(c).isNotNull() & F.col(f"_{c}_parent").isNull())
+                       for c, _, _ in parents]
+    songplay_checks += [("not_null", c, F.col(c).isNull()) for c in ["level", "session_id", "location", "user_agent"]]
+    time_checks = [("not_null", c, F.col(c).isNull()) for c in TIME_PARTS]
+    time_checks += [("check", c, F.col(c) < 0) for c in TIME_PARTS if c != "weekday"]
+    parts = [
+        _key_violations(star.songs, "songs", "song_id"),
+        _key_violations(star.artists, "artists", "artist_id"),
+        _key_violations(star.users, "users", "user_id"),
+        _key_violations(star.time, "time", "start_time"),
+        _key_violations(sp, "songplays", "songplay_id"),
+        _single_pass_counts(resolved, "songplays", songplay_checks),
+        _single_pass_counts(star.users, "users", [
+            ("not_null", "level", F.col("level").isNull()),
+            ("length", "gender", F.length(F.rtrim("gender")) > F.lit(1))]),
+        _single_pass_counts(star.time, "time", time_checks),
+        _single_pass_counts(star.songs, "songs", [("check", "year", F.col("year") < 0)]),
     ]
-    for col in ["level", "session_id", "location", "user_agent"]:
-        specs.append(("not_null", "songplays", col, C.count_not_null_violations(sp, [col])))
-    specs.append(("not_null", "users", "level", C.count_not_null_violations(star.users, ["level"])))
-    for col in time_parts_cols:
-        specs.append(("not_null", "time", col, C.count_not_null_violations(star.time, [col])))
-    specs.append(("check", "songs", "year", C.count_predicate_violations(star.songs, F.col("year") >= 0)))
-    for col in [c for c in time_parts_cols if c != "weekday"]:
-        specs.append(("check", "time", col, C.count_predicate_violations(star.time, F.col(col) >= 0)))
-    specs.append(("length", "users", "gender", C.count_length_violations(star.users, "gender", 1)))
-    return C.union_counts(specs)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # Entry points: (spark, data folder) -> DataFrame.
