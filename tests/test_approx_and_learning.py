@@ -53,7 +53,7 @@ def test_duration_quantiles_within_two_percent(spark, data_dir):
 def test_classifier_scores_every_rider_and_beats_chance(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = membership.rider_membership_classifier_query(spark, root)
-    riders = duckdb.sql(f"SELECT count(DISTINCT rider_id) FROM read_parquet('{root}/riders.parquet')").fetchone()[0]
+    riders = duckdb.sql(f"SELECT count(DISTINCT rider_id) FROM read_parquet('{root}/riders.parquet')").fetchall()[0][0]
     assert scored.count() == riders == scored.select("rider_id").distinct().count()
     assert scored.where("member_probability < 0 OR member_probability > 1").count() == 0
     quality = membership.holdout_accuracy(scored).first()
