@@ -29,8 +29,11 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence, buckets:
 
     ``buckets`` maps helper column names to expressions that are
     non-decreasing in ``order_cols``; they bound the size of each window
-    partition.  The offsets table has one row per bucket value, so it is
-    broadcast: its size is bounded by the bucket domain, not by the data.
+    partition.  The offsets table has one row per bucket value.  It is not
+    forced to broadcast: its size grows with the bucket domain (days or
+    minutes covered), so adaptive execution measures it and broadcasts it
+    when it is small, and otherwise joins it by sort-merge on the bucket
+    columns, a shuffle the numbering window then reuses.
     """
     bucket_names = list(buckets)
     staged = df
@@ -43,7 +46,7 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence, buckets:
     offsets = offsets.drop("_bucket_rows")
     within = Window.partitionBy(*bucket_names).orderBy(*_cols(order_cols))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = staged.join(F.broadcast(offsets), on=[staged[b].eqNullSafe(offsets[b]) for b in bucket_names])
+    joined = staged.join(offsets, on=[staged[b].eqNullSafe(offsets[b]) for b in bucket_names])
     for b in bucket_names:
         joined = joined.drop(offsets[b])
     numbered = joined.withColumn(

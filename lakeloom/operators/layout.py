@@ -29,17 +29,23 @@ def hash_bucket(cols: Sequence[Column], buckets: int) -> Column:
 
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str], cluster_key: Sequence[str],
-                      buckets: int = DEFAULT_BUCKETS, fmt: str = "parquet") -> None:
+                      buckets: int = DEFAULT_BUCKETS, fmt: str = "parquet", files_per_bucket: int = 1) -> None:
     """Write ``df`` so that a lookup by ``partition_key`` reads one directory,
     with rows sorted by the clustering key inside each file.
 
-    Rows are shuffled by the hash directory (each directory written by one
-    task, so a lookup touches few files), then sorted within the partition.
+    Rows are shuffled by (hash directory, file within it): every row of one
+    key lands in one file, so a lookup reads a single file whose row-group
+    statistics narrow it further.  ``buckets * files_per_bucket`` is the
+    number of writer tasks and files; size it so each file holds a few
+    hundred megabytes (for example 1024 directories of 16 files for ten
+    terabytes).
     The write replaces all earlier contents of ``path`` (static overwrite, so
     no hash directory of an older version survives).
     """
-    staged = df.withColumn(BUCKET_COLUMN, hash_bucket([F.col(c) for c in partition_key], buckets))
-    (staged.repartition(buckets, BUCKET_COLUMN)
+    keys = [F.col(c) for c in partition_key]
+    staged = df.withColumn(BUCKET_COLUMN, hash_bucket(keys, buckets)).withColumn(
+        "_file", F.pmod(F.hash(*keys), F.lit(files_per_bucket)))
+    (staged.repartition(buckets * files_per_bucket, BUCKET_COLUMN, "_file").drop("_file")
      .sortWithinPartitions(BUCKET_COLUMN, *partition_key, *cluster_key)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .format(fmt).partitionBy(BUCKET_COLUMN).save(path))

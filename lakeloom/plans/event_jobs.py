@@ -16,7 +16,7 @@ from lakeloom.tables import read_table
 
 
 def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                            buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
     """Quarantine bad rows, extract plays and write the three lookup tables.
 
     ``raw`` holds the CSV rows with every field as text (see
@@ -24,22 +24,45 @@ def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
     folder under ``root``, laid out by its partition key and sorted by its
     clustering key.  Returns (table_name, row_count) read back from the files.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     raw = raw.persist()
-    event_csv_rejects(raw).write.mode("overwrite").parquet(os.path.join(root, "rejects"))
-    extract = event_extract(raw)
-    counts = []
-    for name, (builder, partition_key, cluster_key) in QUERY_TABLES.items():
-        path = os.path.join(root, name)
-        write_query_table(builder(extract), path, partition_key, cluster_key, buckets)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+    extract = event_extract(raw).persist()
+
+    def write(name: str) -> None:
+        builder, partition_key, cluster_key = QUERY_TABLES[name]
+        write_query_table(builder(extract), os.path.join(root, name), partition_key, cluster_key, buckets,
+                          files_per_bucket=files_per_bucket)
+
+    # The quarantine and the three tables are independent: write them as
+    # concurrent jobs over the cached input.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [pool.submit(lambda: event_csv_rejects(raw).write.mode("overwrite").parquet(
+            os.path.join(root, "rejects")))]
+        futures += [pool.submit(write, name) for name in QUERY_TABLES]
+        for future in futures:
+            future.result()
+    extract.unpersist()
     raw.unpersist()
+    counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name in QUERY_TABLES]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def event_tables_from_csv(spark: SparkSession, csv_root: str, root: str, buckets: int = DEFAULT_BUCKETS,
+                          files_per_bucket: int = 1) -> DataFrame:
+    """The lookup-table load over its original input: every ``*.csv`` file under
+    ``csv_root`` (daily event files with a header), all fields read as text."""
+    from lakeloom.plans.events import EVENT_TEXT_COLUMNS
+    from lakeloom.sources.readers import read_csv_text
+
+    raw = read_csv_text(spark, csv_root, EVENT_TEXT_COLUMNS)
+    return event_query_tables_load(spark, raw, root, buckets, files_per_bucket)
+
+
 def event_extract_csv_export(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Write the extract (without source_file) as a quoted CSV folder with a
     header and return what reads back from it, every column as text."""

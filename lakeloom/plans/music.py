@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions import epoch_ms_hour, epoch_ms_to_date, try_parse_bigint
+from lakeloom.operators.joins import lookup_join
 from lakeloom.operators.keys import assign_dense_ids
 from lakeloom.operators.merge import first_per_key
 from lakeloom.tables import read_table
@@ -90,35 +91,35 @@ def play_time_dimension(log: DataFrame) -> DataFrame:
     return stamps.select("start_time", *time_parts(F.col("start_time")))
 
 
-def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """(title, artist name, duration) -> smallest matching song id and its artist id.
+def song_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Songs with their artist's name: the catalogue plays are matched against."""
+    return songs.join(artists.select("artist_id", "name"), "artist_id")
 
-    One row per key, so the lookup join can never multiply plays.
-    """
-    catalogue = songs.join(artists.select("artist_id", "name"), "artist_id")
-    return catalogue.groupBy(F.col("title"), F.col("name"), F.col("duration")).agg(
+
+def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """(title, artist name, duration) -> smallest matching song id and its artist id."""
+    return song_catalogue(songs, artists).groupBy("title", "name", "duration").agg(
         F.min(F.struct("song_id", "artist_id")).alias("match"))
 
 
 def songplays_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """One row per play with song and artist ids found by title, artist and duration.
 
-    A left join against the one-row-per-key lookup: a miss gives NULL ids and
-    the row count always equals the number of plays.  The join key is
-    nullable; NULL never matches, as in SQL.
+    A lookup join: the catalogue is reduced to one row per (title, artist
+    name, duration), the smallest song id winning, so a play gets at most one
+    match and a miss gives NULL ids; the row count always equals the number
+    of plays.  A hot song only makes its join partition large, which
+    adaptive execution splits.
     """
-    lookup = song_lookup(songs, artists)
     p = plays(log).select(
         F.col("ts").alias("start_time"),
         try_parse_bigint("userId").alias("user_id"),
-        "level", "sessionId", "location", F.col("userAgent").alias("user_agent"),
+        "level", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         "song", "artist", F.col("length").cast("decimal(18,5)").alias("_len"))
-    joined = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (p._len == lookup.duration),
-                    "left")
-    return joined.select(
-        "start_time", "user_id", "level",
-        F.col("match.song_id").alias("song_id"), F.col("match.artist_id").alias("artist_id"),
-        F.col("sessionId").alias("session_id"), "location", "user_agent")
+    matched = lookup_join(p, song_catalogue(songs, artists), [F.col("song"), F.col("artist"), F.col("_len")],
+                          ["title", "name", "duration"], ["song_id", "artist_id"])
+    return matched.select("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
+                          "user_agent")
 
 
 def _songplay_buckets() -> dict:

@@ -16,7 +16,7 @@ from lakeloom.operators.merge import insert_ignore
 from lakeloom.plans.music import (SONGPLAYS_FACT_SQL, append_songplays, artists_dimension, integrity_report,
                                   merge_user_plays, play_time_dimension, songplays_fact, songs_dimension,
                                   users_dimension)
-from lakeloom.sources.writers import overwrite_table, reset_namespace
+from lakeloom.sources.writers import overwrite_table, overwrite_tables, reset_namespace
 from lakeloom.tables import read_table
 
 
@@ -36,12 +36,12 @@ def music_star_load(spark: SparkSession, song_files: DataFrame, log: DataFrame,
     a violation is reported, not fatal.  Returns the written songplays table.
     """
     reset_namespace(spark, database)
-    overwrite_table(songs_dimension(song_files), f"{database}.songs", fmt)
-    overwrite_table(artists_dimension(song_files), f"{database}.artists", fmt)
+    overwrite_tables(spark, {f"{database}.songs": songs_dimension(song_files),
+                             f"{database}.artists": artists_dimension(song_files)}, fmt)
     songs, artists = spark.table(f"{database}.songs"), spark.table(f"{database}.artists")
-    overwrite_table(users_dimension(log), f"{database}.users", fmt)
-    overwrite_table(play_time_dimension(log), f"{database}.time", fmt)
-    overwrite_table(songplays_fact(log, songs, artists), f"{database}.songplays", fmt)
+    overwrite_tables(spark, {f"{database}.users": users_dimension(log),
+                             f"{database}.time": play_time_dimension(log),
+                             f"{database}.songplays": songplays_fact(log, songs, artists)}, fmt)
     written = StoredStar({name: spark.table(f"{database}.{name}")
                           for name in ("songs", "artists", "users", "time", "songplays")})
     overwrite_table(integrity_report(written), f"{database}.integrity_report", fmt)
@@ -141,6 +141,19 @@ class MusicIncrementalLoader:
         }
 
 
+def music_pipeline(spark: SparkSession, data_root: str, database: str = "music", fmt: str = "parquet") -> DataFrame:
+    """The music job over its original files: ``<data_root>/song_data`` (one JSON
+    song record per file, any depth) and ``<data_root>/log_data`` (JSON-lines
+    log files).  File paths relative to ``data_root`` become ``source_file``.
+    """
+    from lakeloom.schemas import LOG_EVENT, SONG_RECORD
+    from lakeloom.sources.readers import read_json_tree
+
+    songs = read_json_tree(spark, os.path.join(data_root, "song_data"), SONG_RECORD, relative_to=data_root)
+    log = read_json_tree(spark, os.path.join(data_root, "log_data"), LOG_EVENT, relative_to=data_root)
+    return music_star_load(spark, songs, log, database, fmt)
+
+
 def music_star_load_query(spark: SparkSession, root: str) -> DataFrame:
     return music_star_load(spark, read_table(spark, root, "song_files"), read_table(spark, root, "listen_events"))
 

@@ -21,7 +21,7 @@ from lakeloom.plans.bikeshare import (STAR_SQL_CTES, BikeshareStar, number_payme
 from lakeloom.schemas import BIKESHARE_SOURCES, as_text, conform
 from lakeloom.session import warehouse_root
 from lakeloom.sources.writers import (csv_text_options, export_external_table, overwrite_table,
-                                      register_location, reset_namespace)
+                                      overwrite_tables, register_location, reset_namespace)
 from lakeloom.tables import read_table
 
 STAR_ORDER = ["time_dimension", "station_dimension", "rider_dimension", "fact_time_spent", "fact_amount_spent"]
@@ -83,20 +83,20 @@ def bikeshare_warehouse_load(spark: SparkSession, sources: dict[str, DataFrame],
     written to ``<database>.load_report``.
     """
     reset_namespace(spark, database)
-    for name, schema in BIKESHARE_SOURCES.items():
-        overwrite_table(conform(sources[name], schema), f"{database}.staging_{name}", fmt)
+    overwrite_tables(spark, {f"{database}.staging_{name}": conform(sources[name], schema)
+                             for name, schema in BIKESHARE_SOURCES.items()}, fmt)
     staged = {name: spark.table(f"{database}.staging_{name}") for name in BIKESHARE_SOURCES}
 
-    overwrite_table(ride_date_dimension(staged["trips"]), f"{database}.time_dimension", fmt)
-    overwrite_table(station_dimension(staged["stations"]), f"{database}.station_dimension", fmt)
-    overwrite_table(rider_dimension(staged["riders"]), f"{database}.rider_dimension", fmt)
+    overwrite_tables(spark, {f"{database}.time_dimension": ride_date_dimension(staged["trips"]),
+                             f"{database}.station_dimension": station_dimension(staged["stations"]),
+                             f"{database}.rider_dimension": rider_dimension(staged["riders"])}, fmt)
     dims = {t: spark.table(f"{database}.{t}") for t in STAR_ORDER[:3]}
 
     trips = trip_fact_rows(staged["trips"], dims["station_dimension"], dims["rider_dimension"],
                            date_dim=dims["time_dimension"])
-    overwrite_table(number_trip_fact(trips), f"{database}.fact_time_spent", fmt)
     payments = payment_fact_rows(staged["payments"], dims["rider_dimension"])
-    overwrite_table(number_payment_fact(payments), f"{database}.fact_amount_spent", fmt)
+    overwrite_tables(spark, {f"{database}.fact_time_spent": number_trip_fact(trips),
+                             f"{database}.fact_amount_spent": number_payment_fact(payments)}, fmt)
 
     report = _load_report(dims, staged["trips"], staged["payments"], staged["stations"])
     overwrite_table(report, f"{database}.load_report", fmt)
@@ -134,14 +134,25 @@ def bikeshare_medallion_load(spark: SparkSession, sources: dict[str, DataFrame],
         register_location(spark, f"{silver_db}.{name}", path, "csv", schema=schema, options=read_opts)
     silver = {name: spark.table(f"{silver_db}.{name}") for name in BIKESHARE_SOURCES}
     star = BikeshareStar(silver["riders"], silver["stations"], silver["trips"], silver["payments"])
-    for name, df in star.tables().items():
-        overwrite_table(df, f"{gold_db}.{name}", gold_format)
+    overwrite_tables(spark, {f"{gold_db}.{name}": df for name, df in star.tables().items()}, gold_format)
     sources_names = list(BIKESHARE_SOURCES)
     return (_counts(spark, {n: f"{bronze_db}.{n}" for n in sources_names}, "bronze")
             .unionByName(_counts(spark, {n: f"{silver_db}.{n}" for n in sources_names}, "silver"))
             .unionByName(_counts(spark, {n: f"{gold_db}.{n}" for n in STAR_ORDER}, "gold")))
 
 
+def warehouse_pipeline(spark: SparkSession, csv_root: str, database: str = "bikeshare_warehouse",
+                       sep: str = ",", fmt: str = "parquet") -> DataFrame:
+    """The warehouse job over its original feeds: headerless, unquoted files in
+    ``<csv_root>/<source>/`` read strictly with the declared types, so one bad
+    value fails the load when staging writes it."""
+    from lakeloom.sources.readers import load_csv_strict
+
+    sources = {name: load_csv_strict(spark, os.path.join(csv_root, name), schema, sep)
+               for name, schema in BIKESHARE_SOURCES.items()}
+    return bikeshare_warehouse_load(spark, sources, database, fmt)
+
+
 # Entry points: (spark, data folder) -> DataFrame.
 
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -16,19 +16,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def _relative_source(root: str):
-    """File path relative to ``root`` (as the logs name their files)."""
-    prefix = os.path.abspath(root).rstrip("/") + "/"
+def _relative_source(base: str):
+    """File path relative to ``base`` (as the logs name their files)."""
+    prefix = os.path.abspath(base).rstrip("/") + "/"
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
 
 
-def read_json_tree(spark: SparkSession, root: str, schema: StructType, with_source: bool = True) -> DataFrame:
-    """Every ``*.json`` file under ``root``, as JSON lines bound to ``schema`` by name."""
+def read_json_tree(spark: SparkSession, root: str, schema: StructType, with_source: bool = True,
+                   relative_to: str | None = None) -> DataFrame:
+    """Every ``*.json`` file under ``root``, as JSON lines bound to ``schema`` by name.
+
+    ``source_file`` is the file's path relative to ``relative_to`` (default
+    ``root``).
+    """
     df = (spark.read.schema(schema)
           .options(recursiveFileLookup="true", pathGlobFilter="*.json", mode="PERMISSIVE")
           .json(root))
-    return df.withColumn("source_file", _relative_source(root)) if with_source else df
+    return df.withColumn("source_file", _relative_source(relative_to or root)) if with_source else df
 
 
 def read_csv_dir(spark: SparkSession, path: str, schema: StructType, with_source: bool = True) -> DataFrame:
@@ -47,11 +52,18 @@ def text_schema(columns) -> StructType:
 def read_csv_text(spark: SparkSession, path: str, columns, header: bool = True,
                   with_source: bool = True) -> DataFrame:
     """CSV files with every field read as text: nothing is inferred, trimmed or
-    turned into NULL (an empty field stays the empty string)."""
-    df = spark.read.csv(path, schema=text_schema(columns), header=header, escape='"',
-                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                        nullValue=None, emptyValue="", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+    turned into NULL (an empty field stays the empty string).
+
+    With a header, columns are bound by their header names, so files may
+    order their columns differently; without one, by position.
+    """
+    opts = dict(header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                emptyValue="", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    if header:
+        df = spark.read.csv(path, inferSchema=False, **opts)
+    else:
+        df = spark.read.csv(path, schema=text_schema(columns), **opts)
+    df = df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
         if with_source else df
 
@@ -83,6 +95,19 @@ def read_with_rejects(spark: SparkSession, path: str, schema: StructType, header
     return good, bad
 
 
+def external_table(spark: SparkSession, name: str, schema: StructType, path: str, sep: str = "|",
+                   null_value: str | None = None) -> DataFrame:
+    """Declare typed table ``name`` over delimited files in ``path`` (no copy).
+
+    Fields missing at the end of a line read as NULL.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    options = {"sep": sep, "header": "false", "mode": "PERMISSIVE"}
+    if null_value is not None:
+        options["nullValue"] = null_value
+    return spark.catalog.createTable(name, path=path, source="csv", schema=schema, **options)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table (names are case-insensitive)."""
     return spark.table(name)

@@ -90,6 +90,30 @@ def overwrite_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def overwrite_tables(spark: SparkSession, tables: dict[str, DataFrame], fmt: str = "parquet",
+                     max_parallel: int = 4) -> None:
+    """Replace several independent tables at once.
+
+    The writes are submitted as concurrent Spark jobs, so small tables (a
+    dimension, a report) fill executors that one job alone would leave idle;
+    the tables are registered afterwards, one by one.  A failed write raises
+    before any table is registered.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {name: table_location(spark, name) for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.format(fmt).mode("overwrite").save(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+    for name, path in paths.items():
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source=fmt)
+
+
 def register_location(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                       schema: StructType | None = None, options: dict | None = None) -> DataFrame:
     """Expose existing files as table ``name`` without copying them."""

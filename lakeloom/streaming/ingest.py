@@ -93,13 +93,20 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
               .withWatermark("_event_time", LATE_ARRIVAL))
     new_plays = plays(events).dropDuplicatesWithinWatermark(identity).drop("_event_time")
 
+    id_summary = os.path.join(os.path.dirname(sink.rstrip("/")), os.path.basename(sink.rstrip("/")) + "_max_ids")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_batches(spark, sink, fmt)
+        # The largest id of earlier batches comes from a one-row-per-batch
+        # summary, so a micro-batch never rescans the table it appends to.
+        summary = read_batches(spark, id_summary, fmt)
         base = 0
-        if stored is not None:
-            base = stored.where(F.col("batch") < batch_id).agg(F.max("songplay_id")).first()[0] or 0
+        if summary is not None:
+            base = summary.where(F.col("batch") < batch_id).agg(F.max("max_id")).first()[0] or 0
         rows = number_songplays(songplays_rows(batch, songs, artists), start=int(base) + 1)
         rows.write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
+        written = spark.read.format(fmt).load(_batch_path(sink, batch_id))
+        (written.agg(F.coalesce(F.max("songplay_id"), F.lit(int(base))).alias("max_id"))
+         .write.mode("overwrite").format(fmt).save(_batch_path(id_summary, batch_id)))
 
     return _run(new_plays, handle, checkpoint, trigger)
 

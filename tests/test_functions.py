@@ -87,3 +87,14 @@ def test_exact_rounding_of_means(spark):
 def test_digit_parsing_rejects_padding_and_signs(spark):
     df = spark.createDataFrame([("12",), (" 12",), ("-3",), ("",), (None,), ("007",)], "v string")
     assert [r[0] for r in df.select(try_parse_bigint("v")).collect()] == [12, None, None, None, None, 7]
+
+
+def test_durations_ignore_daylight_saving_of_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(ts("2021-03-14 01:30:00"), ts("2021-03-14 03:30:00"))],
+                                   "s timestamp_ntz, e timestamp_ntz")
+        assert tuple(df.select(minutes_rounded("s", "e"), minutes_boundaries("s", "e")).first()) == (120, 120)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
