@@ -16,8 +16,32 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (deduplication keys, window counts) lives in RocksDB,
+    # off the JVM heap, so large state does not cause garbage-collection stalls.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job reading ``input_bytes``.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes``
+    each, so a task's data fits executor memory with room to spare; adaptive
+    execution then coalesces small shuffle partitions and splits skewed ones
+    around the same size.  For 100 TB this gives about 400,000 initial
+    shuffle partitions, which coalescing reduces where stages shrink.
+    """
+    partitions = max(1, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "lakeloom",
                   extra_conf: dict | None = None) -> SparkSession:
