@@ -38,7 +38,7 @@ def songs_dimension(song_files: DataFrame) -> DataFrame:
     records = song_files.where(F.col("song_id").isNotNull()).select(
         "song_id", "title", "artist_id", "year",
         F.col("duration").cast("decimal(18,5)").alias("duration"), "source_file")
-    first = first_per_key(records, ["song_id"], ["source_file", "title", "duration"],
+    first = first_per_key(records, ["song_id"], ["source_file", "title", "duration", "artist_id", "year"],
                           ["title", "artist_id", "year", "duration"])
     return first.select("song_id", "title", "artist_id", "year", "duration")
 
@@ -50,7 +50,8 @@ def artists_dimension(song_files: DataFrame) -> DataFrame:
         F.col("artist_latitude").cast("decimal(18,5)").alias("latitude"),
         F.col("artist_longitude").cast("decimal(18,5)").alias("longitude"),
         "source_file", "song_id")
-    first = first_per_key(records, ["artist_id"], ["source_file", "song_id"],
+    first = first_per_key(records, ["artist_id"], ["source_file", "song_id", "name", "location", "latitude",
+                                                   "longitude"],
                           ["name", "location", "latitude", "longitude"])
     return first.select("artist_id", "name", "location", "latitude", "longitude")
 
@@ -61,13 +62,29 @@ def user_plays(log: DataFrame) -> DataFrame:
         "user_id", F.col("userId").cast("bigint"))
 
 
+def first_play_order() -> Column:
+    """Arrival order for first-seen values, closed by the values themselves.
+
+    Repeats of one play (equal in arrival order) are broken by preferring
+    present names over NULL and then by the names, so the winner is unique
+    and a recomputed task picks the same row.
+    """
+    return F.struct(*PLAY_ORDER, *[F.col(c).isNull() for c in ("firstName", "lastName", "gender")],
+                    "firstName", "lastName", "gender")
+
+
+def last_play_order() -> Column:
+    """Arrival order for last-seen level; among repeats a present level wins."""
+    return F.struct(*PLAY_ORDER, F.col("level").isNotNull(), "level")
+
+
 def users_dimension(log: DataFrame) -> DataFrame:
     """First-seen name and gender, last-seen level per user, in arrival order."""
     p = user_plays(log)
-    order = F.struct(*PLAY_ORDER)
+    names = F.struct("firstName", "lastName", "gender")
     out = p.groupBy("user_id").agg(
-        F.min_by(F.struct("firstName", "lastName", "gender"), order).alias("first"),
-        F.max_by(F.col("level"), order).alias("level"))
+        F.min_by(names, first_play_order()).alias("first"),
+        F.max_by(F.col("level"), last_play_order()).alias("level"))
     return out.select("user_id", F.col("first.firstName").alias("first_name"),
                       F.col("first.lastName").alias("last_name"), F.col("first.gender").alias("gender"), "level")
 
@@ -357,11 +374,13 @@ WITH songs AS (
     SELECT CAST(userId AS BIGINT) AS user_id,
       first_value(firstName) OVER w AS first_name, first_value(lastName) OVER w AS last_name,
       first_value(gender) OVER w AS gender,
-      last_value(level) OVER (PARTITION BY userId ORDER BY source_file, ts, sessionId, itemInSession
+      last_value(level) OVER (PARTITION BY userId ORDER BY source_file, ts, sessionId, itemInSession,
+                                level IS NOT NULL, level
                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS level,
       row_number() OVER w AS rn
     FROM plays WHERE regexp_full_match(userId, '[0-9]+')
-    WINDOW w AS (PARTITION BY userId ORDER BY source_file, ts, sessionId, itemInSession)) WHERE rn = 1
+    WINDOW w AS (PARTITION BY userId ORDER BY source_file, ts, sessionId, itemInSession, firstName IS NULL,
+                 lastName IS NULL, gender IS NULL, firstName, lastName, gender)) WHERE rn = 1
 ), time AS (
   SELECT start_time, CAST((start_time // 3600000) % 24 AS INTEGER) AS hour,
     CAST(dayofmonth(epoch_ms(start_time)) AS INTEGER) AS day, CAST(weekofyear(epoch_ms(start_time)) AS INTEGER) AS week,

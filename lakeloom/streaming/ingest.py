@@ -29,7 +29,8 @@ from pyspark.sql.types import StructType
 from lakeloom.functions import epoch_ms_to_timestamp
 from lakeloom.operators.merge import last_per_key
 from lakeloom.plans.events import event_extract, with_reject_reason
-from lakeloom.plans.music import PLAY_ORDER, number_songplays, plays, songplays_rows, user_plays
+from lakeloom.plans.music import (first_play_order, last_play_order, number_songplays, plays, songplays_rows,
+                                  user_plays)
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 LATE_ARRIVAL = "4 days"    # rows arrive up to 3 days after their time; one day of slack
@@ -125,10 +126,10 @@ def users_stream_upsert(spark: SparkSession, source: str, schema: StructType, si
     events = read_stream(spark, source, schema, fmt)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        order = F.struct(*PLAY_ORDER)
+        names = F.struct("firstName", "lastName", "gender")
         partial = user_plays(batch).groupBy("user_id").agg(
-            F.min_by(F.struct(*PLAY_ORDER, "firstName", "lastName", "gender"), order).alias("first"),
-            F.max_by(F.struct(*PLAY_ORDER, "level"), order).alias("last"))
+            F.min(F.struct(first_play_order().alias("order"), names.alias("names"))).alias("first"),
+            F.max(F.struct(last_play_order().alias("order"), F.col("level").alias("level"))).alias("last"))
         partial.write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
 
     return _run(events, handle, checkpoint, trigger)
@@ -138,9 +139,9 @@ def stored_users(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFr
     """The current users table: first-seen name and gender, last-seen level."""
     parts = read_batches(spark, sink, fmt)
     current = parts.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return current.select("user_id", F.col("first.firstName").alias("first_name"),
-                          F.col("first.lastName").alias("last_name"), F.col("first.gender").alias("gender"),
-                          F.col("last.level").alias("level"))
+    return current.select("user_id", F.col("first.names.firstName").alias("first_name"),
+                          F.col("first.names.lastName").alias("last_name"),
+                          F.col("first.names.gender").alias("gender"), F.col("last.level").alias("level"))
 
 
 # Session items: last write per key, rejects quarantined.
