@@ -249,24 +249,24 @@ def artist_spelling_variants(song_files: DataFrame) -> DataFrame:
 TIME_PARTS = ["hour", "day", "week", "month", "year", "weekday"]
 
 
-def _key_violations(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row, as one count row."""
-    from lakeloom.operators.checks import count_primary_key_violations
-
-    return count_primary_key_violations(df, [key]).select(
-        F.lit("primary_key").alias("check_type"), F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
-        "violations")
-
-
-def _single_pass_counts(df: DataFrame, table: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
-    """Evaluate several row-level checks of one table in one aggregation.
-
-    ``checks`` holds (check_type, column_name, violation predicate); the one
-    wide row is unpivoted into one row per check.
+def _table_checks(df: DataFrame, table: str, key: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+    """All checks of one table in one pass: its primary key and row-level rules.
+
+    Rows are grouped by the key once (partially aggregated, so a repeated key
+    costs nothing extra); each group carries its row count and the number of
+    rows breaking each rule, and one global aggregation totals them.  The wide
+    result row is unpivoted into (check_type, table_name, column_name,
+    violations) rows.  ``checks`` holds (check_type, column_name, violation
+    predicate).
     """
-    counts = df.agg(*[F.count(F.when(bad, F.lit(1))).cast("long").alias(f"{kind}:{column}")
-                      for kind, column, bad in checks])
-    long = counts.unpivot([], counts.columns, "check", "violations")
+    names = [f"{kind}:{column}" for kind, column, _ in checks]
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                  *[F.count(F.when(bad, F.lit(1))).alias(n) for n, (_, _, bad) in zip(names, checks)])
+    key_bad = F.col(key).isNull() | (F.col("_rows") > 1)
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(key_bad, F.col("_rows"))), F.lit(0)).cast("long").alias(f"primary_key:{key}"),
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+    long = totals.unpivot([], totals.columns, "check", "violations")
     return long.select(F.split("check", ":")[0].alias("check_type"), F.lit(table).alias("table_name"),
                        F.split("check", ":")[1].alias("column_name"), "violations")
 
@@ -274,10 +274,12 @@ def _single_pass_counts(df: DataFrame, table: str, checks: list[tuple[str, str,
 def integrity_report(star, songplays: DataFrame | None = None) -> DataFrame:
     """Violation counts of every declared constraint of the music star.
 
-    One aggregation per table evaluates its NOT NULL, CHECK and width rules
-    together; the four references of songplays are resolved by one chain of
-    left joins against the parents' distinct keys and counted in the same
-    aggregation; each primary key is one grouped count.
+    Each table is read once: one grouping by its primary key evaluates the
+    key and all of the table's NOT NULL, CHECK and width rules together.
+    The four references of songplays are resolved first by a chain of left
+    joins against the parents' distinct keys (small dimensions are
+    broadcast by adaptive execution), so songplays, the largest table, is
+    computed a single time.
     """
     sp = star.songplays if songplays is None else songplays
     parents = [("start_time", star.time, "start_time"), ("user_id", star.users, "user_id"),
@@ -293,17 +295,13 @@ def integrity_report(star, songplays: DataFrame | None = None) -> DataFrame:
     time_checks = [("not_null", c, F.col(c).isNull()) for c in TIME_PARTS]
     time_checks += [("check", c, F.col(c) < 0) for c in TIME_PARTS if c != "weekday"]
     parts = [
-        _key_violations(star.songs, "songs", "song_id"),
-        _key_violations(star.artists, "artists", "artist_id"),
-        _key_violations(star.users, "users", "user_id"),
-        _key_violations(star.time, "time", "start_time"),
-        _key_violations(sp, "songplays", "songplay_id"),
-        _single_pass_counts(resolved, "songplays", songplay_checks),
-        _single_pass_counts(star.users, "users", [
+        _table_checks(star.songs, "songs", "song_id", [("check", "year", F.col("year") < 0)]),
+        _table_checks(star.artists, "artists", "artist_id", []),
+        _table_checks(star.users, "users", "user_id", [
             ("not_null", "level", F.col("level").isNull()),
             ("length", "gender", F.length(F.rtrim("gender")) > F.lit(1))]),
-        _single_pass_counts(star.time, "time", time_checks),
-        _single_pass_counts(star.songs, "songs", [("check", "year", F.col("year") < 0)]),
+        _table_checks(star.time, "time", "start_time", time_checks),
+        _table_checks(resolved, "songplays", "songplay_id", songplay_checks),
     ]
     out = parts[0]
     for part in parts[1:]:

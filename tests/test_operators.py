@@ -143,3 +143,19 @@ def test_last_per_key_keeps_the_whole_winning_row(spark):
     df = spark.createDataFrame([(1, "a", None, 1), (1, "b", 5, 2), (2, "c", 3, 1)], "k int, s string, n int, o int")
     got = sorted(tuple(r) for r in last_per_key(df, ["k"], ["o"], ["s", "n"]).collect())
     assert got == [(1, "b", 5), (2, "c", 3)]
+
+
+@SLOW
+@given(facts=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 3)), max_size=30),
+       lookup=st.lists(st.tuples(st.integers(0, 4), st.integers(0, 3), st.integers(0, 9)), max_size=30))
+def test_lookup_join_keeps_every_fact_once(spark, facts, lookup):
+    from lakeloom.operators.joins import lookup_join
+
+    f = spark.createDataFrame(facts or [(0, 0)], "a int, b int").where(F.lit(bool(facts)))
+    lk = spark.createDataFrame(lookup or [(0, 0, 0)], "a int, b int, v int").where(F.lit(bool(lookup)))
+    got = lookup_join(f, lk, [F.col("a"), F.col("b")], ["a", "b"], ["v"])
+    smallest = {}
+    for a, b, v in lookup:
+        smallest[(a, b)] = min(v, smallest.get((a, b), v))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(((a, b, smallest.get((a, b))) for a, b in facts),
+                                                                   key=repr)
