@@ -26,8 +26,10 @@ def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    raw = raw.persist()
-    extract = event_extract(raw).persist()
+    # No cache: each writer re-reads only the columns it needs from the
+    # source, which costs less than holding the whole text table in
+    # executor storage and survives the loss of an executor unchanged.
+    extract = event_extract(raw)
 
     def write(name: str) -> None:
         builder, partition_key, cluster_key = QUERY_TABLES[name]
@@ -35,15 +37,13 @@ def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
                           files_per_bucket=files_per_bucket)
 
     # The quarantine and the three tables are independent: write them as
-    # concurrent jobs over the cached input.
+    # concurrent jobs.
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = [pool.submit(lambda: event_csv_rejects(raw).write.mode("overwrite").parquet(
             os.path.join(root, "rejects")))]
         futures += [pool.submit(write, name) for name in QUERY_TABLES]
         for future in futures:
             future.result()
-    extract.unpersist()
-    raw.unpersist()
     counts = [spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in QUERY_TABLES]
     out = counts[0]
