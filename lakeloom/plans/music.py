@@ -128,12 +128,18 @@ def songplays_rows(log: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
     of plays.  A hot song only makes its join partition large, which
     adaptive execution splits.
     """
+    return match_songplays(log, song_catalogue(songs, artists))
+
+
+def match_songplays(log: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Songplay rows of ``log`` matched against a catalogue of
+    (song_id, artist_id, title, name, duration) rows."""
     p = plays(log).select(
         F.col("ts").alias("start_time"),
         try_parse_bigint("userId").alias("user_id"),
         "level", F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
         "song", "artist", F.col("length").cast("decimal(18,5)").alias("_len"))
-    matched = lookup_join(p, song_catalogue(songs, artists), [F.col("song"), F.col("artist"), F.col("_len")],
+    matched = lookup_join(p, catalogue, [F.col("song"), F.col("artist"), F.col("_len")],
                           ["title", "name", "duration"], ["song_id", "artist_id"])
     return matched.select("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location",
                           "user_agent")

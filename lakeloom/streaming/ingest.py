@@ -29,8 +29,8 @@ from pyspark.sql.types import StructType
 from lakeloom.functions import epoch_ms_to_timestamp
 from lakeloom.operators.merge import last_per_key
 from lakeloom.plans.events import event_extract, with_reject_reason
-from lakeloom.plans.music import (first_play_order, last_play_order, number_songplays, plays, songplays_rows,
-                                  user_plays)
+from lakeloom.plans.music import (first_play_order, last_play_order, match_songplays, number_songplays, plays,
+                                  song_catalogue, user_plays)
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 LATE_ARRIVAL = "4 days"    # rows arrive up to 3 days after their time; one day of slack
@@ -67,13 +67,60 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, outp
     return query
 
 
-def read_batches(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame | None:
-    """All batch folders of a sink (with the ``batch`` column), or None before the first batch."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(sink)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """Batch id of the newest complete compaction snapshot of ``sink``, if any.
+
+    A snapshot counts only once Spark's commit marker ``_SUCCESS`` is in its
+    folder, so a compaction cut short is ignored.
+    """
+    root, fs = _fs_path(spark, sink.rstrip("/") + "_snapshots")
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            n = int(name[len("upto="):])
+            best = n if best is None or n > best else best
+    return best
+
+
+def read_batches(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame | None:
+    """The rows a sink's current table is merged from, with a ``batch`` column:
+    the newest compaction snapshot (as batch N) plus every batch after N.
+    None before the first batch."""
+    path, fs = _fs_path(spark, sink)
+    if not fs.exists(path):
+        return None
+    batches = spark.read.format(fmt).load(sink)
+    upto = _latest_snapshot(spark, sink)
+    if upto is None:
+        return batches
+    snapshot = spark.read.format(fmt).load(f"{sink.rstrip('/')}_snapshots/upto={upto}")
+    return snapshot.withColumn("batch", F.lit(upto)).unionByName(batches.where(F.col("batch") > upto))
+
+
+def compact(spark: SparkSession, sink: str, reduce, fmt: str = "parquet") -> int | None:
+    """Write the merged state of ``sink`` as a snapshot, so later reads merge
+    one snapshot plus the newer batches instead of every batch ever written.
+
+    ``reduce`` turns merge rows into merge rows (the job's rule without its
+    final renaming), so a snapshot has the shape of a batch.  Returns the
+    batch id the snapshot covers.
+    """
+    parts = read_batches(spark, sink, fmt)
+    if parts is None:
         return None
-    return spark.read.format(fmt).load(sink)
+    upto = parts.agg(F.max("batch")).first()[0]
+    reduce(parts).drop("batch").write.mode("overwrite").format(fmt).save(
+        f"{sink.rstrip('/')}_snapshots/upto={upto}")
+    return int(upto)
 
 
 # Songplays: each event once, appended with serial ids.
@@ -89,6 +136,11 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
     largest id of the batches before this one.
     """
     identity = [c for c in schema.fieldNames() if c != "source_file"]
+    # The catalogue is static: written once beside the sink and read by every
+    # micro-batch instead of being rebuilt from the song records each time.
+    catalogue_path = sink.rstrip("/") + "_catalogue"
+    song_catalogue(songs, artists).write.mode("overwrite").format(fmt).save(catalogue_path)
+    catalogue = spark.read.format(fmt).load(catalogue_path)
     events = (read_stream(spark, source, schema, fmt)
               .withColumn("_event_time", _event_time_from_ms(F.col("ts")))
               .withWatermark("_event_time", LATE_ARRIVAL))
@@ -97,13 +149,15 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
     id_summary = os.path.join(os.path.dirname(sink.rstrip("/")), os.path.basename(sink.rstrip("/")) + "_max_ids")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         # The largest id of earlier batches comes from a one-row-per-batch
         # summary, so a micro-batch never rescans the table it appends to.
         summary = read_batches(spark, id_summary, fmt)
         base = 0
         if summary is not None:
             base = summary.where(F.col("batch") < batch_id).agg(F.max("max_id")).first()[0] or 0
-        rows = number_songplays(songplays_rows(batch, songs, artists), start=int(base) + 1)
+        rows = number_songplays(match_songplays(batch, catalogue), start=int(base) + 1)
         rows.write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
         written = spark.read.format(fmt).load(_batch_path(sink, batch_id))
         (written.agg(F.coalesce(F.max("songplay_id"), F.lit(int(base))).alias("max_id"))
@@ -126,6 +180,8 @@ def users_stream_upsert(spark: SparkSession, source: str, schema: StructType, si
     events = read_stream(spark, source, schema, fmt)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         names = F.struct("firstName", "lastName", "gender")
         partial = user_plays(batch).groupBy("user_id").agg(
             F.min(F.struct(first_play_order().alias("order"), names.alias("names"))).alias("first"),
@@ -135,10 +191,15 @@ def users_stream_upsert(spark: SparkSession, source: str, schema: StructType, si
     return _run(events, handle, checkpoint, trigger)
 
 
+def reduce_users(parts: DataFrame) -> DataFrame:
+    """Merge rule of the users table: first-seen and last-seen per user."""
+    return parts.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                        F.max("batch").alias("batch"))
+
+
 def stored_users(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
     """The current users table: first-seen name and gender, last-seen level."""
-    parts = read_batches(spark, sink, fmt)
-    current = parts.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    current = reduce_users(read_batches(spark, sink, fmt))
     return current.select("user_id", F.col("first.names.firstName").alias("first_name"),
                           F.col("first.names.lastName").alias("last_name"),
                           F.col("first.names.gender").alias("gender"), F.col("last.level").alias("level"))
@@ -160,6 +221,8 @@ def session_item_stream_upsert(spark: SparkSession, source: str, schema: StructT
     raw = read_stream(spark, source, schema, fmt)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch = batch.persist()
         flagged = with_reject_reason(batch)
         (flagged.where(F.col("reject_reason").isNotNull())
@@ -173,9 +236,14 @@ def session_item_stream_upsert(spark: SparkSession, source: str, schema: StructT
     return _run(raw, handle, checkpoint, trigger)
 
 
+def reduce_session_items(parts: DataFrame) -> DataFrame:
+    """Merge rule of the session-item table: the latest row per key."""
+    return last_per_key(parts, ["sessionId", "itemInSession"], SESSION_ITEM_ORDER,
+                        ["source_file", "artist", "song", "length", "batch"])
+
+
 def stored_session_items(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    parts = read_batches(spark, sink, fmt).drop("batch")
-    current = last_per_key(parts, ["sessionId", "itemInSession"], SESSION_ITEM_ORDER, ["artist", "song", "length"])
+    current = reduce_session_items(read_batches(spark, sink, fmt))
     return current.select("sessionId", "itemInSession", "artist", "song", "length")
 
 
@@ -212,6 +280,8 @@ def plays_per_hour_stream(spark: SparkSession, source: str, schema: StructType,
     counts = _windowed_counts(distinct_plays, listeners, F.window("_event_time", "1 hour"), [])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.select(epoch_ms_to_timestamp(F.unix_millis(F.col("window.start"))).alias("window_start"),
                      F.col("items").alias("plays"), F.col("distinct_values").alias("listeners")
                      ).write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
@@ -219,10 +289,14 @@ def plays_per_hour_stream(spark: SparkSession, source: str, schema: StructType,
     return _run(counts, handle, checkpoint, trigger, output_mode="update")
 
 
+def reduce_hourly_plays(parts: DataFrame) -> DataFrame:
+    """Merge rule of the hourly counts: the latest emitted row per hour."""
+    return last_per_key(parts, ["window_start"], ["batch"], ["plays", "listeners", "batch"])
+
+
 def stored_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
     """Latest emitted counts of every hour."""
-    parts = read_batches(spark, sink, fmt)
-    return last_per_key(parts, ["window_start"], ["batch"], ["plays", "listeners"])
+    return reduce_hourly_plays(read_batches(spark, sink, fmt)).drop("batch")
 
 
 def station_starts_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
@@ -238,6 +312,8 @@ def station_starts_stream(spark: SparkSession, source: str, schema: StructType,
     counts = _windowed_counts(distinct_trips, riders, F.window("_event_time", "1 day"), ["start_station_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
         batch.select("start_station_id", day.alias("day"), F.col("items").alias("starts"),
                      F.col("distinct_values").alias("riders")
@@ -246,6 +322,10 @@ def station_starts_stream(spark: SparkSession, source: str, schema: StructType,
     return _run(counts, handle, checkpoint, trigger, output_mode="update")
 
 
+def reduce_station_starts(parts: DataFrame) -> DataFrame:
+    """Merge rule of the daily station counts: the latest emitted row per key."""
+    return last_per_key(parts, ["start_station_id", "day"], ["batch"], ["starts", "riders", "batch"])
+
+
 def stored_station_starts(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    parts = read_batches(spark, sink, fmt)
-    return last_per_key(parts, ["start_station_id", "day"], ["batch"], ["starts", "riders"])
+    return reduce_station_starts(read_batches(spark, sink, fmt)).drop("batch")
