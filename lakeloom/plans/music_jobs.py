@@ -20,6 +20,12 @@ from lakeloom.sources.writers import overwrite_table, overwrite_tables, reset_na
 from lakeloom.tables import read_table
 
 
+def _with(schema, field):
+    from pyspark.sql.types import StructType
+
+    return StructType(list(schema.fields) + [field])
+
+
 class StoredStar:
     """The five music tables as stored, with the attribute names of the builders."""
 
@@ -32,9 +38,19 @@ def music_star_load(spark: SparkSession, song_files: DataFrame, log: DataFrame,
                     database: str = "music", fmt: str = "parquet") -> DataFrame:
     """Reset the schema, load songs and artists, then users, time and songplays.
 
+    Both inputs are bound to their declared schemas first (ANSI casts, so a
+    value of the wrong type fails the load).
+
     Integrity counts of the written tables go to ``<database>.integrity_report``;
     a violation is reported, not fatal.  Returns the written songplays table.
     """
+    from pyspark.sql.types import StringType, StructField
+
+    from lakeloom.schemas import LOG_EVENT, SONG_RECORD, conform
+
+    source = StructField("source_file", StringType(), True)
+    song_files = conform(song_files, _with(SONG_RECORD, source))
+    log = conform(log, _with(LOG_EVENT, source))
     reset_namespace(spark, database)
     overwrite_tables(spark, {f"{database}.songs": songs_dimension(song_files),
                              f"{database}.artists": artists_dimension(song_files)}, fmt)

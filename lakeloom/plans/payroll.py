@@ -30,6 +30,38 @@ INTEGRATED_COLUMNS = ["fiscal_year", "payroll_number", "agency_id", "agency_name
                       "regular_gross_paid", "ot_hours", "total_ot_paid", "total_other_pay", "source_file"]
 
 
+# Declared types of the pay-file columns; each yearly file names the agency
+# column its own way (AgencyID or AgencyCode).
+PAY_FILE_TYPES = {
+    "FiscalYear": "int", "PayrollNumber": "int", "AgencyID": "bigint", "AgencyCode": "bigint",
+    "AgencyName": "string", "EmployeeID": "bigint", "LastName": "string", "FirstName": "string",
+    "AgencyStartDate": "string", "WorkLocationBorough": "string", "TitleCode": "string",
+    "TitleDescription": "string", "LeaveStatusasofJune30": "string", "BaseSalary": "decimal(19,4)",
+    "PayBasis": "string", "RegularHours": "decimal(10,2)", "RegularGrossPaid": "decimal(19,4)",
+    "OTHours": "decimal(10,2)", "TotalOTPaid": "decimal(19,4)", "TotalOtherPay": "decimal(19,4)",
+}
+
+
+def read_pay_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Stack yearly pay CSV files, each read with its own header names.
+
+    Files are matched by column name, so the renamed agency column of one
+    year is NULL in the other; values are read as text and cast to the
+    declared types (ANSI, so a bad number fails).  ``source_file`` is the file
+    name.
+    """
+    from lakeloom.sources.readers import read_csv_text
+
+    stacked = None
+    for path in paths:
+        header = spark.read.option("header", "true").csv(path).columns
+        text = read_csv_text(spark, path, header)
+        typed = text.select(*[F.when(F.col(c) != "", F.col(c)).cast(PAY_FILE_TYPES.get(c, "string")).alias(c)
+                              for c in header], "source_file")
+        stacked = typed if stacked is None else stacked.unionByName(typed, allowMissingColumns=True)
+    return stacked
+
+
 def agency_code():
     """The row's agency code: ``AgencyID``, or ``AgencyCode`` where the file renamed it."""
     return F.coalesce(F.col("AgencyID"), F.col("AgencyCode"))
