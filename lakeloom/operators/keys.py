@@ -17,38 +17,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+_DEFAULTS = {"string": "", "date": "1970-01-01", "timestamp": "1970-01-01 00:00:00",
+             "timestamp_ntz": "1970-01-01 00:00:00", "boolean": "false"}
+
+
+def _non_null(expr: Column, dtype: DataType) -> tuple[Column, Column]:
+    """A bucket as (presence flag, value with NULL replaced by a constant).
+
+    NULL sorts first, as ``asc_nulls_first`` does, because the flag is false
+    for it; both parts are never NULL, so plain equality joins them.
+    """
+    name = dtype.simpleString()
+    default = F.lit(_DEFAULTS.get(name, 0)).cast(dtype)
+    return expr.isNotNull(), F.coalesce(expr, default)
+
+
 def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence, buckets: dict[str, Column],
                      start: int | Column = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_cols`` order.
 
     ``buckets`` maps helper column names to expressions that are
-    non-decreasing in ``order_cols``; they bound the size of each window
-    partition.  The offsets table has one row per bucket value.  It is not
-    forced to broadcast: its size grows with the bucket domain (days or
-    minutes covered), so adaptive execution measures it and broadcasts it
-    when it is small, and otherwise joins it by sort-merge on the bucket
-    columns, a shuffle the numbering window then reuses.
+    non-decreasing in ``order_cols`` (NULLs first); they bound the size of
+    each window partition.  The offsets table has one row per bucket value.
+    It is not forced to broadcast: its size grows with the bucket domain
+    (days or minutes covered), so adaptive execution measures it and
+    broadcasts it when it is small, and otherwise joins it by sort-merge on
+    the bucket columns, whose partitioning the numbering window then reuses
+    (the rows are shuffled once).
     """
-    bucket_names = list(buckets)
     staged = df
+    bucket_names = []
     for name, expr in buckets.items():
         staged = staged.withColumn(name, expr)
+        present, value = _non_null(F.col(name), staged.schema[name].dataType)
+        staged = staged.withColumn(f"{name}_present", present).withColumn(name, value)
+        bucket_names += [f"{name}_present", name]
     counts = staged.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(*[F.asc_nulls_first(b) for b in bucket_names]).rowsBetween(
-        Window.unboundedPreceding, -1)
+    running = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_bucket_offset", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)))
     offsets = offsets.drop("_bucket_rows")
     within = Window.partitionBy(*bucket_names).orderBy(*_cols(order_cols))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    joined = staged.join(offsets, on=[staged[b].eqNullSafe(offsets[b]) for b in bucket_names])
-    for b in bucket_names:
-        joined = joined.drop(offsets[b])
+    joined = staged.join(offsets, on=bucket_names)
     numbered = joined.withColumn(
         id_col, (F.col("_bucket_offset") + F.row_number().over(within) + start_col - F.lit(1)).cast("long"))
     return numbered.drop("_bucket_offset", *bucket_names)

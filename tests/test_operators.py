@@ -159,3 +159,13 @@ def test_lookup_join_keeps_every_fact_once(spark, facts, lookup):
         smallest[(a, b)] = min(v, smallest.get((a, b), v))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(((a, b, smallest.get((a, b))) for a, b in facts),
                                                                    key=repr)
+
+
+def test_dense_ids_with_null_bucket_values(spark):
+    rows = [(None, "b"), (3, "a"), (None, "a"), (1, None), (1, "c"), (3, "a")]
+    df = spark.createDataFrame(rows, "d int, t string")
+    order = [F.asc_nulls_first("d"), F.asc_nulls_first("t")]
+    got = assign_dense_ids(df, "id", order, {"_b1": F.col("d"), "_b2": F.substring("t", 1, 1)})
+    expected = df.withColumn("id", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.select("d", "t", "id").collect()), key=repr) == \
+        sorted(map(tuple, expected.select("d", "t", "id").collect()), key=repr)
