@@ -17,16 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_changes(df: DataFrame, entity: str, order_cols: Sequence[str], value: str, chunk: Column) -> DataFrame:
+def value_changes(df: DataFrame, entity: str, order_cols: Sequence[str], value: str, chunk: Column,
+                  distinct: bool = False) -> DataFrame:
     """Rows (entity, <order_cols of the later event>, from_value, to_value), one
     per pair of consecutive events whose ``value`` differs.
 
-    ``chunk`` must be non-decreasing in ``order_cols`` (for example the hour
+    ``chunk`` must be non-decreasing in ``order_cols`` (for example the minute
     of a timestamp).  ``order_cols`` plus ``value`` must order the events
-    totally.
+    totally.  With ``distinct`` repeated events are collapsed first.  The
+    events are shuffled once, by (entity, chunk): the de-duplication, the
+    window inside each chunk and the chunk summary all reuse that
+    partitioning.
     """
     order = list(order_cols) + [value]
-    staged = df.select(entity, *order_cols, value, chunk.alias("_chunk"))
+    staged = df.select(entity, *order_cols, value, chunk.alias("_chunk")).repartition(entity, "_chunk")
+    if distinct:
+        staged = staged.distinct()
     inside = Window.partitionBy(entity, "_chunk").orderBy(*order)
     within = (staged.withColumn("_prev", F.lag(value).over(inside))
               .where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(value)))

@@ -49,11 +49,11 @@ def most_played_songs(log: DataFrame, k: int = 10) -> DataFrame:
 def level_change_events(log: DataFrame) -> DataFrame:
     """Each switch of a user between levels, seen between consecutive plays."""
     p = plays(log).where(F.col("userId") != F.lit("")).select(
-        "userId", "ts", "sessionId", "itemInSession", "level").distinct()
+        "userId", "ts", "sessionId", "itemInSession", "level")
     # Minute chunks: even a shared account holding a tenth of all plays has
     # only its plays of one minute in a window partition.
     changes = value_changes(p, "userId", ["ts", "sessionId", "itemInSession"], "level",
-                            F.floor(F.col("ts") / F.lit(60_000)))
+                            F.floor(F.col("ts") / F.lit(60_000)), distinct=True)
     return changes.select(F.col("userId").alias("user_id"), F.col("ts").alias("change_ts"),
                           F.col("from_value").alias("from_level"), F.col("to_value").alias("to_level"))
 
