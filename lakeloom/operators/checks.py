@@ -40,10 +40,10 @@ def count_primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFram
 def foreign_key_violations(child: DataFrame, cols: Sequence[str], parent: DataFrame,
                            parent_cols: Sequence[str]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row (NULL passes)."""
-    cond = [child[c] == parent[p] for c, p in zip(cols, parent_cols)]
-    keys = parent.select(*parent_cols).distinct()
-    return child.dropna(subset=list(cols)).join(keys, on=[child[c] == keys[p] for c, p in zip(cols, parent_cols)],
-                                                how="left_anti") if cond else child.limit(0)
+    keys = parent.select(*[F.col(p).alias(f"_parent_{i}") for i, p in enumerate(parent_cols)]).distinct()
+    present = child.dropna(subset=list(cols))
+    cond = [present[c] == keys[f"_parent_{i}"] for i, c in enumerate(cols)]
+    return present.join(keys, on=cond, how="left_anti")
 
 
 def count_foreign_key_violations(child: DataFrame, cols: Sequence[str], parent: DataFrame,
