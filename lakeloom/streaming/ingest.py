@@ -299,6 +299,22 @@ def stored_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") ->
     return reduce_hourly_plays(read_batches(spark, sink, fmt)).drop("batch")
 
 
+def final_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
+    """Hours whose counts can no longer change.
+
+    Spark's watermark is the latest event time seen minus the lateness
+    allowance; the latest emitted hour is never later than that event time,
+    so ``latest hour - allowance`` is a watermark that never runs ahead of
+    Spark's.  An hour ending at or before it is final: a later row for it
+    would be dropped as too late.
+    """
+    current = stored_hourly_plays(spark, sink, fmt)
+    horizon = current.agg(F.max("window_start").alias("_latest"))
+    allowance = F.expr(f"INTERVAL {LATE_ARRIVAL.split()[0]} DAYS")
+    final = current.join(horizon, F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_latest") - allowance)
+    return final.drop("_latest")
+
+
 def station_starts_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                           trigger: dict | None = None, fmt: str = "parquet", late_arrival: str = "2 days"):
     """Daily trips started and distinct riders per start station, a repeated trip counted once."""
