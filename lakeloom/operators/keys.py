@@ -60,9 +60,7 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence, buckets:
         staged = staged.withColumn(f"{name}_present", present).withColumn(name, value)
         bucket_names += [f"{name}_present", name]
     counts = staged.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    running = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_bucket_offset", F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)))
-    offsets = offsets.drop("_bucket_rows")
+    offsets = _bucket_offsets(counts, bucket_names[:2], bucket_names[2:])
     within = Window.partitionBy(*bucket_names).orderBy(*_cols(order_cols))
     start_col = start if isinstance(start, Column) else F.lit(start)
     joined = staged.join(offsets, on=bucket_names)
@@ -71,6 +69,29 @@ def assign_dense_ids(df: DataFrame, id_col: str, order_cols: Sequence, buckets:
     return numbered.drop("_bucket_offset", *bucket_names)
 
 
+def _bucket_offsets(counts: DataFrame, coarse: list[str], fine: list[str]) -> DataFrame:
+    """Rows before each bucket, from the per-bucket counts.
+
+    Two levels, so no single task sees more than the coarse buckets: rows
+    before each coarse bucket come from a running total over the per-coarse
+    sums (one row per coarse value, for example per day), and rows before a
+    fine bucket inside its coarse bucket from a running total partitioned by
+    the coarse bucket.
+    """
+    coarse_sums = counts.groupBy(*coarse).agg(F.sum("_bucket_rows").alias("_coarse_rows"))
+    before_coarse = Window.orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
+    coarse_offsets = coarse_sums.select(
+        *coarse, F.coalesce(F.sum("_coarse_rows").over(before_coarse), F.lit(0)).alias("_coarse_offset"))
+    if fine:
+        before_fine = Window.partitionBy(*coarse).orderBy(*fine).rowsBetween(Window.unboundedPreceding, -1)
+        fine_offset = F.coalesce(F.sum("_bucket_rows").over(before_fine), F.lit(0))
+    else:
+        fine_offset = F.lit(0).cast("long")
+    within = counts.select(*coarse, *fine, fine_offset.alias("_fine_offset"))
+    return within.join(coarse_offsets, coarse).select(
+        *coarse, *fine, (F.col("_coarse_offset") + F.col("_fine_offset")).alias("_bucket_offset"))
+
+
 def max_stored_id(stored: DataFrame | None, id_col: str) -> int:
     """Largest id already stored (0 for an empty or missing table).
 

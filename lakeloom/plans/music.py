@@ -146,8 +146,11 @@ def match_songplays(log: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _songplay_buckets() -> dict:
-    # One bucket per minute of play time: order-consistent with start_time.
-    return {"_minute_bucket": F.floor(F.col("start_time") / F.lit(60_000))}
+    # Day, then second of play time: both order-consistent with start_time.
+    # A window partition holds one second of plays; running totals are taken
+    # per day, and only the per-day sums are totalled in one task.
+    return {"_day_bucket": F.floor(F.col("start_time") / F.lit(86_400_000)),
+            "_second_bucket": F.floor(F.col("start_time") / F.lit(1_000))}
 
 
 SONGPLAY_ORDER_COLUMNS = ["start_time", "session_id", "user_id", "level", "song_id", "artist_id", "location",
