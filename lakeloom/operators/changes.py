@@ -24,15 +24,17 @@ def value_changes(df: DataFrame, entity: str, order_cols: Sequence[str], value:
 
     ``chunk`` must be non-decreasing in ``order_cols`` (for example the minute
     of a timestamp).  ``order_cols`` plus ``value`` must order the events
-    totally.  With ``distinct`` repeated events are collapsed first.  The
-    events are shuffled once, by (entity, chunk): the de-duplication, the
-    window inside each chunk and the chunk summary all reuse that
-    partitioning.
+    totally.  With ``distinct`` repeated events are collapsed first, by an
+    aggregation that combines copies on the map side before any shuffle, so
+    even a huge group of copies of one event reaches the shuffle as one row.
+    The distinct events are then shuffled by (entity, chunk) for the window
+    inside each chunk and the chunk summary.
     """
     order = list(order_cols) + [value]
-    staged = df.select(entity, *order_cols, value, chunk.alias("_chunk")).repartition(entity, "_chunk")
+    staged = df.select(entity, *order_cols, value, chunk.alias("_chunk"))
     if distinct:
         staged = staged.distinct()
+    staged = staged.repartition(entity, "_chunk")
     inside = Window.partitionBy(entity, "_chunk").orderBy(*order)
     within = (staged.withColumn("_prev", F.lag(value).over(inside))
               .where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(value)))
