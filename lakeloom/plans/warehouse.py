@@ -54,17 +54,26 @@ def _load_report(star_tables: dict[str, DataFrame], trips: DataFrame, payments:
         parts.append(dup.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
             F.lit("duplicate_dimension_keys").alias("check_name"), F.lit(table).alias("table_name"),
             F.lit(key).alias("column_name"), "value"))
+    # One pass over trips resolves all three references (left joins to the
+    # parents' distinct keys); a NULL or unknown key leaves the parent column
+    # NULL, which is exactly what the fact's inner joins drop.
     station_keys = star_tables["station_dimension"].select("station_id").distinct()
     rider_keys = star_tables["rider_dimension"].select("rider_id").distinct()
-    refs = [("fact_time_spent", trips, "start_station_id", station_keys.withColumnRenamed("station_id", "k")),
-            ("fact_time_spent", trips, "end_station_id", station_keys.withColumnRenamed("station_id", "k")),
-            ("fact_time_spent", trips, "rider_id", rider_keys.withColumnRenamed("rider_id", "k")),
-            ("fact_amount_spent", payments, "rider_id", rider_keys.withColumnRenamed("rider_id", "k"))]
-    for table, source, column, keys in refs:
-        dropped = source.join(keys, source[column] == keys["k"], "left_anti")
-        parts.append(dropped.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
-            F.lit("dropped_unresolved_reference").alias("check_name"), F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"), "value"))
+    resolved = trips.select("start_station_id", "end_station_id", "rider_id")
+    trip_refs = [("start_station_id", station_keys, "station_id"), ("end_station_id", station_keys, "station_id"),
+                 ("rider_id", rider_keys, "rider_id")]
+    for column, keys, key in trip_refs:
+        parent = keys.select(F.col(key).alias(f"_{column}_found"))
+        resolved = resolved.join(parent, resolved[column] == parent[f"_{column}_found"], "left")
+    dropped = resolved.agg(*[F.count(F.when(F.col(f"_{c}_found").isNull(), F.lit(1))).cast("long").alias(c)
+                             for c, _, _ in trip_refs])
+    parts.append(dropped.unpivot([], [c for c, _, _ in trip_refs], "column_name", "value").select(
+        F.lit("dropped_unresolved_reference").alias("check_name"), F.lit("fact_time_spent").alias("table_name"),
+        "column_name", "value"))
+    unpaid = payments.join(rider_keys, "rider_id", "left_anti")
+    parts.append(unpaid.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
+        F.lit("dropped_unresolved_reference").alias("check_name"), F.lit("fact_amount_spent").alias("table_name"),
+        F.lit("rider_id").alias("column_name"), "value"))
     long_names = stations.where(F.length(F.rtrim("name")) > STATION_NAME_WIDTH).select("name").distinct()
     parts.append(long_names.agg(F.count(F.lit(1)).cast("long").alias("value")).select(
         F.lit("value_too_long").alias("check_name"), F.lit("station_dimension").alias("table_name"),

@@ -23,7 +23,17 @@ def test_warehouse_load_is_idempotent_and_reports_defects(spark, odd_root):
     report = {(r.check_name, r.table_name, r.column_name): r.value
               for r in spark.table("bikeshare_warehouse.load_report").collect()}
     assert report[("duplicate_dimension_keys", "station_dimension", "station_id")] > 0
-    assert report[("dropped_unresolved_reference", "fact_time_spent", "rider_id")] > 0
+    import duckdb
+
+    t, st, r, p = (f"read_parquet('{odd_root}/{n}.parquet')" for n in ("trips", "stations", "riders", "payments"))
+    expected = duckdb.sql(f"""SELECT
+        (SELECT count(*) FROM {t} WHERE start_station_id IS NULL OR start_station_id NOT IN (SELECT station_id FROM {st})),
+        (SELECT count(*) FROM {t} WHERE end_station_id IS NULL OR end_station_id NOT IN (SELECT station_id FROM {st})),
+        (SELECT count(*) FROM {t} WHERE rider_id IS NULL OR rider_id NOT IN (SELECT rider_id FROM {r})),
+        (SELECT count(*) FROM {p} WHERE rider_id IS NULL OR rider_id NOT IN (SELECT rider_id FROM {r}))""").fetchall()[0]
+    dropped = "dropped_unresolved_reference"
+    assert (report[(dropped, "fact_time_spent", "start_station_id")], report[(dropped, "fact_time_spent", "end_station_id")],
+            report[(dropped, "fact_time_spent", "rider_id")], report[(dropped, "fact_amount_spent", "rider_id")]) == expected
     star = BikeshareStar.from_folder(spark, odd_root)
     assert _rows(spark.table("bikeshare_warehouse.fact_time_spent")) == _rows(star.trip_fact)
     spark.catalog.setCurrentDatabase("default")
