@@ -34,12 +34,24 @@ LOG_EVENT = _schema(
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns with its types.
+    """Select the schema's columns with its types; a value that does not
+    convert fails the job instead of silently becoming NULL.
 
-    Casts run in ANSI mode, so a value that does not convert fails the job
-    instead of silently becoming NULL.
+    The check is explicit (``try_cast`` then ``raise_error``), so it holds
+    whether or not the session runs with ANSI casts.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = []
+    for f in schema.fields:
+        src = F.col(f.name)
+        if df.schema[f.name].dataType == f.dataType:
+            cols.append(src.alias(f.name))
+            continue
+        converted = src.try_cast(f.dataType)
+        bad = src.isNotNull() & converted.isNull()
+        message = F.concat(F.lit(f"cannot convert {f.name} value '"), src.cast("string"),
+                           F.lit(f"' to {f.dataType.simpleString()}"))
+        cols.append(F.when(bad, F.raise_error(message)).otherwise(converted).alias(f.name))
+    return df.select(*cols)
 
 
 def as_text(df: DataFrame) -> DataFrame:

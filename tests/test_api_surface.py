@@ -73,3 +73,22 @@ def test_views_and_partition_sizing(spark, small_root):
     conf = sized_conf(100 * 1024 ** 4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
     assert sized_conf(1)["spark.sql.shuffle.partitions"] == "1"
+
+
+def test_conform_fails_on_a_bad_value_even_without_ansi(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from lakeloom.schemas import conform
+
+    schema = StructType([StructField("id", LongType())])
+    good = spark.createDataFrame([("12",), (None,)], "id string")
+    bad = spark.createDataFrame([("12",), ("x1",)], "id string")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            assert [r.id for r in conform(good, schema).collect()] == [12, None]
+            with pytest.raises(Exception, match="cannot convert id value 'x1'"):
+                conform(bad, schema).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
