@@ -58,15 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` as the cluster sets it.  When the
-    setting is absent (a local test session) a folder under the warehouse
-    directory is used and recorded in the session so later calls agree.
+    setting is absent (a local session) a folder under the warehouse
+    directory is used; the setting itself is never changed, since Spark
+    refuses runtime changes to it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(warehouse_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    root = configured or os.path.join(warehouse_root(spark), "_checkpoints")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def warehouse_root(spark: SparkSession) -> str:
