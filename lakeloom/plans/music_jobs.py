@@ -51,7 +51,7 @@ def music_star_load(spark: SparkSession, song_files: DataFrame, log: DataFrame,
     source = StructField("source_file", StringType(), True)
     song_files = conform(song_files, _with(SONG_RECORD, source))
     log = conform(log, _with(LOG_EVENT, source))
-    reset_namespace(spark, database)
+    reset_namespace(spark, database, make_current=False)
     overwrite_tables(spark, {f"{database}.songs": songs_dimension(song_files),
                              f"{database}.artists": artists_dimension(song_files)}, fmt)
     songs, artists = spark.table(f"{database}.songs"), spark.table(f"{database}.artists")

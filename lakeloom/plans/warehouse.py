@@ -91,7 +91,7 @@ def bikeshare_warehouse_load(spark: SparkSession, sources: dict[str, DataFrame],
     Returns (table_name, row_count) of the five star tables; the checks are
     written to ``<database>.load_report``.
     """
-    reset_namespace(spark, database)
+    reset_namespace(spark, database, make_current=False)
     overwrite_tables(spark, {f"{database}.staging_{name}": conform(sources[name], schema)
                              for name, schema in BIKESHARE_SOURCES.items()}, fmt)
     staged = {name: spark.table(f"{database}.staging_{name}") for name in BIKESHARE_SOURCES}

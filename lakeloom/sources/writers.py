@@ -145,13 +145,21 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, mode: str
     out.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties)
 
 
-def reset_namespace(spark: SparkSession, name: str, drop: bool = True, location: str | None = None) -> None:
-    """Create (or drop and recreate) a database and make it current."""
+def reset_namespace(spark: SparkSession, name: str, drop: bool = True, location: str | None = None,
+                    make_current: bool = True) -> None:
+    """Create (or drop and recreate) a database and, by default, make it current.
+
+    Jobs pass ``make_current=False`` and qualify every table name, so running
+    a job never changes the caller's current database.
+    """
+    if spark.catalog.currentDatabase() == name:
+        spark.catalog.setCurrentDatabase("default")
     if drop:
         spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
-    spark.catalog.setCurrentDatabase(name)
+    if make_current:
+        spark.catalog.setCurrentDatabase(name)
 
 
 def reset_tables(spark: SparkSession, specs: Iterable[tuple[str, StructType]], fmt: str = "parquet") -> None:
