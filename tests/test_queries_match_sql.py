@@ -82,3 +82,23 @@ def test_query_matches_sql(spark, data_dir, scale, module, function, sql, ordere
     root = f"{data_dir}/{scale}"
     problems = compare(getattr(mod, function)(spark, root), root, getattr(mod, sql), ordered=ordered)
     assert not problems, problems
+
+
+ZONE_SENSITIVE = [("bikeshare", "ride_date_dimension_named_query", "RIDE_DATE_DIMENSION_NAMED_SQL"),
+                  ("music", "play_time_dimension_query", "PLAY_TIME_DIMENSION_SQL"),
+                  ("listening", "late_log_rows_query", "LATE_LOG_ROWS_SQL"),
+                  ("reports", "duration_by_weekday_hour_query", "DURATION_BY_WEEKDAY_HOUR_SQL"),
+                  ("payroll", "payroll_integration_query", "PAYROLL_INTEGRATION_SQL")]
+
+
+@pytest.mark.parametrize("module,function,sql", ZONE_SENSITIVE, ids=[c[1] for c in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir, module, function, sql):
+    mod = importlib.import_module(f"lakeloom.plans.{module}")
+    root = f"{data_dir}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        problems = compare(getattr(mod, function)(spark, root), root, getattr(mod, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert not problems, problems
