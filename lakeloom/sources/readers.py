@@ -54,15 +54,14 @@ def read_csv_text(spark: SparkSession, path: str, columns, header: bool = True,
     """CSV files with every field read as text: nothing is inferred, trimmed or
     turned into NULL (an empty field stays the empty string).
 
-    With a header, columns are bound by their header names, so files may
-    order their columns differently; without one, by position.
+    With a header, every file's header is checked against ``columns``
+    (``enforceSchema=false``): a file whose columns are named or ordered
+    differently fails the read instead of being bound by position to the
+    wrong names.  Without a header, fields are taken by position.
     """
-    opts = dict(header=header, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                emptyValue="", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    if header:
-        df = spark.read.csv(path, inferSchema=False, **opts)
-    else:
-        df = spark.read.csv(path, schema=text_schema(columns), **opts)
+    df = spark.read.csv(path, schema=text_schema(columns), header=header, enforceSchema=not header, escape='"',
+                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="",
+                        pathGlobFilter="*.csv", recursiveFileLookup=True)
     df = df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
         if with_source else df

@@ -90,3 +90,17 @@ def test_quoted_csv_export_reads_back_the_extract_as_text(spark, odd_root):
     extract = events.event_extract(read_table(spark, odd_root, "event_rows")).select(*events.EXTRACT_COLUMNS)
     as_text = extract.select(*[F.col(c).cast("string").alias(c) for c in extract.columns])
     assert _rows(back) == _rows(as_text)
+
+
+def test_lookup_tables_with_several_files_per_bucket(spark, small_root):
+    root = tempfile.mkdtemp(prefix="lakeloom-lookups-")
+    raw = read_table(spark, small_root, "event_rows")
+    event_jobs.event_query_tables_load(spark, raw, root, buckets=4, files_per_bucket=3)
+    table = events.user_session_table(events.event_extract(raw))
+    key = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
+    got = lookup_by_key(spark, os.path.join(root, "user_session"), {"userId": key.userId, "sessionId": key.sessionId},
+                        events.KEY_TYPES, ["itemInSession"], buckets=4)
+    expected = table.where((F.col("userId") == key.userId) & (F.col("sessionId") == key.sessionId)) \
+        .orderBy("itemInSession")
+    assert [tuple(r) for r in got.select(*expected.columns).collect()] == [tuple(r) for r in expected.collect()]
+    assert spark.read.parquet(os.path.join(root, "user_session")).count() == table.count()

@@ -103,3 +103,15 @@ def test_reset_tables_and_insert_by_name(spark):
     writers.insert_select(spark, spark.createDataFrame([("x", 1)], "name string, k int"), "io_reset.dim")
     assert [tuple(r) for r in spark.table("io_reset.dim").collect()] == [(1, "x")]
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_csv_text_reader_rejects_files_with_other_column_order(spark, folder):
+    with open(os.path.join(folder, "2024-03-01-events.csv"), "w", encoding="utf-8") as fh:
+        fh.write('artist,userId\n"A","1"\n')
+    assert [tuple(r) for r in readers.read_csv_text(spark, folder, ["artist", "userId"]).collect()] == [
+        ("A", "1", "2024-03-01-events.csv")]
+    with open(os.path.join(folder, "2024-03-02-events.csv"), "w", encoding="utf-8") as fh:
+        fh.write('userId,artist\n"2","B"\n')
+    # Bound by position the second file would swap the two columns; it must fail instead.
+    with pytest.raises(Exception):
+        readers.read_csv_text(spark, folder, ["artist", "userId"]).collect()
