@@ -37,8 +37,13 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType, with_sour
 
 
 def read_csv_dir(spark: SparkSession, path: str, schema: StructType, with_source: bool = True) -> DataFrame:
-    """Quoted UTF-8 CSV files with a header line; a doubled quote is a quote."""
-    df = spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=False,
+    """Quoted UTF-8 CSV files with a header line; a doubled quote is a quote.
+
+    Every file's header must name the schema's columns in order
+    (``enforceSchema=false``), so a reordered file fails instead of being
+    read into the wrong columns.
+    """
+    df = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', multiLine=False,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         pathGlobFilter="*.csv", recursiveFileLookup=True)
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
