@@ -158,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Append nothing, drop nothing: the id of every row with its ``score`` from 0 to 1.  A null text counts as empty."""
+    """The id of every row with its ``score`` from 0 to 1.  A null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +171,18 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
             .select(F.col("id").alias(id_col), "score"))
 
 
+def reject_toxic(docs: DataFrame, model: Model, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """Rows whose score lies below the threshold, with all their columns."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.concatenate([np.zeros(0), *(score(part, shared.value) for part in slices(batch.column(place)))])
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by a checksum of the id, whose labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
