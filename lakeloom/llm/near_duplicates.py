@@ -8,14 +8,14 @@ a time, and the pair is dropped once the posterior chance that it is similar
 enough falls below a chosen miss probability.  The survivors' whole sets decide.
 
 A bucket of a band is not expanded into all its pairs.  First each member is
-compared with the bucket's smallest id, which gathers groups of copies.  Then only
+compared with the bucket's leader, which gathers groups of copies.  Then only
 members of buckets that still hold several components are compared, across
 components, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -34,8 +34,13 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
+# Chances of losing a similar pair: of one compared with the leader of its
+# bucket, and of one of the many that could still join two components.
 MISS_PROBABILITY = 1e-9
+MISS_ACROSS = 1e-3
 BLOCK = 512
+LEADERS = 2
+FIRST_PARTNERS = 4
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(12).integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
@@ -66,8 +71,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def fewest_matches(compared: int) -> int:
-    """Fewest equal values among ``compared`` that leave a chance of MISS_PROBABILITY for a similar pair.
+def fewest_matches(compared: int, miss: float) -> int:
+    """Fewest equal values among ``compared`` that leave a chance of ``miss`` for a similar pair.
 
     With a uniform prior the similarity's posterior is a beta distribution,
     whose upper tail is a binomial sum.
@@ -75,12 +80,12 @@ def fewest_matches(compared: int) -> int:
     t, total = SIMILARITY_PERCENT / 100, 0.0
     for m in range(compared + 1):
         total += comb(compared + 1, m) * t ** m * (1 - t) ** (compared + 1 - m)
-        if total >= MISS_PROBABILITY:
+        if total >= miss:
             return m
     return compared
 
 
-FEWEST = [(n, fewest_matches(n)) for n in range(BATCH, HASHES + 1, BATCH)]
+FEWEST = {miss: [(n, fewest_matches(n, miss)) for n in range(BATCH, HASHES + 1, BATCH)] for miss in (MISS_PROBABILITY, MISS_ACROSS)}
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +113,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield out(batch.column(0).slice(first, len(sets)), sets)
 
 
-def _promising(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _promising(left: np.ndarray, right: np.ndarray, miss: float = MISS_PROBABILITY) -> np.ndarray:
     """Which rows of two arrays of signatures survive the comparison batch by batch."""
     alive = np.arange(len(left))
     matches = np.zeros(len(left), np.int64)
-    for n, fewest in FEWEST:
+    for n, fewest in FEWEST[miss]:
         matches[alive] += (left[alive, n - BATCH:n] == right[alive, n - BATCH:n]).sum(axis=1)
         alive = alive[matches[alive] >= fewest]
     return alive
@@ -130,31 +135,50 @@ def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose whole sets are similar enough."""
+    """The exact similarity of each pair's whole sets, and whether it is enough for a link."""
     for batch in batches:
-        keep = []
-        for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+        similarity, linked = [], []
+        for x, y in zip(batch.column(2), batch.column(3), strict=True):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             both = np.concatenate((x, y))
             both.sort(kind="stable")
             common = int((both[1:] == both[:-1]).sum())
-            if 100 * common >= SIMILARITY_PERCENT * (len(both) - common):
-                keep.append(i)
-        keep = pa.array(keep, pa.int64())
-        yield pa.record_batch([batch.column(0).take(keep), batch.column(1).take(keep)], ["a", "b"])
+            similarity.append(common / (len(both) - common))
+            linked.append(100 * common >= SIMILARITY_PERCENT * (len(both) - common))
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(similarity, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "similarity", "linked"])
 
 
-def _across(cell: pd.DataFrame) -> pd.DataFrame:
-    """Promising pairs between components within two blocks of a bucket."""
-    x, y = cell[cell["side"] == 0], cell[cell["side"] == 1]
-    mine, other = _signed(x["signature"]), _signed(y["signature"])
-    a, b = [], []
-    for i in range(len(x)):
-        there = np.flatnonzero((y["component"].to_numpy() != x["component"].iat[i]))
-        there = there[_promising(np.broadcast_to(mine[i], (len(there), HASHES)), other[there])]
-        a += [x["id"].iat[i]] * len(there)
-        b += y["id"].to_numpy()[there].tolist()
-    return pd.DataFrame({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
+def _across(partners: int | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Promising pairs between components within two blocks of a bucket, at most ``partners`` for a member.
+
+    One minus the similarity is a metric, so two members whose distances to the
+    bucket's leader differ by more than a link allows need no comparison.
+    """
+    most = 1 - SIMILARITY_PERCENT / 100 + 1e-9
+
+    def pairs(cell: pd.DataFrame) -> pd.DataFrame:
+        x, y = (cell[cell["side"] == side].reset_index(drop=True) for side in (0, 1))
+        mine, other = _signed(x["signature"]), _signed(y["signature"])
+        component, nearest, farthest, ids = (y[c].to_numpy() for c in ("component", "nearest", "farthest", "id"))
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        # Both blocks of a cell may be the same; the larger component's members then wait to be met.
+        sizes = pd.concat((x["component"], y["component"])).value_counts()
+        size = sizes.loc[y["component"]].to_numpy() if len(y) else np.zeros(0)
+        for i, row in enumerate(x.itertuples(index=False)):
+            own = sizes[row.component]
+            there = np.flatnonzero((component != row.component) & (row.nearest - farthest <= most) & (nearest - row.farthest <= most)
+                                   & ((size > own) | (size == own) & (component < row.component) | (row.i != row.j)))
+            there = there[_promising(np.broadcast_to(mine[i], (len(there), HASHES)), other[there], MISS_ACROSS)]
+            # A pair that shares several bands is named by the first of them.
+            shared = (other[there] == mine[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+            there = there[shared.argmax(axis=1) == row.band]
+            if partners and len(there) > partners:
+                there = there[np.argsort(-(other[there] == mine[i]).sum(axis=1), kind="stable")[:partners]]
+            a.append(np.full(len(there), row.id))
+            b.append(ids[there])
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,39 +208,53 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     width = 4 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
-    bands = single.select("id", F.explode(keys).alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n")).where("a < b")
-    members = stored(bands.join(buckets.select("bucket", "a", "n"), "bucket"), "members")
+    # Each bucket has a leader; bands choose theirs by one of LEADERS orders, so that the
+    # members of a large group, who are not all like one another, meet several.
+    bands = single.select("id", F.posexplode(keys).alias("band", "bucket"))
+    buckets = (bands.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.col("band") % LEADERS)).alias("leader"), F.count("*").alias("n"))
+               .where("n > 1"))
+    members = stored(bands.join(buckets, "bucket").select(
+        "bucket", "band", "id", "n", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), "members")
 
     def proven(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = texts.join(ids, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary")
         return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_prove, "a long, b long").distinct())
+                .select("a", "b", "x", "y").mapInArrow(_prove, "a long, b long, similarity double, linked boolean"))
 
     left, right = (single.select(F.col("id").alias(c), F.col("signature").alias(s)) for c, s in (("a", "x"), ("b", "y")))
-    stars = members.where("id > a").select("a", F.col("id").alias("b")).distinct()
+    stars = members.where("a < b").select("a", "b").distinct()
     tried = stored(stars.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_prune, "a long, b long"), "tried")
-    links = stored(proven(tried).unionByName(copies), "links")
+    compared = stored(proven(tried), "compared")
+    links = stored(compared.where("linked").select("a", "b").unionByName(copies), "links")
     components = connected_components(links)
 
-    # Buckets whose members were all compared with the smallest, and still fall apart.
-    labelled = (members.where("n > 2").select("bucket", "id", "n").join(components, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-    apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    open_members = labelled.join(apart, "bucket").join(single, "id")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = (open_members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("bucket", "id", "component", "signature", F.explode(F.array(
-                 F.struct(F.lit(0).alias("side"), F.col("own").alias("i"), F.col("other").alias("j")),
-                 F.struct(F.lit(1).alias("side"), F.col("other").alias("i"), F.col("own").alias("j")))).alias("cell"))
-             .select("bucket", "id", "component", "signature", "cell.*").where("i <= j"))
-    across = stored(cells.groupBy("bucket", "i", "j").applyInPandas(_across, "a long, b long").distinct()
-                    .join(tried, ["a", "b"], "left_anti"), "across")
-    if not across.isEmpty():
-        components = connected_components(stored(proven(across).unionByName(links), "all-links"))
+    # Buckets whose members were all compared with the leader, and still fall apart: first each
+    # member meets its likeliest partners in other components, then whoever is still apart meets all.
+    for turn, partners in enumerate((FIRST_PARTNERS, None)):
+        # A pair dropped before its proof is farther apart than a link allows, by how much is unknown.
+        away, leads = 1 - F.col("similarity"), F.col("id") == F.col("leader")
+        labelled = (members.where("n > 2").join(compared, ["a", "b"], "left").join(components, "id", "left")
+                    .select("bucket", "band", "id", "n", F.coalesce("component", "id").alias("component"),
+                            F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1 - SIMILARITY_PERCENT / 100))).alias("nearest"),
+                            F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1.0))).alias("farthest")))
+        apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("bucket"))
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        cells = (labelled.join(apart, "bucket").join(single, "id")
+                 .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                 .select("bucket", "band", "id", "component", "nearest", "farthest", "signature", F.explode(F.array(
+                     F.struct(F.lit(0).alias("side"), F.col("own").alias("i"), F.col("other").alias("j")),
+                     F.struct(F.lit(1).alias("side"), F.col("other").alias("i"), F.col("own").alias("j")))).alias("cell"))
+                 .select("bucket", "band", "id", "component", "nearest", "farthest", "signature", "cell.*").where("i <= j"))
+        across = stored(cells.groupBy("bucket", "i", "j").applyInPandas(_across(partners), "a long, b long").distinct()
+                        .join(tried, ["a", "b"], "left_anti"), f"across-{turn}")
+        if across.isEmpty():
+            break
+        tried = tried.unionByName(across)
+        links = stored(stored(proven(across), f"compared-{turn}").where("linked").select("a", "b").unionByName(links), f"links-{turn}")
+        components = connected_components(links)
 
     component = F.coalesce("component", "id")
     return (sketches.select("id", "n_shingles").join(components, "id", "left")
