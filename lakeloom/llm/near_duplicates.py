@@ -139,8 +139,7 @@ def _prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         similarity, linked = [], []
         for x, y in zip(batch.column(2), batch.column(3), strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((x, y))
+            both = np.concatenate((_unpacked(x.as_buffer()), _unpacked(y.as_buffer())))
             both.sort(kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             similarity.append(common / (len(both) - common))
@@ -148,6 +147,16 @@ def _prove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(similarity, pa.float64()), pa.array(linked, pa.bool_())], ["a", "b", "similarity", "linked"])
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """48 bits of each hash: a chance of under 1 in 10^8 that two texts of a thousand words gain a common shingle."""
+    return (shingles >> np.uint64(16)).astype(np.uint32).tobytes() + (shingles >> np.uint64(48)).astype(np.uint16).tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    n = data.size // 6
+    return np.frombuffer(data, np.uint32, n).astype(np.uint64) | np.frombuffer(data, np.uint16, n, 4 * n).astype(np.uint64) << np.uint64(32)
+
+
 def _across(partners: int | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Promising pairs between components within two blocks of a bucket, at most ``partners`` for a member.
 
@@ -217,7 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "bucket", "band", "id", "n", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), "members")
 
     def proven(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
         sets = texts.join(ids, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary")
         return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -264,7 +273,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [x.tobytes() for x in shingle_sets(batch.column(1))]
+        sets = [_packed(x) for x in shingle_sets(batch.column(1))]
         yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
