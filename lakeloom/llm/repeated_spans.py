@@ -18,7 +18,7 @@ piece in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from lakeloom.tables import read_table
 SPAN = 50
 GRAM = 16
 LONGEST_PIECE = 250
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
+HELD_BYTES = 16 << 20
 
 
 def pieces(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,26 +63,33 @@ def _blob(values: np.ndarray, kind: type) -> bytes:
     return values.astype(kind).tobytes()
 
 
-def _cut(shards: int):
+def _cut(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def dealt(found: list[tuple]) -> pa.RecordBatch:
+        keys, row, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+        shard = ((keys >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        edges = np.searchsorted(shard[order], np.arange(shards + 1))
+        out = []
+        for k in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
+            i = order[edges[k]:edges[k + 1]]
+            out.append({"shard": k, "keys": _blob(keys[i] & np.uint64(0xFFFFFFFF), np.uint32), "more": _blob(keys[i] >> np.uint64(32) & np.uint64(0xFFFF), np.uint16),
+                        "rows": _blob(row[i], np.int64), "starts": _blob(starts[i], np.int32), "sizes": _blob(sizes[i], np.uint8)})
+        return pa.RecordBatch.from_pylist(out, CUT)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
-            rows, found = batch.column(0).to_numpy(), []
+            rows = batch.column(0).to_numpy()
             for part in slices(batch.column(1)):
                 keys, starts, sizes = pieces(part)
                 row = np.searchsorted(part.offsets, starts, "right") - 1
                 found.append((keys, rows[row + part.first], starts - part.offsets[row], sizes))
-            if not found:
-                continue
-            keys, row, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
-            shard = ((keys >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            edges = np.searchsorted(shard[order], np.arange(shards + 1))
-            out = []
-            for k in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
-                i = order[edges[k]:edges[k + 1]]
-                out.append({"shard": k, "keys": _blob(keys[i] & np.uint64(0xFFFFFFFF), np.uint32), "more": _blob(keys[i] >> np.uint64(32) & np.uint64(0xFFFF), np.uint16),
-                            "rows": _blob(row[i], np.int64), "starts": _blob(starts[i], np.int32), "sizes": _blob(sizes[i], np.uint8)})
-            yield pa.RecordBatch.from_pylist(out, CUT)
+                held += len(part.data)
+                if held > HELD_BYTES:
+                    yield dealt(found)
+                    found, held = [], 0
+        if found:
+            yield dealt(found)
     return run
 
 
@@ -121,8 +129,19 @@ def _shared(table: pa.Table) -> pa.Table:
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all shared pieces, gathered by shard."""
     squeeze = zstandard.ZstdCompressor(level=3)
+
+    def gathered(held: dict[int, list[tuple]]) -> pa.RecordBatch:
+        out = []
+        for shard, found in held.items():
+            sizes = [len(f[0]) for f in found]
+            out.append({"shard": shard, "text": squeeze.compress(b"".join(x for f in found for x in f[0])),
+                        "sizes": _blob(np.array([len(x) for f in found for x in f[0]]), np.uint16),
+                        "rows": _blob(np.repeat([f[1] for f in found], sizes), np.int64), "ids": _blob(np.repeat([f[2] for f in found], sizes), np.int64),
+                        "starts": np.concatenate([f[3] for f in found]).tobytes()})
+        return pa.RecordBatch.from_pylist(out, TEXTS)
+
+    held, size = {}, 0
     for batch in batches:
-        held: dict[int, list[tuple]] = {}
         rows, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for part in slices(batch.column(2)):
             for i in range(len(part.offsets) - 1):
@@ -132,14 +151,11 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     starts, sizes = np.frombuffer(piece["starts"], np.int32), np.frombuffer(piece["sizes"], np.int32)
                     held.setdefault(piece["shard"], []).append(
                         ([text[a:a + n + SPAN - 1] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)], rows[r], ids[r], starts))
-        out = []
-        for shard, found in held.items():
-            texts = [x for f in found for x in f[0]]
-            sizes = [len(f[0]) for f in found]
-            out.append({"shard": shard, "text": squeeze.compress(b"".join(texts)), "sizes": _blob(np.array([len(x) for x in texts]), np.uint16),
-                        "rows": _blob(np.repeat([f[1] for f in found], sizes), np.int64), "ids": _blob(np.repeat([f[2] for f in found], sizes), np.int64),
-                        "starts": np.concatenate([f[3] for f in found]).tobytes()})
-        yield pa.RecordBatch.from_pylist(out, TEXTS)
+                    size += int(sizes.sum()) + SPAN * len(sizes)
+            if size > HELD_BYTES:
+                yield gathered(held)
+                held, size = {}, 0
+    yield gathered(held)
 
 
 def _earlier(table: pa.Table) -> pa.Table:
