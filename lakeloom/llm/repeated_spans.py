@@ -56,7 +56,8 @@ def pieces(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts = -(-sizes // LONGEST_PIECE)
     again = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
     starts = np.repeat(cut, parts) + again * LONGEST_PIECE
-    return least[starts], starts, np.minimum(np.repeat(sizes, parts) - again * LONGEST_PIECE, LONGEST_PIECE)
+    # The least of many hashes is small; mixed again, pieces spread evenly over shards.
+    return mix(least[starts]), starts, np.minimum(np.repeat(sizes, parts) - again * LONGEST_PIECE, LONGEST_PIECE)
 
 
 def _blob(values: np.ndarray, kind: type) -> bytes:
