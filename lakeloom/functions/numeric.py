@@ -57,4 +57,4 @@ def exact_mean_rounded(sum_col, count_col, value_scale: int = 0, scale: int = 2)
 def try_parse_bigint(col) -> Column:
     """Parse ASCII decimal digit text to bigint; anything else gives NULL."""
     c = _c(col)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

@@ -57,9 +57,8 @@ def artists_dimension(song_files: DataFrame) -> DataFrame:
 
 
 def user_plays(log: DataFrame) -> DataFrame:
-    """Plays by a known user (digit user id), with the typed user id."""
-    return plays(log).where(F.col("userId").rlike(r"^[0-9]+$")).withColumn(
-        "user_id", F.col("userId").cast("bigint"))
+    """Plays by a known user, with the typed user id; an id that is no number, or too large for bigint, names nobody."""
+    return plays(log).withColumn("user_id", try_parse_bigint("userId")).where(F.col("user_id").isNotNull())
 
 
 def first_play_order() -> Column:

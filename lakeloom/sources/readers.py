@@ -18,7 +18,8 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 def _relative_source(base: str):
     """File path relative to ``base`` (as the logs name their files)."""
-    prefix = os.path.abspath(base).rstrip("/") + "/"
+    # A path with a scheme, such as a bucket's, is absolute already.
+    prefix = (base if "://" in base else os.path.abspath(base)).rstrip("/") + "/"
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
 

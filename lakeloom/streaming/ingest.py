@@ -41,11 +41,6 @@ def _event_time_from_ms(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def _event_time_from_ntz(ts: Column) -> Column:
-    """A zone-less timestamp as the TIMESTAMP of the same UTC wall clock."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts))
-
-
 def _batch_path(sink: str, batch_id: int) -> str:
     return os.path.join(sink, f"batch={batch_id}")
 
@@ -316,32 +311,27 @@ def final_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") ->
 
 
 def station_starts_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                          trigger: dict | None = None, fmt: str = "parquet", late_arrival: str = "2 days"):
-    """Daily trips started and distinct riders per start station, a repeated trip counted once."""
-    trips = (read_stream(spark, source, schema, fmt)
-             .withColumn("_event_time", _event_time_from_ntz(F.col("start_at")))
-             .withWatermark("_event_time", late_arrival))
-    distinct_trips = trips.dropDuplicatesWithinWatermark(["trip_id"])
-    riders = (trips.where(F.col("rider_id").isNotNull())
-              .withColumn("_day", F.to_date("start_at"))
-              .dropDuplicatesWithinWatermark(["start_station_id", "_day", "rider_id"]))
-    counts = _windowed_counts(distinct_trips, riders, F.window("_event_time", "1 day"), ["start_station_id"])
+                          trigger: dict | None = None, fmt: str = "parquet"):
+    """Store who started which trip at each station and day, to be counted when read.
+
+    Batches hold distinct rows rather than counts, so a trip may arrive however
+    late and however often without being lost or counted twice.
+    """
+    trips = read_stream(spark, source, schema, fmt).select(
+        "start_station_id", F.to_date("start_at").alias("day"), "trip_id", "rider_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / F.lit(86_400_000_000)).cast("int"))
-        batch.select("start_station_id", day.alias("day"), F.col("items").alias("starts"),
-                     F.col("distinct_values").alias("riders")
-                     ).write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
+        batch.distinct().write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
 
-    return _run(counts, handle, checkpoint, trigger, output_mode="update")
+    return _run(trips, handle, checkpoint, trigger)
 
 
 def reduce_station_starts(parts: DataFrame) -> DataFrame:
-    """Merge rule of the daily station counts: the latest emitted row per key."""
-    return last_per_key(parts, ["start_station_id", "day"], ["batch"], ["starts", "riders", "batch"])
+    """Merge rule of the stored starts: each distinct row once."""
+    return parts.select("start_station_id", "day", "trip_id", "rider_id").distinct()
 
 
 def stored_station_starts(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    return reduce_station_starts(read_batches(spark, sink, fmt)).drop("batch")
+    """Daily trips started and distinct riders per start station."""
+    return (reduce_station_starts(read_batches(spark, sink, fmt)).groupBy("start_station_id", "day")
+            .agg(F.countDistinct("trip_id").alias("starts"), F.countDistinct("rider_id").alias("riders")))

@@ -98,3 +98,10 @@ def test_durations_ignore_daylight_saving_of_the_session_zone(spark):
         assert tuple(df.select(minutes_rounded("s", "e"), minutes_boundaries("s", "e")).first()) == (120, 120)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_numbers_with_a_line_break_or_too_many_digits_are_none(spark):
+    from lakeloom.functions import try_parse_bigint
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("9" * 25,), (" 12",), ("",), (None,)], "t string")
+    assert [r[0] for r in rows.select(try_parse_bigint("t")).collect()] == [12, None, None, None, None, None]

@@ -42,3 +42,17 @@ def test_session_item_stream_quarantines_and_keeps_the_latest_file(spark, odd_ro
         ingest.session_item_stream_upsert(spark, landing, raw.schema, sink, rejects, checkpoint)
     assert _rows(ingest.stored_session_items(spark, sink)) == _rows(events.session_item_table(events.event_extract(raw)))
     assert spark.read.parquet(rejects).count() == events.event_csv_rejects(raw).count()
+
+
+def test_trips_landing_years_late_are_counted(spark, tmp_path):
+    """Files land newest first, one trip arrives twice: made-up trips over three runs."""
+    import datetime as dt
+
+    schema = "trip_id string, start_at timestamp_ntz, start_station_id string, rider_id long"
+    source, sink = str(tmp_path / "landing"), str(tmp_path / "starts")
+    for day in (dt.datetime(2022, 5, 1, 9), dt.datetime(2021, 3, 1, 9), dt.datetime(2022, 5, 1, 9)):
+        spark.createDataFrame([(f"t{day.year}", day, "s", 1), (f"u{day.year}", day, "s", None)], schema).write.mode("append").parquet(source)
+        ingest.station_starts_stream(spark, source, spark.read.parquet(source).schema, sink, str(tmp_path / "checkpoint"))
+    ingest.compact(spark, sink, ingest.reduce_station_starts)
+    rows = sorted(tuple(r) for r in ingest.stored_station_starts(spark, sink).collect())
+    assert rows == [("s", dt.date(2021, 3, 1), 2, 1), ("s", dt.date(2022, 5, 1), 2, 1)]
