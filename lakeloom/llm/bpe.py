@@ -36,9 +36,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Vocabulary files write bytes as printable characters: those printable in Latin-1 stand for themselves, the rest follow from U+0100.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
-TABLE_SIZE = 1 << 22
-TEXT_BYTES = 4 << 20
-REMEMBERED_WORDS = 400_000
+TABLE_SIZE = 1 << 20
+TEXT_BYTES = 2 << 20
+REMEMBERED_WORDS = 150_000
 
 
 class Automaton:
@@ -54,14 +54,14 @@ class Automaton:
         if len(number) < len(names):
             raise ValueError("two merges make the same token")
         self.ids = np.array([vocabulary[name] for name in names], np.int32)
-        self.labels = [bytes(BYTE_OF[c] for c in name) for name in names]
+        labels = [bytes(BYTE_OF[c] for c in name) for name in names]
         self.left = np.array([*range(256), *(number[a] for a, _ in merges)], np.int64)
         self.right = np.array([*range(256), *(number[b] for _, b in merges)], np.int64)
-        self.lengths = np.array([len(x) for x in self.labels], np.int64)
+        self.lengths = np.array([len(x) for x in labels], np.int64)
         pairs = self.left[256:] << 32 | self.right[256:]
         order = np.argsort(pairs)
         self.pairs, self.made = np.append(pairs[order], 1 << 62), np.append(order + 256, 1 << 62)
-        self.trie = Trie(self.labels)
+        self.trie = Trie(labels)
         # The longest token that is a proper prefix of each.
         nodes = self.trie.parent[np.flatnonzero(self.trie.piece >= 0)]
         shorter = np.full(len(names), -1, np.int64)
@@ -168,15 +168,16 @@ class Automaton:
         codes = np.concatenate([np.zeros(0, np.int64), *codes])
         return self.spelt[_runs(starts[codes], self.sizes[codes])], per_text
 
-    @property
-    def arc_labels(self) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of every vocabulary id end to end, and where each begins."""
-        labels = [b""] * (max([int(self.ids.max()), *self.special.values()]) + 1)
-        for i, label in zip(self.ids.tolist(), self.labels, strict=True):
-            labels[i] = label
-        for text, i in self.special.items():
-            labels[i] = text.encode()
-        return np.frombuffer(b"".join(labels), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in labels])))
+
+@lru_cache(maxsize=2)
+def arc_labels(tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of every vocabulary id end to end, and where each begins; decoding needs no more of the automaton."""
+    spec = json.loads(tokenizer)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    labels = {i: bytes(BYTE_OF[c] for c in name) for name, i in spec["model"]["vocab"].items() if name not in special}
+    labels |= {i: text.encode() for text, i in special.items()}
+    known = [labels.get(i, b"") for i in range(max(labels) + 1)]
+    return np.frombuffer(b"".join(known), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in known])))
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -220,7 +221,7 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id") -> DataFr
     spec = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels, begins = automaton(spec.value).arc_labels
+        labels, begins = arc_labels(spec.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 rows = batch.slice(first, 1000)
