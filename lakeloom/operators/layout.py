@@ -2,11 +2,11 @@
 
 A key-value store answers "rows of partition key k, in clustering order"
 from one partition.  On files the same effect comes from a hash directory:
-``kb = pmod(xxhash64(partition key), n)`` is written as a directory
-partition column and each file is sorted by (partition key, clustering
-key).  A lookup filters on ``kb`` computed from the literal key, so the scan
-is pruned to one directory, and on the key itself, which Parquet row-group
-statistics narrow further.
+``kb=<bucket>of<buckets>`` is written as a directory partition column and
+each file is sorted by (partition key, clustering key).  A lookup computes the
+directory from the literal key, so the scan is pruned to it, and filters on
+the key itself, which Parquet row-group statistics narrow further.  The
+directory names tell how many buckets there are, so readers need no setting.
 
 Lookup literals must be cast to the stored key types: an ``int`` hashes
 differently from a ``bigint``, and a mistyped literal would silently find
@@ -21,50 +21,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_COLUMN = "kb"
-DEFAULT_BUCKETS = 64
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096    # directories a lookup's planning can list quickly; larger tables get more files in each
 
 
-def hash_bucket(cols: Sequence[Column], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def _bucket(keys: Sequence[Column], buckets: Column) -> Column:
+    return F.concat(F.pmod(F.xxhash64(*keys), buckets).cast("string"), F.lit("of"), buckets.cast("string"))
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Directories for ``df``, from Spark's estimate of its size."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(MAX_BUCKETS, max(1, -(-size // BUCKET_BYTES)))
 
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str], cluster_key: Sequence[str],
-                      buckets: int = DEFAULT_BUCKETS, fmt: str = "parquet", files_per_bucket: int = 1) -> None:
+                      buckets: int | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` so that a lookup by ``partition_key`` reads one directory,
     with rows sorted by the clustering key inside each file.
 
-    Rows are shuffled by (hash directory, file within it): every row of one
-    key lands in one file, so a lookup reads a single file whose row-group
-    statistics narrow it further.  ``buckets * files_per_bucket`` is the
-    number of writer tasks and files; size it so each file holds a few
-    hundred megabytes (for example 1024 directories of 16 files for ten
-    terabytes).
-    The write replaces all earlier contents of ``path`` (static overwrite, so
-    no hash directory of an older version survives).
+    ``buckets`` defaults to :func:`bucket_count`.  Writer tasks follow the
+    measured sizes: adaptive execution joins small directories in one task and
+    splits a large one, such as that of a very popular key, over several tasks
+    and files.  The write replaces all earlier contents of ``path`` (static
+    overwrite, so no hash directory of an older version survives).
     """
-    keys = [F.col(c) for c in partition_key]
-    staged = df.withColumn(BUCKET_COLUMN, hash_bucket(keys, buckets)).withColumn(
-        "_file", F.pmod(F.hash(*keys), F.lit(files_per_bucket)))
-    (staged.repartition(buckets * files_per_bucket, BUCKET_COLUMN, "_file").drop("_file")
+    bucket = _bucket([F.col(c) for c in partition_key], F.lit(buckets or bucket_count(df)))
+    (df.withColumn(BUCKET_COLUMN, bucket).hint("rebalance", BUCKET_COLUMN)
      .sortWithinPartitions(BUCKET_COLUMN, *partition_key, *cluster_key)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .format(fmt).partitionBy(BUCKET_COLUMN).save(path))
 
 
+def read_query_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """All rows of a query table, without its directory column."""
+    return spark.read.format(fmt).load(path).drop(BUCKET_COLUMN)
+
+
 def lookup_by_key(spark: SparkSession, path: str, key: dict, key_types: dict[str, str],
-                  cluster_key: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                  fmt: str = "parquet") -> DataFrame:
+                  cluster_key: Sequence[str] = (), fmt: str = "parquet") -> DataFrame:
     """Rows of a query table whose partition key equals ``key``, in clustering order.
 
     ``key`` maps partition-key columns to literal values, in the column order
     the table was written with; ``key_types`` gives their stored types.
     """
     literals = [F.lit(v).cast(key_types[c]) for c, v in key.items()]
-    table = spark.read.format(fmt).load(path)
-    cond = F.col(BUCKET_COLUMN) == hash_bucket(literals, buckets)
-    for (c, _), lit in zip(key.items(), literals):
-        cond = cond & (F.col(c) == lit)
-    out = table.where(cond)
+    buckets = F.substring_index(F.col(BUCKET_COLUMN), "of", -1).cast("int")
+    table = spark.read.format(fmt).load(path).where(F.col(BUCKET_COLUMN) == _bucket(literals, buckets))
+    out = filter_by_key(table, key, key_types).drop(BUCKET_COLUMN)
     return out.orderBy(*cluster_key) if cluster_key else out
 
 

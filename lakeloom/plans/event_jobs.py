@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.layout import DEFAULT_BUCKETS, write_query_table
+from lakeloom.operators.layout import write_query_table
 from lakeloom.plans.events import EVENT_SQL_CTES, EXTRACT_COLUMNS, QUERY_TABLES, event_csv_rejects, event_extract
 from lakeloom.session import warehouse_root
 from lakeloom.sources.readers import text_schema
@@ -16,7 +16,7 @@ from lakeloom.tables import read_table
 
 
 def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
-                            buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
+                            buckets: int | None = None) -> DataFrame:
     """Quarantine bad rows, extract plays and write the three lookup tables.
 
     ``raw`` holds the CSV rows with every field as text (see
@@ -26,15 +26,15 @@ def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    # No cache: each writer re-reads only the columns it needs from the
-    # source, which costs less than holding the whole text table in
-    # executor storage and survives the loss of an executor unchanged.
-    extract = event_extract(raw)
+    # The checks on every text field run once; the three tables then read only
+    # the typed columns they need.
+    extract_path = os.path.join(root, "extract")
+    event_extract(raw).write.mode("overwrite").parquet(extract_path)
+    extract = spark.read.parquet(extract_path)
 
     def write(name: str) -> None:
         builder, partition_key, cluster_key = QUERY_TABLES[name]
-        write_query_table(builder(extract), os.path.join(root, name), partition_key, cluster_key, buckets,
-                          files_per_bucket=files_per_bucket)
+        write_query_table(builder(extract), os.path.join(root, name), partition_key, cluster_key, buckets)
 
     # The quarantine and the three tables are independent: write them as
     # concurrent jobs.
@@ -52,15 +52,14 @@ def event_query_tables_load(spark: SparkSession, raw: DataFrame, root: str,
     return out
 
 
-def event_tables_from_csv(spark: SparkSession, csv_root: str, root: str, buckets: int = DEFAULT_BUCKETS,
-                          files_per_bucket: int = 1) -> DataFrame:
+def event_tables_from_csv(spark: SparkSession, csv_root: str, root: str, buckets: int | None = None) -> DataFrame:
     """The lookup-table load over its original input: every ``*.csv`` file under
     ``csv_root`` (daily event files with a header), all fields read as text."""
     from lakeloom.plans.events import EVENT_TEXT_COLUMNS
     from lakeloom.sources.readers import read_csv_text
 
     raw = read_csv_text(spark, csv_root, EVENT_TEXT_COLUMNS)
-    return event_query_tables_load(spark, raw, root, buckets, files_per_bucket)
+    return event_query_tables_load(spark, raw, root, buckets)
 
 
 def event_extract_csv_export(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:

@@ -231,6 +231,30 @@ def unmatched_play_titles(log: DataFrame, star: MusicStar) -> DataFrame:
                           F.col("_t").isNotNull().alias("near_length_match"))
 
 
+def unmatched_play_suggestions(log: DataFrame, star: MusicStar, tolerance_seconds: int = 1) -> DataFrame:
+    """The catalogue song most likely meant by each (song, artist, length) that has no exact match.
+
+    Titles and names are compared without regard to case (full upper-case
+    forms, so 'ß' equals 'SS') and outer spaces; the duration may be off by
+    ``tolerance_seconds``.  The closest duration wins, then the smallest song
+    id.  Plays are counted before the join, so a popular title joins once.
+    """
+    played = plays(log).groupBy("song", "artist", F.col("length").cast("decimal(18,5)").alias("length")).agg(
+        F.count(F.lit(1)).alias("plays"))
+    catalogue = song_catalogue(star.songs, star.artists)
+    exact = (played.song == catalogue.title) & (played.artist == catalogue.name) & (played.length == catalogue.duration)
+    missed = played.join(catalogue, exact, "left_anti").withColumns(
+        {"_title": F.upper(F.trim("song")), "_name": F.upper(F.trim("artist"))})
+    songs = catalogue.select("song_id", "artist_id", "duration", F.upper(F.trim("title")).alias("_title"),
+                             F.upper(F.trim("name")).alias("_name"))
+    off = (F.col("duration") - F.col("length")).cast("decimal(19,5)")
+    fits = missed.join(songs, ["_title", "_name"]).withColumn("seconds_off", off).where(
+        F.abs("seconds_off") <= F.lit(tolerance_seconds))
+    best = fits.groupBy("song", "artist", "length", "plays").agg(
+        F.min(F.struct(F.abs("seconds_off").alias("by"), "song_id", "artist_id", "seconds_off")).alias("best"))
+    return best.select("song", "artist", "length", "plays", "best.song_id", "best.artist_id", "best.seconds_off")
+
+
 def song_catalog_conflicts(song_files: DataFrame) -> DataFrame:
     """Song ids delivered more than once with differing content (source file ignored)."""
     content = [c for c in song_files.columns if c != "source_file"]
@@ -352,6 +376,10 @@ def unmatched_play_titles_query(spark: SparkSession, root: str) -> DataFrame:
     return unmatched_play_titles(log, MusicStar(read_table(spark, root, "song_files"), log))
 
 
+def unmatched_play_suggestions_query(spark: SparkSession, root: str) -> DataFrame:
+    return unmatched_play_suggestions(read_table(spark, root, "listen_events"), MusicStar.from_folder(spark, root))
+
+
 def song_catalog_conflicts_query(spark: SparkSession, root: str) -> DataFrame:
     return song_catalog_conflicts(read_table(spark, root, "song_files"))
 
@@ -436,6 +464,25 @@ SELECT u.song, u.artist, CAST(count(*) AS BIGINT) AS plays,
 FROM unmatched u GROUP BY u.song, u.artist
 """
 
+# DuckDB's upper() has no full upper-case form for 'ß', so it is spelled out first.
+UNMATCHED_PLAY_SUGGESTIONS_SQL = MUSIC_SQL_CTES + """
+, missed AS (
+  SELECT p.song, p.artist, CAST(p.length AS DECIMAL(18,5)) AS length, count(*) AS plays
+  FROM plays p LEFT JOIN lookup l
+    ON l.title = p.song AND l.name = p.artist AND l.duration = CAST(p.length AS DECIMAL(18,5))
+  WHERE l.song_id IS NULL GROUP BY 1, 2, 3
+), fits AS (
+  SELECT m.*, s.song_id, s.artist_id, s.duration - m.length AS seconds_off, row_number() OVER (
+    PARTITION BY m.song, m.artist, m.length ORDER BY abs(s.duration - m.length), s.song_id) AS rn
+  FROM missed m JOIN songs s ON upper(replace(trim(s.title, ' '), 'ß', 'ss')) = upper(replace(trim(m.song, ' '), 'ß', 'ss'))
+    AND abs(s.duration - m.length) <= 1
+  JOIN artists a ON a.artist_id = s.artist_id AND upper(replace(trim(a.name, ' '), 'ß', 'ss')) = upper(replace(trim(m.artist, ' '), 'ß', 'ss'))
+)
+SELECT song, artist, length, CAST(plays AS BIGINT) AS plays, song_id, artist_id,
+  CAST(seconds_off AS DECIMAL(19,5)) AS seconds_off
+FROM fits WHERE rn = 1
+"""
+
 SONG_CATALOG_CONFLICTS_SQL = """
 SELECT song_id, CAST(count(*) AS BIGINT) AS records,
   CAST(count(DISTINCT (num_songs, artist_id, artist_latitude, artist_location, artist_longitude, artist_name,

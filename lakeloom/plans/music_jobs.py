@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.merge import insert_ignore
-from lakeloom.plans.music import (SONGPLAYS_FACT_SQL, append_songplays, artists_dimension, integrity_report,
-                                  merge_user_plays, play_time_dimension, songplays_fact, songs_dimension,
+from lakeloom.plans.music import (SONGPLAYS_FACT_SQL, artists_dimension, integrity_report, merge_user_plays,
+                                  number_songplays, play_time_dimension, songplays_rows, songs_dimension,
                                   users_dimension)
-from lakeloom.sources.writers import overwrite_table, overwrite_tables, reset_namespace
+from lakeloom.sources.writers import new_version_folder, publish_version, write_version
 from lakeloom.tables import read_table
 
 
@@ -39,7 +39,8 @@ def music_star_load(spark: SparkSession, song_files: DataFrame, log: DataFrame,
     """Reset the schema, load songs and artists, then users, time and songplays.
 
     Both inputs are bound to their declared schemas first (ANSI casts, so a
-    value of the wrong type fails the load).
+    value of the wrong type fails the load).  The tables of an earlier load are
+    replaced only after everything is written.
 
     Integrity counts of the written tables go to ``<database>.integrity_report``;
     a violation is reported, not fatal.  Returns the written songplays table.
@@ -51,17 +52,16 @@ def music_star_load(spark: SparkSession, song_files: DataFrame, log: DataFrame,
     source = StructField("source_file", StringType(), True)
     song_files = conform(song_files, _with(SONG_RECORD, source))
     log = conform(log, _with(LOG_EVENT, source))
-    reset_namespace(spark, database, make_current=False)
-    overwrite_tables(spark, {f"{database}.songs": songs_dimension(song_files),
-                             f"{database}.artists": artists_dimension(song_files)}, fmt)
-    songs, artists = spark.table(f"{database}.songs"), spark.table(f"{database}.artists")
-    overwrite_tables(spark, {f"{database}.users": users_dimension(log),
-                             f"{database}.time": play_time_dimension(log),
-                             f"{database}.songplays": songplays_fact(log, songs, artists)}, fmt)
-    written = StoredStar({name: spark.table(f"{database}.{name}")
-                          for name in ("songs", "artists", "users", "time", "songplays")})
-    overwrite_table(integrity_report(written), f"{database}.integrity_report", fmt)
-    return written.songplays
+    version = new_version_folder(spark, database)
+    stored = write_version(spark, {"songs": songs_dimension(song_files), "artists": artists_dimension(song_files)},
+                           version, fmt)
+    # Numbering counts the plays and then reads them again, so the matched plays are written first.
+    stored |= write_version(spark, {"users": users_dimension(log), "time": play_time_dimension(log),
+                                    "_plays": songplays_rows(log, stored["songs"], stored["artists"])}, version, fmt)
+    stored |= write_version(spark, {"songplays": number_songplays(stored["_plays"])}, version, fmt)
+    write_version(spark, {"integrity_report": integrity_report(StoredStar(stored))}, version, fmt)
+    publish_version(spark, database, version, ["songs", "artists", "users", "time", "songplays", "integrity_report"], fmt)
+    return spark.table(f"{database}.songplays")
 
 
 class MusicIncrementalLoader:
@@ -69,10 +69,10 @@ class MusicIncrementalLoader:
 
     State lives in ``root``:
 
-    * ``songs``, ``artists`` - the catalogue, loaded once before any log;
-    * ``songplays/batch=N``  - plays appended by batch N;
-    * ``users/batch=N`` and ``time/batch=N`` - the full tables as of batch N;
-    * ``loaded_files``       - (source_file, batch) of every committed file.
+    * ``catalogue/version=N`` - songs and artists; ``catalogue_versions`` names the complete ones;
+    * ``songplays/batch=N``, ``time/batch=N`` - plays and new play times appended by batch N;
+    * ``users/batch=N``       - the full users table as of batch N;
+    * ``loaded_files``        - (source_file, batch, largest songplay id) of every committed file.
 
     A batch is committed when its file names are appended to
     ``loaded_files``; that append is the last write of the batch.  Files
@@ -96,19 +96,25 @@ class MusicIncrementalLoader:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self._path(name))
 
+    def _catalogue(self, name: str) -> DataFrame:
+        version = self._read("catalogue_versions").agg(F.max("version")).first()[0]
+        return self._read(f"catalogue/version={version}/{name}")
+
     def load_catalogue(self, song_files: DataFrame) -> None:
-        """Store songs and artists (first record wins), merged into any stored catalogue."""
-        songs, artists = songs_dimension(song_files), artists_dimension(song_files)
-        if self._exists("songs"):
-            songs = insert_ignore(self._read("songs").persist(), songs, ["song_id"], ["song_id"])
-            artists = insert_ignore(self._read("artists").persist(), artists, ["artist_id"], ["artist_id"])
-        # The merged catalogue reads the stored one, so it is written to a
-        # staging folder first and then copied over the stored folder.
+        """Store songs and artists (first record wins), merged into any stored catalogue.
+
+        The merged catalogue is a new version, in use once its number is
+        recorded; a load cut short leaves the earlier version in place.
+        """
+        songs, artists, version = songs_dimension(song_files), artists_dimension(song_files), 1
+        if self._exists("catalogue_versions"):
+            songs = insert_ignore(self._catalogue("songs"), songs, ["song_id"], ["song_id"])
+            artists = insert_ignore(self._catalogue("artists"), artists, ["artist_id"], ["artist_id"])
+            version += self._read("catalogue_versions").agg(F.max("version")).first()[0]
         for name, df in (("songs", songs), ("artists", artists)):
-            staged = self._path(f"_staging_{name}")
-            df.write.mode("overwrite").format(self.fmt).save(staged)
-            self.spark.read.format(self.fmt).load(staged).write.mode("overwrite").format(self.fmt).save(
-                self._path(name))
+            df.write.mode("overwrite").format(self.fmt).save(self._path(f"catalogue/version={version}/{name}"))
+        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("append").format(self.fmt).save(
+            self._path("catalogue_versions"))
 
     def committed(self) -> tuple[int, DataFrame | None]:
         """Last committed batch number and the loaded-files table."""
@@ -125,34 +131,34 @@ class MusicIncrementalLoader:
         new_rows = batch_log if files is None else batch_log.join(
             files.select("source_file"), "source_file", "left_anti")
         new_rows = new_rows.persist()
-        songs, artists = self._read("songs"), self._read("artists")
-
-        stored_plays = self._read("songplays").where(F.col("batch") <= last) if last else None
-        plays = append_songplays(stored_plays, new_rows, songs, artists)
+        base = files.agg(F.max("max_id")).first()[0] if last else 0
+        plays = number_songplays(songplays_rows(new_rows, self._catalogue("songs"), self._catalogue("artists")),
+                                 start=base + 1)
         plays.write.mode("overwrite").format(self.fmt).save(self._path(f"songplays/batch={batch}"))
 
+        users, time = users_dimension(new_rows), play_time_dimension(new_rows)
         if last:
             users = merge_user_plays(self._read(f"users/batch={last}"), new_rows)
-            stored_time = self._read(f"time/batch={last}")
-            time = insert_ignore(stored_time, play_time_dimension(new_rows), ["start_time"], ["start_time"])
-        else:
-            users, time = users_dimension(new_rows), play_time_dimension(new_rows)
+            stored_times = self._read("time").where(F.col("batch") <= last).select("start_time")
+            time = time.join(stored_times, "start_time", "left_anti")
         users.write.mode("overwrite").format(self.fmt).save(self._path(f"users/batch={batch}"))
         time.write.mode("overwrite").format(self.fmt).save(self._path(f"time/batch={batch}"))
 
-        loaded = new_rows.select("source_file").distinct().withColumn("batch", F.lit(batch))
+        max_id = self._read(f"songplays/batch={batch}").agg(F.max("songplay_id")).first()[0] or base
+        loaded = new_rows.select("source_file").distinct().withColumns(
+            {"batch": F.lit(batch), "max_id": F.lit(max_id).cast("long")})
         loaded.write.mode("append").format(self.fmt).save(self._path("loaded_files"))
         new_rows.unpersist()
         return batch
 
     def tables(self) -> dict[str, DataFrame]:
-        """The committed star: songplays of committed batches, users and time as of the last batch."""
+        """The committed star: songplays and times of committed batches, users as of the last one."""
         last, _ = self.committed()
         return {
-            "songs": self._read("songs"),
-            "artists": self._read("artists"),
+            "songs": self._catalogue("songs"),
+            "artists": self._catalogue("artists"),
             "users": self._read(f"users/batch={last}"),
-            "time": self._read(f"time/batch={last}"),
+            "time": self._read("time").where(F.col("batch") <= last).drop("batch"),
             "songplays": self._read("songplays").where(F.col("batch") <= last).drop("batch"),
         }
 

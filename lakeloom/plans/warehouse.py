@@ -20,8 +20,8 @@ from lakeloom.plans.bikeshare import (STAR_SQL_CTES, BikeshareStar, number_payme
                                       ride_date_dimension, rider_dimension, station_dimension, trip_fact_rows)
 from lakeloom.schemas import BIKESHARE_SOURCES, as_text, conform
 from lakeloom.session import warehouse_root
-from lakeloom.sources.writers import (csv_text_options, export_external_table, overwrite_table,
-                                      overwrite_tables, register_location, reset_namespace)
+from lakeloom.sources.writers import (export_external_table, new_version_folder, overwrite_table, overwrite_tables,
+                                      publish_version, write_version)
 from lakeloom.tables import read_table
 
 STAR_ORDER = ["time_dimension", "station_dimension", "rider_dimension", "fact_time_spent", "fact_amount_spent"]
@@ -88,27 +88,29 @@ def bikeshare_warehouse_load(spark: SparkSession, sources: dict[str, DataFrame],
                              database: str = "bikeshare_warehouse", fmt: str = "parquet") -> DataFrame:
     """Typed staging, then the star (dimensions before facts), then checks.
 
+    The tables of an earlier load are replaced only after everything is
+    written, so a value that doesn't convert leaves them readable.
+
     Returns (table_name, row_count) of the five star tables; the checks are
     written to ``<database>.load_report``.
     """
-    reset_namespace(spark, database, make_current=False)
-    overwrite_tables(spark, {f"{database}.staging_{name}": conform(sources[name], schema)
-                             for name, schema in BIKESHARE_SOURCES.items()}, fmt)
-    staged = {name: spark.table(f"{database}.staging_{name}") for name in BIKESHARE_SOURCES}
-
-    overwrite_tables(spark, {f"{database}.time_dimension": ride_date_dimension(staged["trips"]),
-                             f"{database}.station_dimension": station_dimension(staged["stations"]),
-                             f"{database}.rider_dimension": rider_dimension(staged["riders"])}, fmt)
-    dims = {t: spark.table(f"{database}.{t}") for t in STAR_ORDER[:3]}
-
-    trips = trip_fact_rows(staged["trips"], dims["station_dimension"], dims["rider_dimension"],
-                           date_dim=dims["time_dimension"])
-    payments = payment_fact_rows(staged["payments"], dims["rider_dimension"])
-    overwrite_tables(spark, {f"{database}.fact_time_spent": number_trip_fact(trips),
-                             f"{database}.fact_amount_spent": number_payment_fact(payments)}, fmt)
-
-    report = _load_report(dims, staged["trips"], staged["payments"], staged["stations"])
-    overwrite_table(report, f"{database}.load_report", fmt)
+    version = new_version_folder(spark, database)
+    staged = write_version(spark, {f"staging_{name}": conform(sources[name], schema)
+                                   for name, schema in BIKESHARE_SOURCES.items()}, version, fmt)
+    trips, payments, stations = (staged[f"staging_{name}"] for name in ("trips", "payments", "stations"))
+    dims = write_version(spark, {"time_dimension": ride_date_dimension(trips),
+                                 "station_dimension": station_dimension(stations),
+                                 "rider_dimension": rider_dimension(staged["staging_riders"])}, version, fmt)
+
+    # Numbering counts the rows and then reads them again, so the joins are written first.
+    joined = write_version(spark, {
+        "_trips": trip_fact_rows(trips, dims["station_dimension"], dims["rider_dimension"],
+                                 date_dim=dims["time_dimension"]),
+        "_payments": payment_fact_rows(payments, dims["rider_dimension"])}, version, fmt)
+    write_version(spark, {"fact_time_spent": number_trip_fact(joined["_trips"]),
+                          "fact_amount_spent": number_payment_fact(joined["_payments"]),
+                          "load_report": _load_report(dims, trips, payments, stations)}, version, fmt)
+    publish_version(spark, database, version, [*staged, *STAR_ORDER, "load_report"], fmt)
     return _counts(spark, {t: f"{database}.{t}" for t in STAR_ORDER})
 
 
@@ -124,23 +126,21 @@ def bikeshare_external_export(spark: SparkSession, star: BikeshareStar, export_r
 
 def bikeshare_medallion_load(spark: SparkSession, sources: dict[str, DataFrame], lake_root: str,
                              prefix: str = "bikeshare", gold_format: str = "parquet") -> DataFrame:
-    """Bronze text copies, silver typed tables over the same files, gold star tables.
+    """Bronze text copies, silver typed views over them, gold star tables.
 
-    Bronze keeps every source row with every column as text (CSV files);
-    silver registers those folders a second time with the declared types,
-    copying nothing; gold is the star built from silver.
+    Bronze keeps every source row with every column as text (Parquet, so text
+    with line breaks survives and later reads take only the columns they
+    need); silver casts it to the declared types in views, copying nothing;
+    gold is the star built from silver.
     """
     bronze_db, silver_db, gold_db = f"{prefix}_bronze", f"{prefix}_silver", f"{prefix}_gold"
     for db in (bronze_db, silver_db, gold_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    read_opts = {k: v for k, v in csv_text_options(",").items() if k != "timestampNTZFormat"}
-    read_opts["emptyValue"] = ""
     for name, schema in BIKESHARE_SOURCES.items():
-        path = os.path.join(lake_root, "bronze", name)
-        text = as_text(sources[name].select(*schema.fieldNames()))
-        text.write.mode("overwrite").options(**csv_text_options(",")).csv(path)
-        register_location(spark, f"{bronze_db}.{name}", path, "csv", schema=text.schema, options=read_opts)
-        register_location(spark, f"{silver_db}.{name}", path, "csv", schema=schema, options=read_opts)
+        overwrite_table(as_text(sources[name].select(*schema.fieldNames())), f"{bronze_db}.{name}",
+                        path=os.path.join(lake_root, "bronze", name))
+        typed = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        spark.sql(f"CREATE OR REPLACE VIEW {silver_db}.{name} AS SELECT {typed} FROM {bronze_db}.{name}")
     silver = {name: spark.table(f"{silver_db}.{name}") for name in BIKESHARE_SOURCES}
     star = BikeshareStar(silver["riders"], silver["stations"], silver["trips"], silver["payments"])
     overwrite_tables(spark, {f"{gold_db}.{name}": df for name, df in star.tables().items()}, gold_format)

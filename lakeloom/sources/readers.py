@@ -37,14 +37,18 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType, with_sour
     return df.withColumn("source_file", _relative_source(relative_to or root)) if with_source else df
 
 
-def read_csv_dir(spark: SparkSession, path: str, schema: StructType, with_source: bool = True) -> DataFrame:
+def read_csv_dir(spark: SparkSession, path: str, schema: StructType, with_source: bool = True,
+                 multi_line: bool = True) -> DataFrame:
     """Quoted UTF-8 CSV files with a header line; a doubled quote is a quote.
 
     Every file's header must name the schema's columns in order
     (``enforceSchema=false``), so a reordered file fails instead of being
     read into the wrong columns.
+
+    Quoted fields may hold line breaks, so each file is read whole by one
+    task; pass ``multi_line=False`` for huge files known to have none.
     """
-    df = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', multiLine=False,
+    df = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', multiLine=multi_line,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         pathGlobFilter="*.csv", recursiveFileLookup=True)
     return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
@@ -56,7 +60,7 @@ def text_schema(columns) -> StructType:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns, header: bool = True,
-                  with_source: bool = True) -> DataFrame:
+                  with_source: bool = True, multi_line: bool = True) -> DataFrame:
     """CSV files with every field read as text: nothing is inferred, trimmed or
     turned into NULL (an empty field stays the empty string).
 
@@ -64,8 +68,10 @@ def read_csv_text(spark: SparkSession, path: str, columns, header: bool = True,
     (``enforceSchema=false``): a file whose columns are named or ordered
     differently fails the read instead of being bound by position to the
     wrong names.  Without a header, fields are taken by position.
+    ``multi_line`` is as in :func:`read_csv_dir`.
     """
     df = spark.read.csv(path, schema=text_schema(columns), header=header, enforceSchema=not header, escape='"',
+                        multiLine=multi_line,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="",
                         pathGlobFilter="*.csv", recursiveFileLookup=True)
     df = df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])

@@ -8,34 +8,62 @@ overwriting files that are being read.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-# Marker written for NULL in delimited text, so that NULL and the empty
-# string stay different after a round trip.
-NULL_MARKER = "\\N"
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _CSV_TEXT_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                     "nullValue": NULL_MARKER, "emptyValue": '""',
                      "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# Rows per delimited file.  Quoted text may hold line breaks, so a reader
+# takes each file whole, in one task.
+ROWS_PER_FILE = 1_000_000
+
+
+def csv_write_options(sep: str = ",", header: bool = False) -> dict[str, str]:
+    """Lossless delimited text: an empty field is NULL, a quoted empty one the empty string."""
+    return {**_CSV_TEXT_OPTIONS, "sep": sep, "header": str(header).lower(), "nullValue": "", "emptyValue": '""',
+            "maxRecordsPerFile": str(ROWS_PER_FILE)}
+
+
+def csv_read_options(sep: str = ",", header: bool = False) -> dict[str, str]:
+    """Options that read back what :func:`csv_write_options` wrote.
+
+    The parser hands over empty fields as ``nullValue``; a fresh random word
+    can't be mistaken for text of the file.
+    """
+    return {**_CSV_TEXT_OPTIONS, "sep": sep, "header": str(header).lower(), "nullValue": uuid.uuid4().hex,
+            "emptyValue": "", "multiLine": "true"}
+
+
+# Where every field is quoted, NULL needs a marker of its own.  Text that looks
+# like it, with any number of backslashes, is written with one more.
+NULL_MARKER = "\\N"
 
-def csv_text_options(sep: str = ",", header: bool = False) -> dict[str, str]:
-    """Options that make a CSV round trip lossless for text, NULL and time values."""
-    return {**_CSV_TEXT_OPTIONS, "sep": sep, "header": str(header).lower()}
+
+def _map_text(df: DataFrame, pattern: str, change) -> DataFrame:
+    """Apply ``change`` to the text values that match ``pattern``."""
+    return df.select(*[F.when(F.col(f"`{f.name}`").rlike(pattern), change(F.col(f"`{f.name}`"))).otherwise(
+        F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields])
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """A CSV folder with a header and every field quoted (quotes doubled)."""
-    df.write.mode("overwrite").options(**csv_text_options(",", header=True), quoteAll="true").csv(path)
+    """A CSV folder with a header and every field quoted (quotes doubled); NULL is written as ``\\N``."""
+    marked = _map_text(df, r"\A\\+N\z", lambda text: F.concat(F.lit("\\"), text))
+    options = {**csv_write_options(",", header=True), "nullValue": NULL_MARKER}
+    marked.write.mode("overwrite").options(**options, quoteAll="true").csv(path)
 
 
 def read_csv_quoted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv_quoted` wrote."""
-    opts = {**csv_text_options(",", header=True), "emptyValue": ""}
-    return spark.read.options(**opts).schema(schema).csv(path)
+    options = {**csv_read_options(",", header=True), "nullValue": NULL_MARKER}
+    return _map_text(spark.read.options(**options).schema(schema).csv(path), r"\A\\{2,}N\z",
+                     lambda text: F.substring(text, 2, 1 << 30))
 
 
 def _ddl(schema: StructType) -> str:
@@ -47,14 +75,12 @@ def export_external_table(spark: SparkSession, df: DataFrame, name: str, path: s
 
     An earlier export of the same name is dropped and its files replaced,
     never appended to.  The table is declared with ``df``'s types, so reading
-    it back gives typed rows; NULL is written as a marker and text holding the
-    separator is quoted.
+    it back gives typed rows; text holding the separator, quotes or line
+    breaks is quoted.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    opts = csv_text_options(sep)
-    df.write.mode("overwrite").options(**opts).csv(path)
-    read_opts = {**opts, "emptyValue": ""}
-    rendered = ", ".join(f"'{k}' '{_sql_string(v)}'" for k, v in read_opts.items())
+    df.write.mode("overwrite").options(**csv_write_options(sep)).csv(path)
+    rendered = ", ".join(f"'{k}' '{_sql_string(v)}'" for k, v in csv_read_options(sep).items())
     spark.sql(f"CREATE TABLE {name} ({_ddl(df.schema)}) USING csv OPTIONS ({rendered}) "
               f"LOCATION '{_sql_string(path)}'")
 
@@ -114,6 +140,38 @@ def overwrite_tables(spark: SparkSession, tables: dict[str, DataFrame], fmt: str
         spark.catalog.createTable(name, path=path, source=fmt)
 
 
+def write_version(spark: SparkSession, tables: dict[str, DataFrame], folder: str, fmt: str = "parquet",
+                  max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables below ``folder`` as concurrent jobs; returns them as stored."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> None:
+        tables[name].write.format(fmt).save(os.path.join(folder, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+    return {name: spark.read.format(fmt).load(os.path.join(folder, name)) for name in tables}
+
+
+def new_version_folder(spark: SparkSession, database: str) -> str:
+    """A fresh folder beside the tables of ``database`` (created if absent) for one load."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/_versions/{uuid.uuid4().hex[:12]}"
+
+
+def publish_version(spark: SparkSession, database: str, folder: str, names: Iterable[str],
+                    fmt: str = "parquet") -> None:
+    """Point the tables ``names`` of ``database`` at the complete copies in ``folder``.
+
+    Called once a load has written and checked everything, so a load that
+    fails leaves the earlier tables as they were.  Folders of earlier versions
+    stay, for readers still using them; a retention job may remove them.
+    """
+    for name in names:
+        register_location(spark, f"{database}.{name}", os.path.join(folder, name), fmt)
+
+
 def register_location(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                       schema: StructType | None = None, options: dict | None = None) -> DataFrame:
     """Expose existing files as table ``name`` without copying them."""

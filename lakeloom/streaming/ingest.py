@@ -22,9 +22,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lakeloom.functions import epoch_ms_to_timestamp
 from lakeloom.operators.merge import last_per_key
@@ -32,13 +32,7 @@ from lakeloom.plans.events import event_extract, with_reject_reason
 from lakeloom.plans.music import (first_play_order, last_play_order, match_songplays, number_songplays, plays,
                                   song_catalogue, user_plays)
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-LATE_ARRIVAL = "4 days"    # rows arrive up to 3 days after their time; one day of slack
-
-
-def _event_time_from_ms(ms: Column) -> Column:
-    """Epoch ms as a TIMESTAMP whose UTC instant is the event time (watermark column)."""
-    return F.timestamp_millis(ms)
+LATE_HOURS = 4 * 24    # rows arrive up to 3 days after their time; one day of slack
 
 
 def _batch_path(sink: str, batch_id: int) -> str:
@@ -125,10 +119,11 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
                             fmt: str = "parquet"):
     """Append the plays of arriving log files to the songplays table, each event once.
 
-    An event's identity is all its columns but ``source_file``; duplicates are
-    dropped by streaming state kept for the late-arrival window (a watermark
-    on the event time), so the state stays bounded.  Ids continue above the
-    largest id of the batches before this one.
+    An event's identity is all its columns but ``source_file``.  Plays are kept
+    as they arrived beside the table, by day, with a hash of their identity; a
+    batch is compared with the stored plays of its own days.  So a repeat is
+    recognised and a late play is stored, however late either comes.  Ids
+    continue above the largest id of the batches before this one.
     """
     identity = [c for c in schema.fieldNames() if c != "source_file"]
     # The catalogue is static: written once beside the sink and read by every
@@ -136,29 +131,38 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
     catalogue_path = sink.rstrip("/") + "_catalogue"
     song_catalogue(songs, artists).write.mode("overwrite").format(fmt).save(catalogue_path)
     catalogue = spark.read.format(fmt).load(catalogue_path)
-    events = (read_stream(spark, source, schema, fmt)
-              .withColumn("_event_time", _event_time_from_ms(F.col("ts")))
-              .withWatermark("_event_time", LATE_ARRIVAL))
-    new_plays = plays(events).dropDuplicatesWithinWatermark(identity).drop("_event_time")
-
-    id_summary = os.path.join(os.path.dirname(sink.rstrip("/")), os.path.basename(sink.rstrip("/")) + "_max_ids")
+    arrivals, id_summary = sink.rstrip("/") + "_arrivals", sink.rstrip("/") + "_max_ids"
+    arrived = StructType([*schema.fields, StructField("identity", StringType()), StructField("event_day", LongType()),
+                          StructField("batch", LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        new = plays(batch).withColumns({
+            "identity": F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256),
+            "event_day": F.coalesce(F.floor(F.col("ts") / F.lit(86_400_000)), F.lit(-1)),
+        }).dropDuplicates(["identity"])
+        path, fs = _fs_path(spark, arrivals)
+        if fs.exists(path):
+            days = [row.event_day for row in new.select("event_day").distinct().collect()]
+            stored = spark.read.schema(arrived).format(fmt).load(arrivals).where(
+                (F.col("batch") < batch_id) & F.col("event_day").isin(days)).select("event_day", "identity")
+            new = new.join(stored, ["event_day", "identity"], "left_anti")
+        (new.hint("rebalance", "event_day").write.mode("overwrite").format(fmt).partitionBy("event_day")
+         .save(_batch_path(arrivals, batch_id)))
+        new = spark.read.schema(arrived).format(fmt).load(_batch_path(arrivals, batch_id))
+
         # The largest id of earlier batches comes from a one-row-per-batch
         # summary, so a micro-batch never rescans the table it appends to.
         summary = read_batches(spark, id_summary, fmt)
         base = 0
         if summary is not None:
             base = summary.where(F.col("batch") < batch_id).agg(F.max("max_id")).first()[0] or 0
-        rows = number_songplays(match_songplays(batch, catalogue), start=int(base) + 1)
+        rows = number_songplays(match_songplays(new, catalogue), start=int(base) + 1)
         rows.write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
         written = spark.read.format(fmt).load(_batch_path(sink, batch_id))
         (written.agg(F.coalesce(F.max("songplay_id"), F.lit(int(base))).alias("max_id"))
          .write.mode("overwrite").format(fmt).save(_batch_path(id_summary, batch_id)))
 
-    return _run(new_plays, handle, checkpoint, trigger)
+    return _run(read_stream(spark, source, schema, fmt), handle, checkpoint, trigger)
 
 
 def stored_songplays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
@@ -242,72 +246,72 @@ def stored_session_items(spark: SparkSession, sink: str, fmt: str = "parquet") -
     return current.select("sessionId", "itemInSession", "artist", "song", "length")
 
 
-# Windowed counts with late data.
+# Hourly counts with late data.
 
-def _windowed_counts(items: DataFrame, distinct_of_items: DataFrame, window: Column, keys: list[str]) -> DataFrame:
-    """Count rows of ``items`` and of ``distinct_of_items`` per window and keys.
+def _hourly_counts(hourly: DataFrame) -> DataFrame:
+    """Plays and listeners per hour from the stored rows of :func:`plays_per_hour_stream`."""
+    return hourly.groupBy("hour").agg(
+        F.count_distinct(F.struct("sessionId", "itemInSession")).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != F.lit(""), F.col("userId"))).alias("listeners")).select(
+        epoch_ms_to_timestamp(F.col("hour") * F.lit(3_600_000)).alias("window_start"), "plays", "listeners")
 
-    Both inputs are already deduplicated by streaming state; their union is
-    aggregated once, so one stateful aggregation produces both counts.
-    """
-    a = items.select("_event_time", *keys, F.lit(1).alias("_item"), F.lit(0).alias("_distinct"))
-    b = distinct_of_items.select("_event_time", *keys, F.lit(0).alias("_item"), F.lit(1).alias("_distinct"))
-    return a.unionByName(b).groupBy(window, *keys).agg(
-        F.sum("_item").cast("long").alias("items"), F.sum("_distinct").cast("long").alias("distinct_values"))
+
+def _open_from(progress: DataFrame | None) -> int:
+    """First hour that can still change after the batches of ``progress``."""
+    first = None if progress is None else progress.agg(F.max("open_from")).first()[0]
+    return -(1 << 62) if first is None else first
 
 
 def plays_per_hour_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                           trigger: dict | None = None, fmt: str = "parquet"):
     """Plays and listeners per event-time hour, counting rows up to 3 days late.
 
-    Plays are deduplicated by (sessionId, itemInSession) and listeners by
-    (hour, userId) in watermarked state; the hourly counts are emitted in
-    update mode and each hour's row is final once the watermark passes it.
+    Each batch stores its distinct plays by hour.  An hour is closed once a play
+    ``LATE_HOURS`` newer was seen in an earlier batch or this one; its counts
+    are then written, once, to ``<sink>_final``.  Plays of hours closed by
+    earlier batches come too late: they are left out and their number is kept
+    in ``<sink>_progress``.
     """
-    events = (read_stream(spark, source, schema, fmt)
-              .withColumn("_event_time", _event_time_from_ms(F.col("ts")))
-              .withWatermark("_event_time", LATE_ARRIVAL))
-    p = plays(events)
-    distinct_plays = p.dropDuplicatesWithinWatermark(["sessionId", "itemInSession"])
-    listeners = (p.where(F.col("userId") != F.lit(""))
-                 .withColumn("_hour", F.floor(F.col("ts") / F.lit(3_600_000)))
-                 .dropDuplicatesWithinWatermark(["_hour", "userId"]))
-    counts = _windowed_counts(distinct_plays, listeners, F.window("_event_time", "1 hour"), [])
+    finals, progress = sink.rstrip("/") + "_final", sink.rstrip("/") + "_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.select(epoch_ms_to_timestamp(F.unix_millis(F.col("window.start"))).alias("window_start"),
-                     F.col("items").alias("plays"), F.col("distinct_values").alias("listeners")
-                     ).write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
-
-    return _run(counts, handle, checkpoint, trigger, output_mode="update")
+        done = read_batches(spark, progress, fmt)
+        start = _open_from(None if done is None else done.where(F.col("batch") < batch_id))
+        hourly = plays(batch).select(F.floor(F.col("ts") / F.lit(3_600_000)).alias("hour"), "sessionId",
+                                     "itemInSession", "userId").distinct()
+        hourly.where(F.col("hour") >= start).write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
+        late = hourly.where(F.col("hour") < start).count()
+        newest = spark.read.format(fmt).load(_batch_path(sink, batch_id)).agg(F.max("hour")).first()[0]
+        end = start if newest is None else max(start, newest - LATE_HOURS)
+        closing = read_batches(spark, sink, fmt).where(
+            (F.col("batch") <= batch_id) & (F.col("hour") >= start) & (F.col("hour") < end))
+        _hourly_counts(closing).write.mode("overwrite").format(fmt).save(_batch_path(finals, batch_id))
+        spark.range(1).select(F.lit(end).cast("long").alias("open_from"), F.lit(late).cast("long").alias("too_late")
+                              ).write.mode("overwrite").format(fmt).save(_batch_path(progress, batch_id))
+
+    return _run(read_stream(spark, source, schema, fmt), handle, checkpoint, trigger)
 
 
 def reduce_hourly_plays(parts: DataFrame) -> DataFrame:
-    """Merge rule of the hourly counts: the latest emitted row per hour."""
-    return last_per_key(parts, ["window_start"], ["batch"], ["plays", "listeners", "batch"])
+    """Merge rule of the stored plays: each distinct row once."""
+    return parts.select("hour", "sessionId", "itemInSession", "userId").distinct()
 
 
-def stored_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    """Latest emitted counts of every hour."""
-    return reduce_hourly_plays(read_batches(spark, sink, fmt)).drop("batch")
+def final_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
+    """Hours whose counts can no longer change, each written once."""
+    return read_batches(spark, sink.rstrip("/") + "_final", fmt).drop("batch")
 
 
-def final_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
-    """Hours whose counts can no longer change.
+def stored_hourly_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> DataFrame:
+    """Every hour: final counts, and the counts so far of the hours still open."""
+    start = _open_from(read_batches(spark, sink.rstrip("/") + "_progress", fmt))
+    still_open = read_batches(spark, sink, fmt).where(F.col("hour") >= start)
+    return final_hourly_plays(spark, sink, fmt).unionByName(_hourly_counts(still_open))
 
-    Spark's watermark is the latest event time seen minus the lateness
-    allowance; the latest emitted hour is never later than that event time,
-    so ``latest hour - allowance`` is a watermark that never runs ahead of
-    Spark's.  An hour ending at or before it is final: a later row for it
-    would be dropped as too late.
-    """
-    current = stored_hourly_plays(spark, sink, fmt)
-    horizon = current.agg(F.max("window_start").alias("_latest"))
-    allowance = F.expr(f"INTERVAL {LATE_ARRIVAL.split()[0]} DAYS")
-    final = current.join(horizon, F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_latest") - allowance)
-    return final.drop("_latest")
+
+def too_late_plays(spark: SparkSession, sink: str, fmt: str = "parquet") -> int:
+    """Number of plays left out because their hour was closed already."""
+    return read_batches(spark, sink.rstrip("/") + "_progress", fmt).agg(F.sum("too_late")).first()[0]
 
 
 def station_starts_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.operators.layout import lookup_by_key
+from lakeloom.operators.layout import lookup_by_key, write_query_table
 from lakeloom.plans import event_jobs, events, warehouse
 from lakeloom.plans.bikeshare import BikeshareStar
 from lakeloom.tables import read_table
@@ -73,14 +73,14 @@ def test_lookup_tables_prune_to_one_directory(spark, small_root):
     table = events.session_item_table(events.event_extract(read_table(spark, small_root, "event_rows")))
     key = table.orderBy("sessionId").first()
     got = lookup_by_key(spark, os.path.join(root, "session_item"), {"sessionId": key.sessionId},
-                        events.KEY_TYPES, ["itemInSession"], buckets=16)
+                        events.KEY_TYPES, ["itemInSession"])
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(kb" in plan
     expected = table.where(F.col("sessionId") == key.sessionId).orderBy("itemInSession")
     assert [tuple(r) for r in got.select(*expected.columns).collect()] == [tuple(r) for r in expected.collect()]
     # An int literal is cast to the stored bigint before hashing, so it finds the same rows.
     again = lookup_by_key(spark, os.path.join(root, "session_item"), {"sessionId": int(key.sessionId)},
-                          {"sessionId": "bigint"}, buckets=16)
+                          {"sessionId": "bigint"})
     assert again.count() == expected.count()
 
 
@@ -92,15 +92,59 @@ def test_quoted_csv_export_reads_back_the_extract_as_text(spark, odd_root):
     assert _rows(back) == _rows(as_text)
 
 
-def test_lookup_tables_with_several_files_per_bucket(spark, small_root):
+def test_lookup_tables_with_several_buckets(spark, small_root):
     root = tempfile.mkdtemp(prefix="lakeloom-lookups-")
     raw = read_table(spark, small_root, "event_rows")
-    event_jobs.event_query_tables_load(spark, raw, root, buckets=4, files_per_bucket=3)
+    event_jobs.event_query_tables_load(spark, raw, root, buckets=4)
     table = events.user_session_table(events.event_extract(raw))
     key = table.groupBy("userId", "sessionId").count().orderBy(F.desc("count"), "userId", "sessionId").first()
     got = lookup_by_key(spark, os.path.join(root, "user_session"), {"userId": key.userId, "sessionId": key.sessionId},
-                        events.KEY_TYPES, ["itemInSession"], buckets=4)
+                        events.KEY_TYPES, ["itemInSession"])
     expected = table.where((F.col("userId") == key.userId) & (F.col("sessionId") == key.sessionId)) \
         .orderBy("itemInSession")
     assert [tuple(r) for r in got.select(*expected.columns).collect()] == [tuple(r) for r in expected.collect()]
     assert spark.read.parquet(os.path.join(root, "user_session")).count() == table.count()
+
+
+def test_a_popular_key_is_split_over_files_and_still_found(spark):
+    # Made-up listeners: half of all rows are of one song.
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") % 2 == 0, "hit").otherwise(F.col("id").cast("string")).alias("song"),
+        F.col("id").alias("userId"), F.sha2(F.col("id").cast("string"), 256).alias("firstName"))
+    path = os.path.join(tempfile.mkdtemp(prefix="lakeloom-lookups-"), "song_user")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        write_query_table(rows.repartition(16), path, ["song"], ["userId"], buckets=4)
+    finally:
+        spark.conf.set(setting, before)
+    hit = lookup_by_key(spark, path, {"song": "hit"}, events.KEY_TYPES)
+    assert hit.count() == 100_000
+    assert hit.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_failed_reload_leaves_the_earlier_tables(spark, small_root):
+    sources = {name: read_table(spark, small_root, name) for name in ["riders", "stations", "trips", "payments"]}
+    warehouse.bikeshare_warehouse_load(spark, sources, database="bikeshare_reload")
+    before = {name: spark.table(f"bikeshare_reload.{name}").count() for name in warehouse.STAR_ORDER}
+    sources["payments"] = sources["payments"].withColumn("amount", F.lit("not a number"))
+    with pytest.raises(Exception):
+        warehouse.bikeshare_warehouse_load(spark, sources, database="bikeshare_reload")
+    assert before == {name: spark.table(f"bikeshare_reload.{name}").count() for name in warehouse.STAR_ORDER}
+
+
+def test_text_with_line_breaks_survives_the_lake_and_the_export(spark, small_root):
+    # Made-up names holding line breaks, the separator and a common NULL marker.
+    sources = {name: read_table(spark, small_root, name) for name in ["riders", "stations", "trips", "payments"]}
+    odd = F.concat(F.lit('a\nb\r\nc\rd|"e",\\N '), F.col("station_id"))
+    sources["stations"] = sources["stations"].withColumn("name", odd)
+    sources["riders"] = sources["riders"].withColumn("address", F.lit("1\n2"))
+    counts = warehouse.bikeshare_medallion_load(spark, sources, tempfile.mkdtemp(prefix="lakeloom-lake-"), "breaks")
+    rows = {(r.layer, r.table_name): r.row_count for r in counts.collect()}
+    for name, df in sources.items():
+        assert rows["bronze", name] == rows["silver", name] == df.count()
+        assert _rows(spark.table(f"breaks_silver.{name}")) == _rows(df)
+    star = BikeshareStar(*[sources[n] for n in ("riders", "stations", "trips", "payments")])
+    warehouse.bikeshare_external_export(spark, star, tempfile.mkdtemp(prefix="lakeloom-export-"), "breaks_export")
+    assert _rows(spark.table("breaks_export.station_dimension")) == _rows(star.tables()["station_dimension"])

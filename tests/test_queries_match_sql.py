@@ -72,6 +72,12 @@ CASES = [
     ("payroll", "payroll_unknown_employees_query", "PAYROLL_UNKNOWN_EMPLOYEES_SQL", False),
     ("payroll", "payroll_agency_name_mismatch_query", "PAYROLL_AGENCY_NAME_MISMATCH_SQL", False),
     ("payroll", "payroll_agency_year_totals_query", "PAYROLL_AGENCY_YEAR_TOTALS_SQL", False),
+    ("bike_supply", "station_pair_flows_query", "STATION_PAIR_FLOWS_SQL", False),
+    ("bike_supply", "station_bikes_needed_query", "STATION_BIKES_NEEDED_SQL", False),
+    ("listening_habits", "listening_sessions_by_gap_query", "LISTENING_SESSIONS_BY_GAP_SQL", False),
+    ("listening_habits", "listener_retention_query", "LISTENER_RETENTION_SQL", False),
+    ("music", "unmatched_play_suggestions_query", "UNMATCHED_PLAY_SUGGESTIONS_SQL", False),
+    ("payroll_audit", "payroll_overtime_outliers_query", "PAYROLL_OVERTIME_OUTLIERS_SQL", False),
 ]
 
 

@@ -44,7 +44,8 @@ def test_json_tree_reads_every_file_with_its_relative_path(spark, folder):
 
 def test_quoted_csv_round_trip_keeps_text_exactly(spark, folder):
     # Made-up text values, including a mis-encoded name, for the test.
-    rows = [(" lead", "trail ", 'say "hi", ok', "MÃ¼ller", ""), (None, "x", "", "", None)]
+    rows = [(" lead", "trail ", 'say "hi", ok', "MÃ¼ller", ""), (None, "x", "", "", None),
+            ("a\nb", "c\r\nd", "e\rf", "\\N", '"'), (None, None, None, None, None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     writers.write_csv_quoted(df, os.path.join(folder, "out"))
     back = writers.read_csv_quoted(spark, os.path.join(folder, "out"), df.schema)

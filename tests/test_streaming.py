@@ -56,3 +56,33 @@ def test_trips_landing_years_late_are_counted(spark, tmp_path):
     ingest.compact(spark, sink, ingest.reduce_station_starts)
     rows = sorted(tuple(r) for r in ingest.stored_station_starts(spark, sink).collect())
     assert rows == [("s", dt.date(2021, 3, 1), 2, 1), ("s", dt.date(2022, 5, 1), 2, 1)]
+
+
+def test_plays_landing_months_late_are_stored_once(spark, small_root, tmp_path):
+    """Files land newest first and the newest ones twice."""
+    log = read_table(spark, small_root, "listen_events")
+    song_files = read_table(spark, small_root, "song_files")
+    songs, artists = music.songs_dimension(song_files), music.artists_dimension(song_files)
+    source, sink = str(tmp_path / "landing"), str(tmp_path / "songplays")
+    early = _day() < F.lit("2024-04-15").cast("date")
+    for part in (log.where(~early), log.where(early), log.where(~early)):
+        part.write.mode("append").parquet(source)
+        ingest.songplays_stream_ingest(spark, source, log.schema, songs, artists, sink, str(tmp_path / "checkpoint"))
+    once = log.dropDuplicates([c for c in log.columns if c != "source_file"])
+    stored = ingest.stored_songplays(spark, sink)
+    assert _rows(stored.drop("songplay_id")) == _rows(music.songplays_rows(once, songs, artists))
+    assert stored.select("songplay_id").distinct().count() == stored.count()
+
+
+def test_hourly_counts_are_final_once_and_late_plays_are_counted(spark, tmp_path):
+    """Made-up plays: one 3 days late, one a month late."""
+    hour = 3_600_000
+    source, sink = str(tmp_path / "landing"), str(tmp_path / "hourly")
+    schema = "page string, ts long, sessionId long, itemInSession int, userId string"
+    for rows in ([(0, 1), (72, 2)], [(0, 3), (800, 4)], [(1, 5), (800, 4)]):
+        spark.createDataFrame([("NextSong", h * hour, n, 0, "u") for h, n in rows], schema).write.mode("append").parquet(source)
+        ingest.plays_per_hour_stream(spark, source, spark.read.parquet(source).schema, sink, str(tmp_path / "checkpoint"))
+    counts = {r.window_start.timestamp() % 1e9: r.plays for r in ingest.stored_hourly_plays(spark, sink).collect()}
+    assert sorted(counts.values()) == [1, 1, 2] and len(counts) == 3
+    assert ingest.final_hourly_plays(spark, sink).count() == 2
+    assert ingest.too_late_plays(spark, sink) == 1
