@@ -23,23 +23,29 @@ RECOMMENDED_CONF = {
 }
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# A shuffle has (map tasks) x (partitions) blocks, which Spark's driver tracks
+# and which must not become tiny; beyond these numbers tasks grow instead.
+MAX_SCAN_TASKS = 100_000
+MAX_SHUFFLE_PARTITIONS = 20_000
 
 
-def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
-    """Partition settings for a job reading ``input_bytes``.
+def sized_conf(scanned_bytes: int, shuffled_bytes: int | None = None) -> dict[str, str]:
+    """Partition settings for a job that reads ``scanned_bytes`` and shuffles
+    at most ``shuffled_bytes`` at once (default: a tenth of what it reads, as
+    filters, column pruning and partial aggregation leave far less).
 
-    Scan splits and shuffle partitions aim at ``target_partition_bytes``
-    each, so a task's data fits executor memory with room to spare; adaptive
-    execution then coalesces small shuffle partitions and splits skewed ones
-    around the same size.  For 100 TB this gives about 400,000 initial
-    shuffle partitions, which coalescing reduces where stages shrink.
+    Tasks aim at 256 MB.  A scan of 100 TB gets splits of 1 GB and its
+    shuffles of 10 TB 20,000 partitions of about 0.5 GB; adaptive execution joins
+    small partitions and splits skewed ones around the same size.
     """
-    partitions = max(1, -(-int(input_bytes) // target_partition_bytes))
+    shuffled = -(-scanned_bytes // 10) if shuffled_bytes is None else shuffled_bytes
+    split = max(TARGET_PARTITION_BYTES, -(-scanned_bytes // MAX_SCAN_TASKS))
+    partition = max(TARGET_PARTITION_BYTES, -(-shuffled // MAX_SHUFFLE_PARTITIONS))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(max(1, -(-shuffled // partition))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition),
     }
 
 
@@ -58,11 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` as the cluster sets it.  When the
-    setting is absent (a local session) a folder under the warehouse
-    directory is used; the setting itself is never changed, since Spark
-    refuses runtime changes to it.
+    setting is absent in a local session, a folder under the warehouse
+    directory is used; a cluster must name a folder that all its machines
+    share.  The setting itself is never changed, since Spark refuses runtime
+    changes to it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     root = configured or os.path.join(warehouse_root(spark), "_checkpoints")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -70,8 +70,11 @@ def test_typed_csv_folder_with_header(spark):
 def test_views_and_partition_sizing(spark, small_root):
     register_views(spark, small_root, ["stations"])
     assert spark.sql("SELECT count(*) AS n FROM stations").first().n > 0
-    conf = sized_conf(100 * 1024 ** 4)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    terabyte = 1024 ** 4
+    conf = sized_conf(100 * terabyte)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 20_000
+    assert 100 * terabyte / int(conf["spark.sql.files.maxPartitionBytes"]) <= 100_000
+    assert int(sized_conf(terabyte, terabyte)["spark.sql.shuffle.partitions"]) == 4096
     assert sized_conf(1)["spark.sql.shuffle.partitions"] == "1"
 
 

@@ -116,3 +116,18 @@ def test_csv_text_reader_rejects_files_with_other_column_order(spark, folder):
     # Bound by position the second file would swap the two columns; it must fail instead.
     with pytest.raises(Exception):
         readers.read_csv_text(spark, folder, ["artist", "userId"]).collect()
+
+
+def test_external_table_types_existing_files_and_fills_short_lines(spark, folder):
+    with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+        fh.write("1|2\n3\n")
+    spark.sql("CREATE DATABASE IF NOT EXISTS io_external")
+    readers.external_table(spark, "io_external.pairs", INT_PAIR_AB, folder)
+    assert sorted(map(tuple, spark.table("io_external.pairs").collect())) == [(1, 2), (3, None)]
+
+
+def test_csv_reader_keeps_line_breaks_inside_quotes(spark, folder):
+    with open(os.path.join(folder, "2024-03-01-events.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('artist,userId\n"A\nB","1"\n"C\r\nD","2"\n')
+    rows = readers.read_csv_text(spark, folder, ["artist", "userId"], with_source=False).collect()
+    assert sorted(map(tuple, rows)) == [("A\nB", "1"), ("C\r\nD", "2")]
