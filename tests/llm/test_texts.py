@@ -120,11 +120,20 @@ def test_recurring_templates_go_and_copies_stay(spark, nothing):
     found = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows:
         lines = (text or "").split("\n")
-        assert found[i].text == ("\n".join([lines[0], lines[3]]) if i < 30 else text)
-        assert found[i].n_dropped == (2 if i < 30 else 0)
+        assert found[i].text == ("\n".join([lines[0], lines[3]]) if 0 < i < 30 else text)
+        assert found[i].n_dropped == (2 if 0 < i < 30 else 0)
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_long_line_goes_from_the_second_document_on(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passage, own = prose(50), [prose(70) for _ in range(4)]
+    rows = [(i, f"{own[i]}\n{passage if i else prose(50)}\nshort line") for i in (3, 2, 1, 0)]
+    found = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text"))
+    assert found == {i: (f"{own[i]}\nshort line" if i > 1 else text,) for i, text in rows}
+
+
 def test_piece_counts_equal_greedy_longest_match(docs, nothing, texts):
     spec = piece_counts.read_tokenizer("word_bpe_49k.json")
     pieces = set(piece_counts.vocabulary(spec))
