@@ -34,10 +34,8 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
-# Chances of losing a similar pair: of one compared with the leader of its
-# bucket, and of one of the many that could still join two components.
+# Chance of losing a similar pair before its proof.
 MISS_PROBABILITY = 1e-9
-MISS_ACROSS = 1e-3
 BLOCK = 512
 LEADERS = 2
 FIRST_PARTNERS = 4
@@ -85,7 +83,7 @@ def fewest_matches(compared: int, miss: float) -> int:
     return compared
 
 
-FEWEST = {miss: [(n, fewest_matches(n, miss)) for n in range(BATCH, HASHES + 1, BATCH)] for miss in (MISS_PROBABILITY, MISS_ACROSS)}
+FEWEST = [(n, fewest_matches(n, MISS_PROBABILITY)) for n in range(BATCH, HASHES + 1, BATCH)]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +111,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield out(batch.column(0).slice(first, len(sets)), sets)
 
 
-def _promising(left: np.ndarray, right: np.ndarray, miss: float = MISS_PROBABILITY) -> np.ndarray:
+def _promising(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which rows of two arrays of signatures survive the comparison batch by batch."""
     alive = np.arange(len(left))
     matches = np.zeros(len(left), np.int64)
-    for n, fewest in FEWEST[miss]:
+    for n, fewest in FEWEST:
         matches[alive] += (left[alive, n - BATCH:n] == right[alive, n - BATCH:n]).sum(axis=1)
         alive = alive[matches[alive] >= fewest]
     return alive
@@ -177,7 +175,7 @@ def _across(partners: int | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
             own = sizes[row.component]
             there = np.flatnonzero((component != row.component) & (row.nearest - farthest <= most) & (nearest - row.farthest <= most)
                                    & ((size > own) | (size == own) & (component < row.component) | (row.i != row.j)))
-            there = there[_promising(np.broadcast_to(mine[i], (len(there), HASHES)), other[there], MISS_ACROSS)]
+            there = there[_promising(np.broadcast_to(mine[i], (len(there), HASHES)), other[there])]
             # A pair that shares several bands is named by the first of them.
             shared = (other[there] == mine[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
             there = there[shared.argmax(axis=1) == row.band]

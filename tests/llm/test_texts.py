@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -71,6 +72,18 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_similar_pairs_across_components_reach_the_proof():
+    """Three in five equal values are few for a similar pair, but possible."""
+    rng = np.random.default_rng(3)
+    left = rng.integers(0, 1 << 32, near_duplicates.HASHES, dtype=np.uint32)
+    right = left.copy()
+    right[np.arange(near_duplicates.HASHES) % 5 >= 3] += np.uint32(1)
+    right[:near_duplicates.BAND_ROWS] = left[:near_duplicates.BAND_ROWS]
+    members = [{"id": i, "component": i, "nearest": 0.2, "farthest": 0.3, "band": 0, "i": 0, "j": 0, "signature": x.tobytes()} for i, x in enumerate((left, right))]
+    cell = pd.DataFrame([m | {"side": side} for m in members for side in (0, 1)])
+    assert near_duplicates._across(None)(cell).to_numpy().tolist() == [[0, 1]]
+
+
 def test_contamination_equals_all_windows(spark, docs, nothing, texts):
     items = [(1, " ".join(texts[6].split(" ")[10:40])), (2, "one"), (3, None), (4, ""), (None, "a b"), (5, "A B"), (6, texts[7]), (7, texts[7])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
