@@ -258,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         across = stored(cells.groupBy("bucket", "i", "j").applyInPandas(_across(partners), "a long, b long").distinct()
                         .join(tried, ["a", "b"], "left_anti"), f"across-{turn}")
         if across.isEmpty():
-            break
+            continue
         tried = tried.unionByName(across)
         links = stored(stored(proven(across), f"compared-{turn}").where("linked").select("a", "b").unionByName(links), f"links-{turn}")
         components = connected_components(links)

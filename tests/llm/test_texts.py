@@ -84,6 +84,18 @@ def test_similar_pairs_across_components_reach_the_proof():
     assert near_duplicates._across(None)(cell).to_numpy().tolist() == [[0, 1]]
 
 
+def test_all_partners_are_met_after_a_first_turn_without_new_ones(spark, monkeypatch):
+    """Two near copies in a crowd of texts that resemble them less, which lead their buckets."""
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    shared = prose(300)
+    rows = [(i, f"{shared} {prose(40 if i < 2 else 90)}") for i in range(80)]
+    across = near_duplicates._across
+    monkeypatch.setattr(near_duplicates, "_across", lambda partners: (lambda cell: across(None)(cell).head(0)) if partners else across(None))
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: v[1] for i, v in found.items()} == {i: 0 if i < 2 else i for i in range(80)}
+
+
 def test_contamination_equals_all_windows(spark, docs, nothing, texts):
     items = [(1, " ".join(texts[6].split(" ")[10:40])), (2, "one"), (3, None), (4, ""), (None, "a b"), (5, "A B"), (6, texts[7]), (7, texts[7])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
