@@ -4,7 +4,7 @@ Each stage works on all that the one before it kept, reads it from Parquet and
 hands on the columns of ``documents``; the last returns tokens:
 
 1. ``toxicity`` takes out documents that the classifier calls toxic.
-2. ``line_dedup`` takes boilerplate lines out of the texts.
+2. ``line_dedup`` takes boilerplate lines out of the texts, and texts that held nothing else.
 3. ``near_dedup`` keeps one document of each group of near copies.
 4. ``decontamination`` takes out documents with benchmark passages.
 5. ``tokens`` encodes the texts and decodes them again.
@@ -31,7 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return line_templates.drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Copies of which no line is left go altogether."""
+    left = line_templates.drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").isNull() | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["row", "id", "line", "template", "constant", "varies"])
 
 
-def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, most_dropped: float = 0.5,
+def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, the text without lines whose template recurs.
 
@@ -91,9 +91,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     enough the longer they are, down to two.  The document with the smallest id keeps its lines
     of the template.  Rows that share an id don't count as earlier than each other.
 
-    A text of which more than ``most_dropped`` of the characters would go is a copy rather
-    than a page with boilerplate, and stays whole for document-level deduplication.  Adds
-    ``n_lines`` and ``n_dropped``, replacing columns of these names.  Null and empty
+    Of a group of copies the first stays whole, and the others keep what only they have,
+    which may be nothing.  Adds ``n_lines`` and ``n_dropped``, replacing columns of these names.  Null and empty
     texts stay as they are.  Equal rows count as one document.
     """
     spark = docs.sparkSession
@@ -118,12 +117,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
         return F.array_join(F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
 
     text = F.col(text_col)
-    joined = docs.withColumn("_row", row).join(dropped, "_row", "left").withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept(text)))
-    changed = F.length("_kept") >= (1 - most_dropped) * F.length(text)
+    joined = docs.withColumn("_row", row).join(dropped, "_row", "left")
+    changed = F.col("_dropped").isNotNull()
     return (joined.withColumns({
         "n_lines": F.when(text.isNull(), 0).otherwise(F.length(text) - F.length(F.translate(text, "\n", "")) + 1),
         "n_dropped": F.when(changed, F.size("_dropped")).otherwise(0),
-        text_col: F.when(changed, F.col("_kept")).otherwise(text)}).drop("_row", "_dropped", "_kept"))
+        text_col: F.when(changed, kept(text)).otherwise(text)}).drop("_row", "_dropped"))
 
 
 def recurring_lines_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def test_suffixes_sorted_with_queues_on_disk(monkeypatch):
         assert [text[i:i + 50] for i in order] == sorted(text[i:i + 50] for i in range(500))
 
 
-def test_recurring_templates_go_and_copies_stay(spark, nothing):
+def test_recurring_templates_go_and_the_first_copy_stays(spark, nothing):
     rng = random.Random(8)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
     rows = [(i, f"{prose(60)}\nPage {i} of 30\nshared by all of us here and edited last by {prose(1)} on the same day\n{prose(60)}") for i in range(30)]
@@ -145,8 +145,9 @@ def test_recurring_templates_go_and_copies_stay(spark, nothing):
     found = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows:
         lines = (text or "").split("\n")
-        assert found[i].text == ("\n".join([lines[0], lines[3]]) if 0 < i < 30 else text)
-        assert found[i].n_dropped == (2 if 0 < i < 30 else 0)
+        left = [lines[0], lines[3]] if 0 < i < 30 else [] if 30 < i < 60 or i == 62 else lines
+        assert found[i].text == (None if text is None else "\n".join(left))
+        assert found[i].n_dropped == len(lines) - len(left)
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
