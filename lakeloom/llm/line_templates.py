@@ -33,6 +33,8 @@ LEAST_GENERAL_TOKENS = 9
 LEAST_DOCUMENTS = 10
 # Bytes of constant text times documents that make an exact line recur.
 LEAST_REPEATED_BYTES = 200
+# Ordinary short lines are equal by chance: in a share of all documents that halves with so many bytes.
+HALVING_BYTES = 2
 
 
 def template_keys(part: Slice) -> tuple[np.ndarray, ...]:
@@ -88,7 +90,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     """All rows and columns of ``docs``, the text without lines whose template recurs.
 
     A template recurs in ``least_documents`` or more; for lines equal to the letter, fewer are
-    enough the longer they are, down to two.  The document with the smallest id keeps its lines
+    enough the longer they are, down to two.  Short templates must also hold a share of all
+    documents, and lines without a constant word never recur.  The document with the smallest id keeps its lines
     of the template.  Rows that share an id don't count as earlier than each other.
 
     Of a group of copies the first stays whole, and the others keep what only they have,
@@ -102,11 +105,12 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
      .mapInArrow(_keys, f"row long, id {docs.schema[id_col].dataType.simpleString()}, line int, template long, constant int, varies boolean").write.parquet(path))
     lines = spark.read.parquet(path)
     # A document counts once for a template, however often it repeats the line.
-    templates = (lines.select("template", "row", "id", "constant", "varies").distinct().groupBy("template")
+    templates = (lines.where("constant > 0").select("template", "row", "id", "constant", "varies").distinct().groupBy("template")
                  .agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("constant").alias("constant"), F.max("varies").alias("varies")))
     enough = F.when(F.col("varies"), least_documents).otherwise(
-        F.greatest(F.lit(2), F.least(F.lit(least_documents), F.ceil(LEAST_REPEATED_BYTES / F.greatest(F.col("constant"), F.lit(1))))))
-    recurring = templates.where(F.col("n") >= enough).select("template", "first")
+        F.greatest(F.lit(2), F.least(F.lit(least_documents), F.ceil(LEAST_REPEATED_BYTES / F.col("constant")))))
+    by_chance = lines.select("row").distinct().count() * F.pow(F.lit(0.5), F.col("constant") / HALVING_BYTES)
+    recurring = templates.where((F.col("n") >= enough) & (F.col("n") >= by_chance)).select("template", "first")
     # A line that is the first of any of its templates stays.
     first = F.col("id").eqNullSafe(F.col("first"))
     dropped = (lines.select("template", "row", "id", "line").join(recurring, "template").groupBy(F.col("row").alias("_row"))

@@ -160,6 +160,14 @@ def test_long_line_goes_from_the_second_document_on(spark):
     assert found == {i: (f"{own[i]}\nshort line" if i > 1 else text,) for i, text in rows}
 
 
+def test_numbers_and_ordinary_short_lines_stay(spark):
+    rng = random.Random(10)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    rows = [(i, "\n".join([prose(20), f"{i} {i * 7}.5 | {i % 9}", *(["Le.", "All rights reserved."] if i % 10 == 0 else [])])) for i in range(200)]
+    found = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text"))
+    assert found == {i: (text.replace("\nAll rights reserved.", "") if i else text,) for i, text in rows}
+
+
 def test_piece_counts_equal_greedy_longest_match(docs, nothing, texts):
     spec = piece_counts.read_tokenizer("word_bpe_49k.json")
     pieces = set(piece_counts.vocabulary(spec))
