@@ -6,28 +6,28 @@ with a smaller id.  Suffix sorting brings equal strings together, in shards:
 1. Each text is cut into pieces by content: every start of a string belongs to
    the piece of the least hash within that string, so equal strings fall into
    pieces of the same hash wherever they occur.
-2. Hashes seen in one text only are dropped.  Of the pieces left, equal ones
-   become one, which knows its smallest document.
-3. Per shard of hashes, the pieces' suffixes are sorted by induction.  Neighbours
-   that share ``SPAN`` bytes form a group, whose smallest document is compared with
-   each occurrence.
-
-A shard has a bounded share of the corpus, and a passage found everywhere is one
-piece in it.
+2. Hashes seen in one text only are dropped.  Of the pieces left, Spark makes equal
+   ones into one with partial sums, which knows its smallest document.
+3. Per shard of hashes, the distinct pieces' suffixes are sorted by induction.
+   Neighbours that share ``SPAN`` bytes form a group with a smallest document.
+4. A piece goes whole from all but its smallest document, and from that one where
+   another piece's document is smaller still.
+
+A passage found everywhere is one piece in its shard, however many texts have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.induced_sort import suffix_order
 from lakeloom.llm.textscan import INVERSE, Slice, mix, powers, prefix_sums, slices, sliding_minimum
+from lakeloom.session import new_run_folder
 from lakeloom.tables import read_table
 
 SPAN = 50
@@ -60,121 +60,43 @@ def pieces(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(least[starts]), starts, np.minimum(np.repeat(sizes, parts) - again * LONGEST_PIECE, LONGEST_PIECE)
 
 
-def _blob(values: np.ndarray, kind: type) -> bytes:
-    return values.astype(kind).tobytes()
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column(1)):
+            keys, starts, sizes = pieces(part)
+            row = np.searchsorted(part.offsets, starts, "right") - 1
+            yield pa.record_batch([pa.array(keys.view(np.int64)), batch.column(0).take(pa.array(row + part.first)),
+                                   pa.array(starts - part.offsets[row], pa.int32()), pa.array(sizes, pa.int32())], ["key", "row", "start", "size"])
 
 
-def _cut(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def dealt(found: list[tuple]) -> pa.RecordBatch:
-        keys, row, starts, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
-        shard = ((keys >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        out = []
-        for k in np.flatnonzero(edges[1:] > edges[:-1]).tolist():
-            i = order[edges[k]:edges[k + 1]]
-            out.append({"shard": k, "keys": _blob(keys[i] & np.uint64(0xFFFFFFFF), np.uint32), "more": _blob(keys[i] >> np.uint64(32) & np.uint64(0xFFFF), np.uint16),
-                        "rows": _blob(row[i], np.int64), "starts": _blob(starts[i], np.int32), "sizes": _blob(sizes[i], np.uint8)})
-        return pa.RecordBatch.from_pylist(out, CUT)
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each shared piece."""
+    def out(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*found, strict=True), CONTENTS, strict=True)], schema=CONTENTS)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         found, held = [], 0
-        for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for part in slices(batch.column(1)):
-                keys, starts, sizes = pieces(part)
-                row = np.searchsorted(part.offsets, starts, "right") - 1
-                found.append((keys, rows[row + part.first], starts - part.offsets[row], sizes))
-                held += len(part.data)
+        for row, id_, text, shared in zip(*(batch.column(k) for k in range(4)), strict=True):
+            row, id_, text = row.as_py(), id_.as_py(), text.as_buffer().to_pybytes()
+            for piece in shared.as_py():
+                start, size = piece["start"], piece["size"] + SPAN - 1
+                found.append((row, id_, start, piece["key"], text[start:start + size]))
+                held += size
                 if held > HELD_BYTES:
-                    yield dealt(found)
+                    yield out(found)
                     found, held = [], 0
         if found:
-            yield dealt(found)
-    return run
-
-
-CUT = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("keys", "more", "rows", "starts", "sizes"))])
-SHARED = pa.schema([("row", pa.int64()), ("shard", pa.int32()), ("starts", pa.binary()), ("sizes", pa.binary())])
-TEXTS = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("text", "sizes", "rows", "ids", "starts"))])
-HITS = pa.schema([("row", pa.int64()), ("firsts", pa.binary()), ("ends", pa.binary())])
-
-
-def _read(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind).astype(np.uint64 if kind in (np.uint32, np.uint16) else np.int64)
-
+            yield out(found)
 
-def _per_row(row: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
-    """The values of each row as bytes, after the row's number."""
-    order = np.argsort(row, kind="stable")
-    row, values = row[order], [v[order].astype(np.int32) for v in values]
-    edges = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1], [True]))) if len(row) else np.zeros(1, int)
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        yield int(row[a]), *(v[a:b].tobytes() for v in values)
 
-
-def _shared(table: pa.Table) -> pa.Table:
-    """Pieces of a shard whose hash occurs in more than one text."""
-    keys = _read(table, "keys", np.uint32) | _read(table, "more", np.uint16) << np.uint64(32)
-    row, starts, sizes = _read(table, "rows", np.int64), _read(table, "starts", np.int32), _read(table, "sizes", np.uint8)
-    order = np.argsort(keys)
-    first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-    several = np.minimum.reduceat(row[order], first) < np.maximum.reduceat(row[order], first)
-    i = order[np.repeat(several, np.diff(np.append(first, len(order))))]
-    shard = table.column("shard")[0].as_py()
-    out = list(_per_row(row[i], starts[i], sizes[i]))
-    return pa.table([pa.array([x[0] for x in out], pa.int64()), pa.array([shard] * len(out), pa.int32()),
-                     pa.array([x[1] for x in out], pa.binary()), pa.array([x[2] for x in out], pa.binary())], schema=SHARED)
-
-
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all shared pieces, gathered by shard."""
-    squeeze = zstandard.ZstdCompressor(level=3)
-
-    def gathered(held: dict[int, list[tuple]]) -> pa.RecordBatch:
-        out = []
-        for shard, found in held.items():
-            sizes = [len(f[0]) for f in found]
-            out.append({"shard": shard, "text": squeeze.compress(b"".join(x for f in found for x in f[0])),
-                        "sizes": _blob(np.array([len(x) for f in found for x in f[0]]), np.uint16),
-                        "rows": _blob(np.repeat([f[1] for f in found], sizes), np.int64), "ids": _blob(np.repeat([f[2] for f in found], sizes), np.int64),
-                        "starts": np.concatenate([f[3] for f in found]).tobytes()})
-        return pa.RecordBatch.from_pylist(out, TEXTS)
-
-    held, size = {}, 0
-    for batch in batches:
-        rows, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        for part in slices(batch.column(2)):
-            for i in range(len(part.offsets) - 1):
-                text = part.data[part.offsets[i]:part.offsets[i + 1]].tobytes()
-                r = part.first + i
-                for piece in batch.column(3)[r].as_py() or ():
-                    starts, sizes = np.frombuffer(piece["starts"], np.int32), np.frombuffer(piece["sizes"], np.int32)
-                    held.setdefault(piece["shard"], []).append(
-                        ([text[a:a + n + SPAN - 1] for a, n in zip(starts.tolist(), sizes.tolist(), strict=True)], rows[r], ids[r], starts))
-                    size += int(sizes.sum()) + SPAN * len(sizes)
-            if size > HELD_BYTES:
-                yield gathered(held)
-                held, size = {}, 0
-    yield gathered(held)
+CONTENTS = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("key", pa.int64()), ("content", pa.binary())])
+FOUND = pa.schema([("key", pa.int64()), ("code", pa.int64()), ("smallest", pa.int64()), ("firsts", pa.binary()), ("ends", pa.binary())])
 
 
 def _earlier(table: pa.Table) -> pa.Table:
-    """Runs of string starts in a shard that an earlier document has too."""
-    codes, firsts, lengths, distinct = [], {}, [], []
-    for text, sizes in zip(table.column("text").to_pylist(), table.column("sizes").to_pylist(), strict=True):
-        text, at = zstandard.ZstdDecompressor().decompress(text), 0
-        for size in np.frombuffer(sizes, np.uint16).tolist():
-            piece = text[at:at + size]
-            at += size
-            code = firsts.setdefault(piece, len(firsts))
-            codes.append(code)
-    distinct = list(firsts)
-    codes, lengths = np.array(codes, np.int64), np.array([len(x) for x in distinct], np.int64)
-    row, ids, starts = _read(table, "rows", np.int64), _read(table, "ids", np.int64), _read(table, "starts", np.int32)
-    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, codes, ids)
-
+    """Each distinct piece of a shard, with the runs of bytes that a document before its smallest has too."""
+    distinct = table.column("content").to_pylist()
+    lengths, smallest = np.array([len(x) for x in distinct], np.int64), table.column("smallest").to_numpy()
     text = np.frombuffer(b"\0".join(distinct) + b"\0", np.uint8)
     begins = np.cumsum(lengths + 1) - lengths - 1
     owner = np.repeat(np.arange(len(distinct)), lengths + 1)
@@ -188,21 +110,17 @@ def _earlier(table: pa.Table) -> pa.Table:
         words = eight[order + shift]
         new[1:] |= words[1:] != words[:-1]
     group = np.flatnonzero(new)
-    least = np.empty(len(text), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(smallest[owner[order]], group), np.diff(np.append(group, len(order))))
+    hit = np.zeros(len(text) + 1, bool)
+    hit[order] = np.repeat(np.minimum.reduceat(smallest[owner[order]], group), np.diff(np.append(group, len(order)))) < smallest[owner[order]]
 
-    # Each occurrence of a piece against the smallest document of each of its strings.
-    counts = lengths[codes] - SPAN + 1
-    within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    piece = np.repeat(np.arange(len(codes)), counts)
-    hit = least[begins[codes][piece] + within] < ids[piece]
-    edge = np.concatenate(([True], piece[1:] != piece[:-1]))
-    opening = np.flatnonzero(hit & (edge | ~np.concatenate(([False], hit[:-1]))))
-    closing = np.flatnonzero(hit & (np.append(edge[1:], True) | ~np.append(hit[1:], False)))
-    at = starts[piece[opening]]
-    out = list(_per_row(row[piece[opening]], at + within[opening], at + within[closing] + SPAN))
-    return pa.table([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.binary()),
-                     pa.array([x[2] for x in out], pa.binary())], schema=HITS)
+    # No string starts at a piece's last bytes, so runs end within their piece.
+    opening = np.flatnonzero(hit & ~np.concatenate(([False], hit[:-1])))
+    closing = np.flatnonzero(hit & ~np.append(hit[1:], False))
+    firsts, ends = ((x - begins[owner[opening]]).astype(np.int32) for x in (opening, closing + SPAN))
+    edges = np.searchsorted(owner[opening], np.arange(len(distinct) + 1)).tolist()
+    runs = [[x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)] for x in (firsts, ends)]
+    found = pa.table([*(table.column(c).combine_chunks() for c in ("key", "code", "smallest")), *(pa.array(x, pa.binary()) for x in runs)], schema=FOUND)
+    return found.filter(pa.array((np.diff(edges) > 0) | (smallest < table.column("largest").to_numpy())))
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +131,8 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = part.data[part.offsets[i]:part.offsets[i + 1]]
                 hits = batch.column(2)[part.first + i].as_py()
                 if hits:
-                    firsts, ends = (np.frombuffer(b"".join(h[c] for h in hits), np.int32) for c in ("firsts", "ends"))
+                    firsts, ends = (np.concatenate([np.frombuffer(h[c], np.int32) + h["start"] if h["size"] is None else [h["start"] + whole * h["size"]]
+                                                    for h in hits]).astype(np.int64) for c, whole in (("firsts", 0), ("ends", 1)))
                     depth = np.cumsum(np.bincount(firsts, minlength=len(text) + 1) - np.bincount(ends, minlength=len(text) + 1))[:-1]
                     gone = depth > 0
                     removed.append(int(gone.sum()))
@@ -239,13 +158,22 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shards = max(8, -(-size // SHARD_BYTES))
-    cut = texts.where("id is not null").select("row", "text").mapInArrow(_cut(shards), "shard int, keys binary, more binary, rows binary, starts binary, sizes binary")
-    shared = cut.groupBy("shard").applyInArrow(_shared, "row long, shard int, starts binary, sizes binary")
-    by_row = shared.groupBy("row").agg(F.collect_list(F.struct("shard", "starts", "sizes")).alias("pieces"))
-    contents = (texts.join(by_row, "row").select("row", "id", "text", "pieces")
-                .mapInArrow(_contents, "shard int, text binary, sizes binary, rows binary, ids binary, starts binary"))
-    hits = (contents.groupBy("shard").applyInArrow(_earlier, "row long, firsts binary, ends binary")
-            .groupBy("row").agg(F.collect_list(F.struct("firsts", "ends")).alias("hits")))
+    cut = texts.where("id is not null").select("row", "text").mapInArrow(_cut, "key long, row long, start int, size int")
+    shared = cut.groupBy("key").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("key")
+    by_row = cut.join(shared, "key").groupBy("row").agg(F.collect_list(F.struct("key", "start", "size")).alias("pieces"))
+    path = new_run_folder(docs.sparkSession, "repeated-spans")
+    (texts.join(by_row, "row").select("row", "id", "text", "pieces")
+     .mapInArrow(_contents, "row long, id long, start int, key long, content binary").write.parquet(path))
+    contents = docs.sparkSession.read.parquet(path)
+    found = (contents.groupBy("key", "content").agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
+             .withColumns({"code": F.xxhash64("content"), "shard": F.pmod("key", F.lit(shards))})
+             .groupBy("shard").applyInArrow(_earlier, "key long, code long, smallest long, firsts binary, ends binary"))
+    # A null size stands for the runs, another for the whole piece.
+    hits = (contents.select("row", "id", "start", "key", F.xxhash64("content").alias("code"), F.octet_length("content").alias("size"))
+            .join(found, ["key", "code"]).where("id > smallest or length(firsts) > 0")
+            .withColumn("whole", F.col("id") > F.col("smallest"))
+            .groupBy("row").agg(F.collect_list(F.struct("start", F.when(F.col("whole"), F.col("size")).alias("size"), *(
+                F.when(~F.col("whole"), F.col(c)).alias(c) for c in ("firsts", "ends")))).alias("hits")))
     return (texts.join(hits, "row", "left").select("id", "text", "hits")
             .mapInArrow(_strip, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))

@@ -127,6 +127,21 @@ def test_repeated_spans_equal_all_strings(docs, nothing, texts):
     assert repeated_spans.remove_repeated_spans(nothing).count() == 0
 
 
+def test_passage_found_everywhere_is_sorted_once(spark, monkeypatch):
+    rng = random.Random(11)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, earlier = prose(400), repeated_spans._earlier
+
+    def small(table):
+        assert table.nbytes < 20_000
+        return earlier(table)
+
+    monkeypatch.setattr(repeated_spans, "_earlier", small)
+    rows = [(i, passage) for i in range(5000)]
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.select("doc_id", "n_removed").collect()} == {i: 400 if i else 0 for i in range(5000)}
+
+
 def test_suffixes_sorted_with_queues_on_disk(monkeypatch):
     monkeypatch.setattr(induced_sort.ByteQueues.__init__, "__defaults__", (64,))
     rng = random.Random(2)
