@@ -28,6 +28,8 @@ GRAMS = (3, 4, 5)
 DIMENSIONS = 2
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2000
 LEAST_USES = 5
+TRAINING_SLICE = 1 << 19
+SUMMED_AT_ONCE = 1 << 20
 # Neutral words added to each text, so that one odd word does not decide over a short one.
 NEUTRAL_WORDS = 3
 CAUTION = 4
@@ -36,6 +38,7 @@ CAUTION = 4
 class Bags(NamedTuple):
     """Distinct words of some rows: the n-grams of each word, and the words of each row, both end to end."""
 
+    words: np.ndarray
     grams: np.ndarray
     gram_starts: np.ndarray
     members: np.ndarray
@@ -53,7 +56,7 @@ def bags(part: Slice) -> Bags:
     """Words and n-grams of a slice; ``rows`` has the row of each entry of ``members``, in order."""
     folded = UPPER_TO_LOWER[part.data]
     found = words(part, ALPHANUMERIC)
-    _, first, code = np.unique(span_hashes(folded, found.starts, found.ends), return_index=True, return_inverse=True)
+    distinct, first, code = np.unique(span_hashes(folded, found.starts, found.ends), return_index=True, return_inverse=True)
     row = np.repeat(np.arange(len(found.rows) - 1), np.diff(found.rows))
     pairs = np.unique(row * max(1, len(first)) + code)
     # Each distinct word once, between marks for its beginning and end.
@@ -67,20 +70,42 @@ def bags(part: Slice) -> Bags:
     grams, owners = [], []
     for n in GRAMS:
         at = np.flatnonzero(owner[:max(0, len(text) - n + 1)] == owner[n - 1:])
-        grams.append((span_hashes(text, at, at + n) % np.uint64(BUCKETS)).astype(np.int64))
+        grams.append((span_hashes(text, at, at + n) % np.uint64(BUCKETS)).astype(np.int32))
         owners.append(owner[at])
-    grams.append((span_hashes(text, begin[:-1], begin[1:]) % np.uint64(BUCKETS)).astype(np.int64))
+    grams.append((span_hashes(text, begin[:-1], begin[1:]) % np.uint64(BUCKETS)).astype(np.int32))
     owners.append(np.arange(len(first)))
     grams, owners = np.concatenate(grams), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return Bags(grams[order], np.searchsorted(owners[order], np.arange(len(first))), pairs % max(1, len(first)), pairs // max(1, len(first)))
-
-
-def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, values[:, d], n) for d in range(values.shape[1])], axis=1)
-
-
-def train(texts: list[str], toxic: np.ndarray, turns: int = 80, rate: float = 0.5, sparsity: float = 0.7, seed: int = 5) -> Model:
+    return Bags(distinct, grams[order], np.searchsorted(owners[order], np.arange(len(first))), pairs % max(1, len(first)), pairs // max(1, len(first)))
+
+
+def sample_bags(texts: pa.Array) -> Bags:
+    """The bags of a whole sample, scanned a slice at a time; a word of several slices is kept once."""
+    known, grams, sizes, said, rows = np.zeros(0, np.uint64), [], [], [], []
+    for part in slices(texts, TRAINING_SLICE):
+        bag = bags(part)
+        new, size = np.isin(bag.words, known, invert=True), np.diff(np.append(bag.gram_starts, len(bag.grams)))
+        known = np.concatenate((known, bag.words[new]))
+        grams.append(bag.grams[np.repeat(new, size)])
+        sizes.append(size[new])
+        said.append(bag.words[bag.members])
+        rows.append(bag.rows + part.first)
+    sizes, order = np.concatenate(sizes), np.argsort(known)
+    members = order[np.searchsorted(known, np.concatenate(said), sorter=order)]
+    return Bags(known, np.concatenate(grams), np.cumsum(sizes) - sizes, members, np.concatenate(rows))
+
+
+def _sums(values: np.ndarray, at: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """The sum of ``values[at]`` in each of ``n`` groups, a bounded number of entries at a time."""
+    total = np.zeros((values.shape[1], n))
+    for first in range(0, len(at), SUMMED_AT_ONCE):
+        part = slice(first, first + SUMMED_AT_ONCE)
+        for column, sums in zip(values.T, total, strict=True):
+            sums += np.bincount(groups[part], column[at[part]], n)
+    return total.T
+
+
+def train(texts: pa.Array, toxic: np.ndarray, turns: int = 80, rate: float = 0.5, sparsity: float = 0.7, seed: int = 5) -> Model:
     """Fit embeddings and softmax together by scaled gradient steps over the whole sample.
 
     ``sparsity`` pulls every embedding towards zero at each step, which leaves
@@ -90,14 +115,16 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 80, rate: float = 0.
     share = float(np.mean(toxic)) if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return Model(np.zeros(BUCKETS, np.float32), 20.0 * share - 10.0)
-    bag = bags(next(slices(pa.array(texts, pa.large_string()), most=1 << 62)))
+    bag = sample_bags(texts)
     n_words, n_rows = len(bag.gram_starts), len(texts)
     sizes = np.diff(np.append(bag.gram_starts, len(bag.grams)))
-    owner = np.repeat(np.arange(n_words), sizes)
-    uses = np.bincount(bag.grams, np.bincount(bag.members, minlength=n_words)[owner], BUCKETS)
+    owner = np.repeat(np.arange(n_words, dtype=np.int32), sizes)
+    uses = _sums(np.bincount(bag.members, minlength=n_words)[:, None], owner, bag.grams, BUCKETS)[:, 0]
     common = uses[bag.grams] >= LEAST_USES
-    used, grams = np.unique(bag.grams[common], return_inverse=True)
-    owner = owner[common]
+    used = np.flatnonzero(np.bincount(bag.grams[common], minlength=BUCKETS))
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    grams, owner = place[bag.grams[common]], owner[common]
     sizes, per_row = sizes[:, None], NEUTRAL_WORDS + np.bincount(bag.rows, minlength=n_rows)[:, None]
     rng = np.random.default_rng(seed)
     embedding, layer, bias = rng.normal(0, 0.01, (len(used), DIMENSIONS)), rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
@@ -105,13 +132,13 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 80, rate: float = 0.
     balance = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))[:, None] / n_rows
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in (embedding, layer, bias)]
     for turn in range(1, turns + 1):
-        vectors = _sums(embedding[grams], owner, n_words) / sizes
-        mean = _sums(vectors[bag.members], bag.rows, n_rows) / per_row
+        vectors = _sums(embedding, grams, owner, n_words) / sizes
+        mean = _sums(vectors, bag.members, bag.rows, n_rows) / per_row
         logits = mean @ layer + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - target) * balance
-        back = _sums((error @ layer.T / per_row)[bag.rows], bag.members, n_words) / sizes
-        steps = _sums(back[owner], grams, len(used)), mean.T @ error, error.sum(axis=0)
+        back = _sums(error @ layer.T / per_row, bag.rows, bag.members, n_words) / sizes
+        steps = _sums(back, owner, grams, len(used)), mean.T @ error, error.sum(axis=0)
         pace = rate * (1 - (turn - 1) / turns)
         for value, step, (first, second) in zip((embedding, layer, bias), steps, moments, strict=True):
             # One step size for all entries of a layer, so n-grams that only tell single rows apart stay small.
@@ -153,8 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     picked = [known.where(F.col("label") == label).join(texts.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(most)
               for label, most in ((0, CLEAN_SAMPLE), (1, TOXIC_SAMPLE))]
-    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id").orderBy("id").collect()
-    return train([r["text"] for r in rows], np.array([r["label"] for r in rows], np.int64))
+    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id").orderBy("id").select("text", F.col("label").cast("int")).toArrow()
+    return train(rows.column("text").combine_chunks(), rows.column("label").to_numpy().astype(np.int64))
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

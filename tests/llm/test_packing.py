@@ -28,10 +28,11 @@ def test_few_pieces_are_cut():
     for i in range(5000):
         n = min(SEQUENCE_TOKENS - 1, int(pick.lognormvariate(5.5, 1)) + 1)
         window.add(packing.Piece(i, 0, np.zeros(n, np.uint32), n))
-    n_sequences, n_pieces = window.tokens // SEQUENCE_TOKENS, 0
-    for _ in range(n_sequences):
-        n_pieces += len(window.sequence(SEQUENCE_TOKENS))
-    assert n_pieces - 5000 < n_sequences / 50
+    whole, n_sequences = window.tokens, 0
+    while window.tokens > whole // 2:  # as in a window that new pieces fill up again
+        window.sequence(SEQUENCE_TOKENS)
+        n_sequences += 1
+    assert sum(p.start > 0 for same in window.waiting.values() for p in same) < n_sequences / 50
 
 
 @pytest.fixture(scope="module")

@@ -208,14 +208,14 @@ def test_toxicity_learns_inflected_words_held_out(spark):
     word = lambda: "".join(rng.choice(("ta", "ro", "mi", "len", "su", "ki")) for _ in range(rng.randint(1, 4)))
     text = lambda bad, endings: " ".join([*(word() for _ in range(40)), *(["zwoffel" + rng.choice(endings)] * bad)])
     labels = [i % 2 for i in range(600)]
-    model = toxicity.train([text(y, ("ta", "ro", "mi")) for y in labels], np.array(labels))
+    model = toxicity.train(pa.array([text(y, ("ta", "ro", "mi")) for y in labels]), np.array(labels))
     rows = [(i, text(i % 2, ("len", "su", "ki")), "x") for i in range(200)] + [(200, None, None), (201, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, score string")
     scores = by_id(toxicity.score_toxicity(frame, model))
     assert np.mean([(scores[i][0] >= 0.5) == i % 2 for i in range(200)]) >= 0.9
     assert scores[200] == scores[201] and 0 <= scores[200][0] < 0.5
     assert {r.doc_id for r in toxicity.reject_toxic(frame, model).collect()} == {i for i, s in scores.items() if s[0] < 0.5}
-    assert toxicity.train([], np.array([], np.int64)).bias < 0
+    assert toxicity.train(pa.array([], pa.string()), np.array([], np.int64)).bias < 0
 
 
 def test_long_text_is_one_slice():
