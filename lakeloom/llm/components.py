@@ -13,9 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``, one row per undirected link, in
     any order and with repeats.  Returns ``id, component`` for every id in it; ids
-    without a link are the caller's.  Each turn an id takes the smallest
-    label among its neighbours and then that label's own, so paths shorten by half
-    or better; labels are written to the shared folder after each turn.
+    without a link are the caller's.  Each turn an id looks at its neighbours' labels of
+    labels and takes the smallest.  It also hands it on to its old label, which takes everyone below along,
+    so turns grow with the logarithm of the longest path.  Labels are written to the shared folder after each turn.
     """
     spark = links.sparkSession
     folder = new_run_folder(spark, "components")
@@ -27,11 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         labels.write.parquet(f"{folder}/{turn}")
         labels = spark.read.parquet(f"{folder}/{turn}")
-        near = (links.join(labels, links.b == labels.id).groupBy("a").agg(F.min("component").alias("near")))
-        lower = labels.join(near, labels.id == near.a).select("id", "component", F.least("component", "near").alias("near"))
-        if lower.where("near < component").isEmpty():
+        above = labels.join(labels.select(F.col("id").alias("component"), F.col("component").alias("above")), "component")
+        near = links.join(above.select(F.col("id").alias("b"), "above"), "b").groupBy(F.col("a").alias("id")).agg(F.min("above").alias("near"))
+        seen = above.join(near, "id").select("id", "component", F.least("above", "near").alias("lowest"))
+        if seen.where("lowest < component").isEmpty():
             return labels
-        lower = lower.select("id", F.col("near").alias("component"))
-        above = labels.select(F.col("id").alias("component"), F.col("component").alias("above"))
-        labels = lower.join(above, "component", "left").select("id", F.coalesce("above", "component").alias("component"))
+        labels = (seen.select(F.explode(F.array(F.struct("id", F.least("component", "lowest").alias("component")),
+                                                F.struct(F.col("component").alias("id"), F.col("lowest").alias("component")))).alias("x"))
+                  .groupBy("x.id").agg(F.min("x.component").alias("component")))
         turn += 1

@@ -8,14 +8,15 @@ a time, and the pair is dropped once the posterior chance that it is similar
 enough falls below a chosen miss probability.  The survivors' whole sets decide.
 
 A bucket of a band is not expanded into all its pairs.  First each member is
-compared with the bucket's leader, which gathers groups of copies.  Then only
-members of buckets that still hold several components are compared, across
-components, in blocks of bounded size.
+compared with the bucket's leader, which gathers groups of copies.  Members of buckets that
+still hold several components are then compared across components, in blocks of
+bounded size.  Their whole sets come along, so that pairs are proven on the spot and only
+links that join two components leave a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import comb
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.components import connected_components
 from lakeloom.llm.textscan import NOT_SPACE, UPPER_TO_LOWER, gram_hashes, mix, slices, span_hashes, words
-from lakeloom.session import new_run_folder
+from lakeloom.session import MAX_SHUFFLE_PARTITIONS, new_run_folder
 from lakeloom.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -36,9 +37,10 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 # Chance of losing a similar pair before its proof.
 MISS_PROBABILITY = 1e-9
-BLOCK = 512
+# Members and shingles of a bucket that are compared at once, and pairs for each task.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
+TASK_PAIRS = 1 << 20
 LEADERS = 2
-FIRST_PARTNERS = 4
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(12).integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
@@ -155,37 +157,61 @@ def _unpacked(data: pa.Buffer) -> np.ndarray:
     return np.frombuffer(data, np.uint32, n).astype(np.uint64) | np.frombuffer(data, np.uint16, n, 4 * n).astype(np.uint64) << np.uint64(32)
 
 
-def _across(partners: int | None) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Promising pairs between components within two blocks of a bucket, at most ``partners`` for a member.
+class Sets:
+    """The shingle sets of some documents, each shingle a small number."""
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray):
+        self.codes, self.sizes, self.starts = codes, sizes, np.cumsum(sizes) - sizes
+
+    def common(self, marked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """How many shingles of each of ``rows`` are marked."""
+        sizes = self.sizes[rows]
+        ends = np.cumsum(sizes)
+        hits = marked[self.codes[np.arange(int(sizes.sum())) + np.repeat(self.starts[rows] - ends + sizes, sizes)]]
+        return np.diff(np.concatenate(([0], np.cumsum(hits)))[np.concatenate(([0], ends))])
+
+
+def _join_components(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links between components within two blocks of a bucket, no more than it takes to join them.
 
     One minus the similarity is a metric, so two members whose distances to the
     bucket's leader differ by more than a link allows need no comparison.
     """
     most = 1 - SIMILARITY_PERCENT / 100 + 1e-9
-
-    def pairs(cell: pd.DataFrame) -> pd.DataFrame:
-        x, y = (cell[cell["side"] == side].reset_index(drop=True) for side in (0, 1))
-        mine, other = _signed(x["signature"]), _signed(y["signature"])
-        component, nearest, farthest, ids = (y[c].to_numpy() for c in ("component", "nearest", "farthest", "id"))
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        # Both blocks of a cell may be the same; the larger component's members then wait to be met.
-        sizes = pd.concat((x["component"], y["component"])).value_counts()
-        size = sizes.loc[y["component"]].to_numpy() if len(y) else np.zeros(0)
-        for i, row in enumerate(x.itertuples(index=False)):
-            own = sizes[row.component]
-            there = np.flatnonzero((component != row.component) & (row.nearest - farthest <= most) & (nearest - row.farthest <= most)
-                                   & ((size > own) | (size == own) & (component < row.component) | (row.i != row.j)))
-            there = there[_promising(np.broadcast_to(mine[i], (len(there), HASHES)), other[there])]
-            # A pair that shares several bands is named by the first of them.
-            shared = (other[there] == mine[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-            there = there[shared.argmax(axis=1) == row.band]
-            if partners and len(there) > partners:
-                there = there[np.argsort(-(other[there] == mine[i]).sum(axis=1), kind="stable")[:partners]]
-            a.append(np.full(len(there), row.id))
-            b.append(ids[there])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-    return pairs
+    x, y = (cell[cell["side"] == side].reset_index(drop=True) for side in (0, 1))
+    sizes = [np.array([len(s) // 6 for s in side["shingles"]], np.int64) for side in (x, y)]
+    _, codes = np.unique(np.concatenate([_unpacked(pa.py_buffer(s)) for side in (x, y) for s in side["shingles"]] or [np.zeros(0, np.uint64)]), return_inverse=True)
+    mine, other = Sets(codes[:sizes[0].sum()], sizes[0]), Sets(codes[sizes[0].sum():], sizes[1])
+    marked = np.zeros(len(codes), bool)
+    signed, others = _signed(x["signature"]), _signed(y["signature"])
+    component, nearest, farthest, ids = (y[c].to_numpy() for c in ("component", "nearest", "farthest", "id"))
+    # Both blocks of a cell may be the same; the larger component's members then wait to be met.
+    members = pd.concat((x["component"], y["component"])).value_counts()
+    size = members.loc[component].to_numpy() if len(y) else np.zeros(0)
+    joined, links = {c: c for c in members.index}, []
+    now = component.copy()
+    for i, row in enumerate(x.itertuples(index=False)):
+        own, n = members[row.component], mine.sizes[i]
+        there = np.flatnonzero((now != joined[row.component]) & (row.nearest - farthest <= most) & (nearest - row.farthest <= most)
+                               & (100 * np.minimum(other.sizes, n) >= SIMILARITY_PERCENT * np.maximum(other.sizes, n))
+                               & ((size > own) | (size == own) & (component < row.component) | (row.i != row.j)))
+        there = there[_promising(np.broadcast_to(signed[i], (len(there), HASHES)), others[there])]
+        # A pair that shares several bands is met in the first of them alone.
+        shared = (others[there] == signed[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+        there = there[shared.argmax(axis=1) == row.band]
+        if not len(there):
+            continue
+        shingles = mine.codes[mine.starts[i]:mine.starts[i] + n]
+        marked[shingles] = True
+        common = other.common(marked, there)
+        marked[shingles] = False
+        there = there[100 * common >= SIMILARITY_PERCENT * (n + other.sizes[there] - common)]
+        for label, at in zip(*np.unique(now[there], return_index=True), strict=True):
+            links.append((row.id, ids[there[at]]))
+            target = joined[row.component]
+            joined = {c: target if now_ == label else now_ for c, now_ in joined.items()}
+            now[now == label] = target
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,17 +237,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = filled.groupBy("set_hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     copies = (filled.select("id", "set_hash").join(classes.where("first < last"), "set_hash")
               .where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    single = filled.join(classes.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"], "left_semi").select("id", "signature")
+    single = filled.join(classes.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"], "left_semi").select("id", "n_shingles", "signature")
 
     width = 4 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
     # Each bucket has a leader; bands choose theirs by one of LEADERS orders, so that the
     # members of a large group, who are not all like one another, meet several.
-    bands = single.select("id", F.posexplode(keys).alias("band", "bucket"))
+    bands = single.select("id", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
     buckets = (bands.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", F.col("band") % LEADERS)).alias("leader"), F.count("*").alias("n"))
                .where("n > 1"))
     members = stored(bands.join(buckets, "bucket").select(
-        "bucket", "band", "id", "n", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), "members")
+        "bucket", "band", "id", "n_shingles", "n", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), "members")
 
     def proven(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -237,31 +263,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = stored(compared.where("linked").select("a", "b").unionByName(copies), "links")
     components = connected_components(links)
 
-    # Buckets whose members were all compared with the leader, and still fall apart: first each
-    # member meets its likeliest partners in other components, then whoever is still apart meets all.
-    for turn, partners in enumerate((FIRST_PARTNERS, None)):
-        # A pair dropped before its proof is farther apart than a link allows, by how much is unknown.
-        away, leads = 1 - F.col("similarity"), F.col("id") == F.col("leader")
-        labelled = (members.where("n > 2").join(compared, ["a", "b"], "left").join(components, "id", "left")
-                    .select("bucket", "band", "id", "n", F.coalesce("component", "id").alias("component"),
-                            F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1 - SIMILARITY_PERCENT / 100))).alias("nearest"),
-                            F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1.0))).alias("farthest")))
-        apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-        cells = (labelled.join(apart, "bucket").join(single, "id")
-                 .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .select("bucket", "band", "id", "component", "nearest", "farthest", "signature", F.explode(F.array(
+    # Buckets whose members were all compared with the leader, and still fall apart.
+    # A pair dropped before its proof is farther apart than a link allows, by how much is unknown.
+    away, leads = 1 - F.col("similarity"), F.col("id") == F.col("leader")
+    labelled = (members.where("n > 2").join(compared, ["a", "b"], "left").join(components, "id", "left")
+                .select("bucket", "band", "id", "n", "n_shingles", F.coalesce("component", "id").alias("component"),
+                        F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1 - SIMILARITY_PERCENT / 100))).alias("nearest"),
+                        F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1.0))).alias("farthest")))
+    apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("total"))
+             .where("low < high").select("bucket", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("least_blocks")))
+    contested = stored(labelled.join(apart, "bucket").drop("n_shingles"), "contested")
+    pairs = contested.agg(F.sum("n")).first()[0]
+    if pairs:
+        blocks = F.greatest("least_blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+        cells = (contested.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                 .select("bucket", "band", "id", "component", "nearest", "farthest", F.explode(F.array(
                      F.struct(F.lit(0).alias("side"), F.col("own").alias("i"), F.col("other").alias("j")),
                      F.struct(F.lit(1).alias("side"), F.col("other").alias("i"), F.col("own").alias("j")))).alias("cell"))
-                 .select("bucket", "band", "id", "component", "nearest", "farthest", "signature", "cell.*").where("i <= j"))
-        across = stored(cells.groupBy("bucket", "i", "j").applyInPandas(_across(partners), "a long, b long").distinct()
-                        .join(tried, ["a", "b"], "left_anti"), f"across-{turn}")
-        if across.isEmpty():
-            continue
-        tried = tried.unionByName(across)
-        links = stored(stored(proven(across), f"compared-{turn}").where("linked").select("a", "b").unionByName(links), f"links-{turn}")
-        components = connected_components(links)
+                 .select("bucket", "band", "id", "component", "nearest", "farthest", "cell.*").where("i <= j"))
+        ids = contested.select("id").distinct()
+        sets = texts.join(ids, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary").distinct()
+        whole = single.join(ids, "id", "left_semi").select("id", "signature").join(sets, "id").distinct()
+        tasks = min(MAX_SHUFFLE_PARTITIONS, max(8, pairs // TASK_PAIRS))
+        across = (cells.join(whole, "id").repartition(tasks, "bucket", "i", "j")
+                  .groupBy("bucket", "i", "j").applyInPandas(_join_components, "a long, b long"))
+        components = connected_components(stored(links.unionByName(across), "all-links"))
 
     component = F.coalesce("component", "id")
     return (sketches.select("id", "n_shingles").join(components, "id", "left")

@@ -224,3 +224,21 @@ def test_long_text_is_one_slice():
     column = pa.array(["a" * 10, None, "b" * 100, ""])
     assert [(s.first, len(s.data)) for s in slices(column, 20)] == [(0, 10), (2, 100), (3, 0)]
     assert hashlib.sha1(b"".join(s.data.tobytes() for s in slices(column, 20))).digest() == hashlib.sha1(b"a" * 10 + b"b" * 100).digest()
+
+
+def test_near_duplicates_in_a_chain(spark, monkeypatch):
+    """Neighbours in the chain are alike, its ends are not, and a bucket takes several blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    said = [str(random.Random(i).random()) for i in range(700)]
+    texts = [" ".join(said[5 * i:5 * i + 100]) for i in range(60)] + [" ".join(said[400 + 25 * i:500 + 25 * i]) for i in range(6)]
+    docs = spark.createDataFrame([(100 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t.split(" ")[i:i + 5]) for i in range(96)} for t in texts]
+    labels = {100 - i: 100 - i for i in range(len(texts))}
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 4 * len(x & y) >= 3 * len(x | y):
+                low, high = sorted((labels[100 - i], labels[100 - j]))
+                labels = {k: low if v == high else v for k, v in labels.items()}
+    assert len(set(labels.values())) < 10
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == labels
