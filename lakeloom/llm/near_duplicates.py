@@ -41,6 +41,7 @@ MISS_PROBABILITY = 1e-9
 BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 TASK_PAIRS = 1 << 20
 LEADERS = 2
+BROADCAST_ROWS = 1_000_000
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(12).integers(0, 1 << 32, HASHES, dtype=np.uint32)
 
@@ -232,12 +233,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def small(keys: DataFrame) -> DataFrame:
+        """A stored table of keys, to be broadcast if it has few rows; otherwise joins shuffle."""
+        return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
     sketches = stored(texts.mapInArrow(_sketch, "id long, n_shingles long, set_hash binary, signature binary"), "sketches")
     filled = sketches.where("id is not null and n_shingles > 0")
     classes = filled.groupBy("set_hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    copies = (filled.select("id", "set_hash").join(classes.where("first < last"), "set_hash")
-              .where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")))
-    single = filled.join(classes.select(F.col("first").alias("id"), "set_hash"), ["id", "set_hash"], "left_semi").select("id", "n_shingles", "signature")
+    copies = stored(filled.select("id", "set_hash").join(classes.where("first < last"), "set_hash").where("id > first"), "copies")
+    single = filled.join(small(copies.select("id", "set_hash")), ["id", "set_hash"], "left_anti").select("id", "n_shingles", "signature")
 
     width = 4 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
@@ -249,18 +253,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(bands.join(buckets, "bucket").select(
         "bucket", "band", "id", "n_shingles", "n", "leader", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")), "members")
 
-    def proven(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        sets = texts.join(ids, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary")
-        return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_prove, "a long, b long, similarity double, linked boolean"))
+    # Only documents that share a bucket are looked at again, most often a small part of all.
+    met = small(stored(members.select("id").distinct(), "met"))
+    signed = stored(single.join(met, "id", "left_semi").select("id", "signature"), "signed")
+    sets = stored(texts.join(met, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary"), "sets")
+
+    def sides(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        """Pairs with what is known of either document."""
+        left, right = (known.toDF(c, side) for c, side in (("a", "x"), ("b", "y")))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
 
-    left, right = (single.select(F.col("id").alias(c), F.col("signature").alias(s)) for c, s in (("a", "x"), ("b", "y")))
     stars = members.where("a < b").select("a", "b").distinct()
-    tried = stored(stars.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_prune, "a long, b long"), "tried")
-    compared = stored(proven(tried), "compared")
-    links = stored(compared.where("linked").select("a", "b").unionByName(copies), "links")
+    tried = stored(sides(stars, signed).mapInArrow(_prune, "a long, b long"), "tried")
+    compared = stored(sides(tried, sets).mapInArrow(_prove, "a long, b long, similarity double, linked boolean"), "compared")
+    links = stored(compared.where("linked").select("a", "b").union(copies.select("first", "id")), "links")
     components = connected_components(links)
 
     # Buckets whose members were all compared with the leader, and still fall apart.
@@ -281,9 +287,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      F.struct(F.lit(0).alias("side"), F.col("own").alias("i"), F.col("other").alias("j")),
                      F.struct(F.lit(1).alias("side"), F.col("other").alias("i"), F.col("own").alias("j")))).alias("cell"))
                  .select("bucket", "band", "id", "component", "nearest", "farthest", "cell.*").where("i <= j"))
-        ids = contested.select("id").distinct()
-        sets = texts.join(ids, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary").distinct()
-        whole = single.join(ids, "id", "left_semi").select("id", "signature").join(sets, "id").distinct()
+        again = contested.select("id").distinct()
+        whole = signed.join(again, "id", "left_semi").join(sets.join(again, "id", "left_semi").distinct(), "id").distinct()
         tasks = min(MAX_SHUFFLE_PARTITIONS, max(8, pairs // TASK_PAIRS))
         across = (cells.join(whole, "id").repartition(tasks, "bucket", "i", "j")
                   .groupBy("bucket", "i", "j").applyInPandas(_join_components, "a long, b long"))
