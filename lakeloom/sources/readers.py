@@ -16,11 +16,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 CORRUPT_COLUMN = "_corrupt_record"
 
 
+def _file_path():
+    """The path of a row's file as it is named; Spark's own column has spaces and accents percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def _relative_source(base: str):
     """File path relative to ``base`` (as the logs name their files)."""
     # A path with a scheme, such as a bucket's, is absolute already.
     prefix = (base if "://" in base else os.path.abspath(base)).rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.regexp_replace(_file_path(), r"^file:(//)?", "")
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
 
 
@@ -51,7 +56,7 @@ def read_csv_dir(spark: SparkSession, path: str, schema: StructType, with_source
     df = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"', multiLine=multi_line,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
+    return df.withColumn("source_file", F.element_at(F.split(_file_path(), "/"), -1)) \
         if with_source else df
 
 
@@ -75,7 +80,7 @@ def read_csv_text(spark: SparkSession, path: str, columns, header: bool = True,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="",
                         pathGlobFilter="*.csv", recursiveFileLookup=True)
     df = df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
-    return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)) \
+    return df.withColumn("source_file", F.element_at(F.split(_file_path(), "/"), -1)) \
         if with_source else df
 
 
@@ -99,7 +104,7 @@ def read_with_rejects(spark: SparkSession, path: str, schema: StructType, header
     full = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
     df = (spark.read.csv(path, schema=full, header=header, escape='"', mode="PERMISSIVE",
                          columnNameOfCorruptRecord=CORRUPT_COLUMN)
-          .withColumn("source_file", F.col("_metadata.file_path")))
+          .withColumn("source_file", _file_path()))
     df = df.persist()
     good = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = df.where(F.col(CORRUPT_COLUMN).isNotNull()).select("source_file", F.col(CORRUPT_COLUMN).alias("line"))
@@ -126,7 +131,7 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 def file_manifest(df: DataFrame) -> DataFrame:
     """Rows ingested per input file of a file-based DataFrame."""
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
+    return df.groupBy(_file_path().alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def concat_batches(*dfs: DataFrame) -> DataFrame:

@@ -46,3 +46,18 @@ def test_fact_numbering_window_is_partitioned(spark, small_root):
     windows = [line for line in plan.splitlines() if "row_number()" in line]
     assert windows and all("_ride_date_bucket" in line for line in windows)
     assert plan.count("SinglePartition") <= 1
+
+
+def test_ids_too_long_for_a_number_are_rejected_and_the_rest_is_kept(spark):
+    from lakeloom.plans import events
+
+    def row(**changed):
+        values = dict.fromkeys(events.EVENT_TEXT_COLUMNS, "1") | {"artist": "band", "song": "tune"} | changed
+        return tuple(values[c] for c in events.EVENT_TEXT_COLUMNS) + ("day.csv",)
+
+    long_id = "9" * 25
+    raw = spark.createDataFrame([row(), *(row(**{c: long_id}) for c in ("sessionId", "itemInSession", "userId")), row(sessionId="0" * 25 + "7")],
+                                [*events.EVENT_TEXT_COLUMNS, "source_file"])
+    assert sorted(r["sessionId"] for r in events.event_extract(raw).collect()) == [1, 7]
+    assert sorted(map(tuple, events.event_csv_rejects(raw).collect())) == [
+        ("day.csv", c, long_id) for c in ("itemInSession", "sessionId", "userId")]

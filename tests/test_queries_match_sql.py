@@ -77,6 +77,7 @@ CASES = [
     ("listening_habits", "listening_sessions_by_gap_query", "LISTENING_SESSIONS_BY_GAP_SQL", False),
     ("listening_habits", "listener_retention_query", "LISTENER_RETENTION_SQL", False),
     ("music", "unmatched_play_suggestions_query", "UNMATCHED_PLAY_SUGGESTIONS_SQL", False),
+    ("payroll_star", "payroll_star_load_query", "PAYROLL_STAR_LOAD_SQL", False),
     ("payroll_audit", "payroll_overtime_outliers_query", "PAYROLL_OVERTIME_OUTLIERS_SQL", False),
 ]
 

@@ -131,3 +131,16 @@ def test_csv_reader_keeps_line_breaks_inside_quotes(spark, folder):
         fh.write('artist,userId\n"A\nB","1"\n"C\r\nD","2"\n')
     rows = readers.read_csv_text(spark, folder, ["artist", "userId"], with_source=False).collect()
     assert sorted(map(tuple, rows)) == [("A\nB", "1"), ("C\r\nD", "2")]
+
+
+def test_file_names_keep_spaces_accents_and_signs(spark, folder):
+    place = os.path.join(folder, "my data", "50% é+ü")
+    os.makedirs(place)
+    with open(os.path.join(place, "T 1+2.json"), "w") as file:
+        file.write('{"a": 1}')
+    with open(os.path.join(place, "day 1%20.csv"), "w") as file:
+        file.write("a\n1\n")
+    schema = StructType([StructField("a", IntegerType())])
+    tree = readers.read_json_tree(spark, os.path.join(folder, "my data"), schema)
+    assert [r["source_file"] for r in tree.collect()] == ["50% é+ü/T 1+2.json"]
+    assert [r["source_file"] for r in readers.read_csv_dir(spark, place, schema).collect()] == ["day 1%20.csv"]
