@@ -46,10 +46,11 @@ class Bags(NamedTuple):
 
 
 class Model(NamedTuple):
-    """What each n-gram adds to the log-odds, and the bias."""
+    """What each n-gram adds to the log-odds, the bias, and the weight of a neutral word."""
 
     weights: np.ndarray
     bias: float
+    neutral: float = 0.0
 
 
 def bags(part: Slice) -> Bags:
@@ -150,24 +151,28 @@ def train(texts: pa.Array, toxic: np.ndarray, turns: int = 80, rate: float = 0.5
     # Shrinking also pulls the odds together: move the bias to where it parts the sample best.
     # Clean texts are the rule, so a false alarm counts CAUTION times.
     odds = mean @ (layer[:, 1] - layer[:, 0])
+    # Neutral words speak as the ordinary clean text does, so that an empty text is a clean one.
+    neutral = float(np.median(odds[toxic == 0]))
+    odds = odds + NEUTRAL_WORDS * neutral / per_row[:, 0]
     order = np.argsort(odds)
     right = np.cumsum(np.where(toxic[order] == 1, -1 / share, CAUTION / (1 - share)))[:-1]
     cut = int(np.argmax(np.where(np.diff(odds[order]) > 0, right, -np.inf)))
     threshold = float(odds[order][cut:cut + 2].mean())
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = embedding @ (layer[:, 1] - layer[:, 0])
-    return Model(weights, -threshold)
+    return Model(weights, -threshold, neutral)
 
 
 def score(part: Slice, model: Model) -> np.ndarray:
-    """Chance of label 1 for each row of a slice; a text without words gets what the bias says."""
+    """Chance of label 1 for each row of a slice; a text without words counts as neutral words alone."""
     n = len(part.offsets) - 1
     bag = bags(part)
-    logit = np.full(n, model.bias)
+    size = NEUTRAL_WORDS + np.bincount(bag.rows, minlength=n)
+    logit = model.bias + NEUTRAL_WORDS * model.neutral / size
     if len(bag.grams):
         sizes = np.diff(np.append(bag.gram_starts, len(bag.grams)))
         word = np.add.reduceat(model.weights[bag.grams].astype(float), bag.gram_starts) / sizes
-        logit += np.bincount(bag.rows, word[bag.members], n) / (NEUTRAL_WORDS + np.bincount(bag.rows, minlength=n))
+        logit += np.bincount(bag.rows, word[bag.members], n) / size
     return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
