@@ -8,6 +8,9 @@ hands on the columns of ``documents``; the last returns tokens:
 3. ``near_dedup`` keeps one document of each group of near copies.
 4. ``decontamination`` takes out documents with benchmark passages.
 5. ``tokens`` encodes the texts and decodes them again.
+
+A null text counts as empty and stays.  Documents without an id stay too, and ones that share
+an id are kept or dropped together by stages 3 and 4.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,7 +40,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Documents also count as copies of each other if their texts were alike before lines were taken out.
+
+    Of a near copy, little more than the changed words may be left by now.
+    """
+    def digests(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select("doc_id", F.xxhash64("text").alias(name))
+
+    before = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    changed = digests(docs, "now").join(digests(before, "then"), "doc_id").where("now <> then").select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").unionByName(before.join(changed, "doc_id", "left_semi"))
+    return without(docs, near_duplicates.near_duplicates(texts).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
