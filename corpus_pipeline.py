@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import bpe, contamination, line_templates, near_duplicates, toxicity
+from lakeloom.llm.components import connected_components
 from lakeloom.session import new_run_folder
 from lakeloom.tables import read_table
 
@@ -40,17 +41,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents also count as copies of each other if their texts were alike before lines were taken out.
+    """Documents are copies of each other if their texts are alike, now or before lines were taken out.
 
-    Of a near copy, little more than the changed words may be left by now.
+    Of a near copy, little more than the changed words may be left by now.  The smallest id of a group stays.
     """
-    def digests(frame: DataFrame, name: str) -> DataFrame:
-        return frame.select("doc_id", F.xxhash64("text").alias(name))
-
-    before = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    changed = digests(docs, "now").join(digests(before, "then"), "doc_id").where("now <> then").select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").unionByName(before.join(changed, "doc_id", "left_semi"))
-    return without(docs, near_duplicates.near_duplicates(texts).where("not kept"))
+    folder = new_run_folder(spark, "near-copies")
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    for name, texts in (("now", docs), ("before", read_table(spark, sf_dir, "documents"))):
+        (near_duplicates.near_duplicates(texts).where("not kept").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+         .join(ids.withColumnRenamed("doc_id", "a"), "a", "left_semi").write.parquet(f"{folder}/{name}"))
+    groups = connected_components(spark.read.parquet(f"{folder}/now", f"{folder}/before")).withColumnRenamed("id", "doc_id")
+    # The smallest id of a group may be that of a document that is gone already.
+    groups = groups.join(ids, "doc_id", "left_semi")
+    first = groups.groupBy("component").agg(F.min("doc_id").alias("first"))
+    return without(docs, groups.join(first, "component").where("doc_id > first"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
