@@ -63,8 +63,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``tokens`` and the ``text`` that they decode to."""
-    tokenizer = bpe.read_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    tokenizer, folder = bpe.read_tokenizer(), new_run_folder(spark, "tokens")
+    # Written in between, so that no executor holds the tables for both directions at once.
+    bpe.encode(docs, tokenizer).write.parquet(folder)
+    return bpe.decode(spark.read.parquet(folder), tokenizer)
 
 
 STAGES = [
