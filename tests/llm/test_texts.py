@@ -73,25 +73,32 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, texts):
 
 
 def test_similar_pairs_across_components_reach_the_proof():
-    """Three in five equal values are few for a similar pair, but possible."""
+    """Three in five equal values are few for a similar pair, but possible; the whole sets then decide."""
     rng = np.random.default_rng(3)
     left = rng.integers(0, 1 << 32, near_duplicates.HASHES, dtype=np.uint32)
     right = left.copy()
     right[np.arange(near_duplicates.HASHES) % 5 >= 3] += np.uint32(1)
     right[:near_duplicates.BAND_ROWS] = left[:near_duplicates.BAND_ROWS]
-    members = [{"id": i, "component": i, "nearest": 0.2, "farthest": 0.3, "band": 0, "i": 0, "j": 0, "signature": x.tobytes()} for i, x in enumerate((left, right))]
-    cell = pd.DataFrame([m | {"side": side} for m in members for side in (0, 1)])
-    assert near_duplicates._across(None)(cell).to_numpy().tolist() == [[0, 1]]
+    shingles = np.sort(rng.integers(0, 1 << 63, 100, dtype=np.uint64))
 
+    def links(common):
+        """What a block finds of a set of 87 shingles and one of 88 that shares ``common`` of them."""
+        sets = shingles[:87], np.concatenate((shingles[:common], rng.integers(0, 1 << 63, 88 - common, dtype=np.uint64)))
+        members = [{"id": i, "component": i, "nearest": 0.2, "farthest": 0.3, "band": 0, "i": 0, "j": 0, "signature": x.tobytes(),
+                    "shingles": near_duplicates._packed(y)} for i, (x, y) in enumerate(zip((left, right), sets))]
+        cell = pd.DataFrame([m | {"side": side} for m in members for side in (0, 1)])
+        return [sorted(pair) for pair in near_duplicates._join_components(cell).to_numpy().tolist()]
 
-def test_all_partners_are_met_after_a_first_turn_without_new_ones(spark, monkeypatch):
+    assert links(75) == [[0, 1]]  # 75 of 100 in both
+    assert links(74) == []
+
+
+def test_near_copies_are_found_in_a_crowd_that_leads_their_buckets(spark):
     """Two near copies in a crowd of texts that resemble them less, which lead their buckets."""
     rng = random.Random(5)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
     shared = prose(300)
     rows = [(i, f"{shared} {prose(40 if i < 2 else 90)}") for i in range(80)]
-    across = near_duplicates._across
-    monkeypatch.setattr(near_duplicates, "_across", lambda partners: (lambda cell: across(None)(cell).head(0)) if partners else across(None))
     found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert {i: v[1] for i, v in found.items()} == {i: 0 if i < 2 else i for i in range(80)}
 
