@@ -15,6 +15,7 @@ nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,3 +79,31 @@ def filter_by_key(df: DataFrame, key: dict, key_types: dict[str, str]) -> DataFr
     for c, v in key.items():
         cond = cond & (F.col(c) == F.lit(v).cast(key_types[c]))
     return df.where(cond)
+
+
+# One table for lookups by any of several keys: the directories form a grid with an axis per key.
+
+def write_shared_table(df: DataFrame, path: str, keys: Sequence[str], cells: int | None = None, fmt: str = "parquet") -> None:
+    """Write ``df`` once so that a lookup by any single one of ``keys`` reads one slice of a grid of directories.
+
+    ``cells`` is the number of slices along each key; by default it follows the
+    size of ``df``, and is 1 or at least 4.  With two keys a lookup then reads
+    a quarter of the directories or less.
+    """
+    if cells is None:
+        count = bucket_count(df)
+        cells = 1 if count == 1 else max(4, math.ceil(count ** (1 / len(keys))))
+    grid = [f"{BUCKET_COLUMN}_{key}" for key in keys]
+    (df.withColumns({cell: _bucket([F.col(key)], F.lit(cells)) for cell, key in zip(grid, keys, strict=True)})
+     .hint("rebalance", *grid).sortWithinPartitions(*grid, *keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).partitionBy(*grid).save(path))
+
+
+def read_shared_table(spark: SparkSession, path: str, key: dict | None = None, key_types: dict[str, str] | None = None,
+                      fmt: str = "parquet") -> DataFrame:
+    """All rows of a shared table, or those whose keys equal the literals in ``key`` (see :func:`lookup_by_key`)."""
+    table = spark.read.format(fmt).load(path)
+    for column, value in (key or {}).items():
+        cell = F.col(f"{BUCKET_COLUMN}_{column}")
+        table = table.where(cell == _bucket([F.lit(value).cast(key_types[column])], F.substring_index(cell, "of", -1).cast("int")))
+    return filter_by_key(table, key or {}, key_types or {}).drop(*(c for c in table.columns if c.startswith(f"{BUCKET_COLUMN}_")))

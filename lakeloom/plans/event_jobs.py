@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.layout import write_query_table
+from lakeloom.operators.layout import read_shared_table, write_query_table, write_shared_table
 from lakeloom.plans.events import EVENT_SQL_CTES, EXTRACT_COLUMNS, QUERY_TABLES, event_csv_rejects, event_extract
 from lakeloom.session import warehouse_root
 from lakeloom.sources.readers import text_schema
@@ -69,11 +69,32 @@ def event_extract_csv_export(spark: SparkSession, raw: DataFrame, path: str) ->
     return read_csv_quoted(spark, path, text_schema(EXTRACT_COLUMNS))
 
 
+EVENT_KEYS = {"sessionId": "bigint", "userId": "bigint"}
+
+
+def event_lookup_by_any_key(spark: SparkSession, raw: DataFrame, path: str, cells: int | None = None) -> DataFrame:
+    """Store all plays once, for lookups by session and by user alike; returns the stored rows.
+
+    :func:`plays_with_key` does the lookups.
+    """
+    write_shared_table(event_extract(raw), path, list(EVENT_KEYS), cells)
+    return read_shared_table(spark, path)
+
+
+def plays_with_key(spark: SparkSession, path: str, **key: int) -> DataFrame:
+    """Stored plays of one session (``sessionId=...``), one user (``userId=...``) or both."""
+    return read_shared_table(spark, path, key, EVENT_KEYS)
+
+
 def event_query_tables_load_query(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(warehouse_root(spark), "event_lookup_tables")
     return event_query_tables_load(spark, read_table(spark, root, "event_rows"), out)
 
 
+def event_lookup_by_any_key_query(spark: SparkSession, root: str) -> DataFrame:
+    return event_lookup_by_any_key(spark, read_table(spark, root, "event_rows"), os.path.join(warehouse_root(spark), "event_plays"))
+
+
 def event_extract_csv_export_query(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(warehouse_root(spark), "event_extract_csv")
     return event_extract_csv_export(spark, read_table(spark, root, "event_rows"), out)

@@ -210,18 +210,24 @@ def music_table_row_counts(star: MusicStar) -> DataFrame:
                              "time": star.time, "songplays": star.songplay_rows})
 
 
+def unmatched_plays(log: DataFrame, star: MusicStar) -> DataFrame:
+    """Song, artist and userId of the plays that no catalogue song fits by title, artist and length."""
+    p = plays(log).select(
+        "song", "artist", "userId",
+        F.col("length").cast("decimal(18,5)").alias("_len"))
+    lookup = song_lookup(star.songs, star.artists)
+    return p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (p._len == lookup.duration),
+                  "left_anti").drop("_len")
+
+
 def unmatched_play_titles(log: DataFrame, star: MusicStar) -> DataFrame:
     """Plays whose song is missing from the catalogue, per (song, artist).
 
     ``near_length_match`` flags titles whose artist and title exist with
     another duration: usually a length off by rounding, not a missing song.
     """
-    p = plays(log).select(
-        "song", "artist", "userId",
-        F.col("length").cast("decimal(18,5)").alias("_len"))
     lookup = song_lookup(star.songs, star.artists)
-    unmatched = p.join(lookup, (p.song == lookup.title) & (p.artist == lookup.name) & (p._len == lookup.duration),
-                       "left_anti")
+    unmatched = unmatched_plays(log, star)
     grouped = unmatched.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("users"))

@@ -78,6 +78,8 @@ CASES = [
     ("listening_habits", "listener_retention_query", "LISTENER_RETENTION_SQL", False),
     ("music", "unmatched_play_suggestions_query", "UNMATCHED_PLAY_SUGGESTIONS_SQL", False),
     ("payroll_star", "payroll_star_load_query", "PAYROLL_STAR_LOAD_SQL", False),
+    ("rider_accounts", "trip_rider_as_of_query", "TRIP_RIDER_AS_OF_SQL", False),
+    ("lookalikes", "stations_close_by_query", "STATIONS_CLOSE_BY_SQL", False),
     ("payroll_audit", "payroll_overtime_outliers_query", "PAYROLL_OVERTIME_OUTLIERS_SQL", False),
 ]
 
