@@ -11,6 +11,7 @@ through the driver except the per-table counts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from lakeloom.plans.bikeshare import (STAR_SQL_CTES, BikeshareStar, number_payme
                                       ride_date_dimension, rider_dimension, station_dimension, trip_fact_rows)
 from lakeloom.schemas import BIKESHARE_SOURCES, as_text, conform
 from lakeloom.session import warehouse_root
-from lakeloom.sources.writers import (export_external_table, new_version_folder, overwrite_table, overwrite_tables,
-                                      publish_version, write_version)
+from lakeloom.sources.writers import export_external_table, new_version_folder, publish_version, write_version
 from lakeloom.tables import read_table
 
 STAR_ORDER = ["time_dimension", "station_dimension", "rider_dimension", "fact_time_spent", "fact_amount_spent"]
@@ -131,19 +131,25 @@ def bikeshare_medallion_load(spark: SparkSession, sources: dict[str, DataFrame],
     Bronze keeps every source row with every column as text (Parquet, so text
     with line breaks survives and later reads take only the columns they
     need); silver casts it to the declared types in views, copying nothing;
-    gold is the star built from silver.
+    gold is the star built from silver's values.  All layers change over once
+    everything is written, so a load that fails leaves the earlier ones readable.
     """
     bronze_db, silver_db, gold_db = f"{prefix}_bronze", f"{prefix}_silver", f"{prefix}_gold"
     for db in (bronze_db, silver_db, gold_db):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name, schema in BIKESHARE_SOURCES.items():
-        overwrite_table(as_text(sources[name].select(*schema.fieldNames())), f"{bronze_db}.{name}",
-                        path=os.path.join(lake_root, "bronze", name))
-        typed = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
-        spark.sql(f"CREATE OR REPLACE VIEW {silver_db}.{name} AS SELECT {typed} FROM {bronze_db}.{name}")
-    silver = {name: spark.table(f"{silver_db}.{name}") for name in BIKESHARE_SOURCES}
-    star = BikeshareStar(silver["riders"], silver["stations"], silver["trips"], silver["payments"])
-    overwrite_tables(spark, {f"{gold_db}.{name}": df for name, df in star.tables().items()}, gold_format)
+    bronze_folder = os.path.join(lake_root, "bronze", uuid.uuid4().hex[:12])
+    bronze = write_version(spark, {name: as_text(sources[name].select(*schema.fieldNames()))
+                                   for name, schema in BIKESHARE_SOURCES.items()}, bronze_folder)
+    typed = {name: [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
+             for name, schema in BIKESHARE_SOURCES.items()}
+    star = BikeshareStar(*(bronze[name].selectExpr(*typed[name]) for name in ("riders", "stations", "trips", "payments")))
+    gold_folder = new_version_folder(spark, gold_db)
+    write_version(spark, star.tables(), gold_folder, gold_format)
+
+    publish_version(spark, bronze_db, bronze_folder, BIKESHARE_SOURCES)
+    for name, columns in typed.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {silver_db}.{name} AS SELECT {', '.join(columns)} FROM {bronze_db}.{name}")
+    publish_version(spark, gold_db, gold_folder, STAR_ORDER, gold_format)
     sources_names = list(BIKESHARE_SOURCES)
     return (_counts(spark, {n: f"{bronze_db}.{n}" for n in sources_names}, "bronze")
             .unionByName(_counts(spark, {n: f"{silver_db}.{n}" for n in sources_names}, "silver"))

@@ -97,15 +97,15 @@ def load_csv_strict(spark: SparkSession, path: str, schema: StructType, sep: str
 def read_with_rejects(spark: SparkSession, path: str, schema: StructType, header: bool = True):
     """Split typed CSV rows into (good, rejects); rejects name their file.
 
-    The load carries on past malformed rows instead of failing.  The reader
-    result is cached because Spark refuses queries that only reference the
-    corrupt-record column of a raw CSV scan.
+    The load carries on past malformed rows instead of failing.  Nothing is
+    cached: each of the two results reads the files when it is used.
     """
     full = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
     df = (spark.read.csv(path, schema=full, header=header, escape='"', mode="PERMISSIVE",
                          columnNameOfCorruptRecord=CORRUPT_COLUMN)
           .withColumn("source_file", _file_path()))
-    df = df.persist()
+    # A row is checked only in the fields that a query asks for.  This condition always holds and asks for all.
+    df = df.where(F.xxhash64(*schema.fieldNames()) >= F.lit(-(1 << 63)))
     good = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = df.where(F.col(CORRUPT_COLUMN).isNotNull()).select("source_file", F.col(CORRUPT_COLUMN).alias("line"))
     return good, bad

@@ -67,6 +67,18 @@ def test_medallion_gold_equals_the_star_and_silver_copies_nothing(spark, odd_roo
     assert {f.dataType.simpleString() for f in bronze.schema.fields} == {"string"}
 
 
+def test_failed_medallion_load_leaves_the_earlier_layers(spark, odd_root):
+    lake, sources = tempfile.mkdtemp(prefix="lakeloom-lake-"), warehouse._sources(spark, odd_root)
+    before = _rows(warehouse.bikeshare_medallion_load(spark, sources, lake, prefix="lake_fail"))
+    # Made-up damage: the amounts can't be read any more once the star is written.
+    broken = sources | {"payments": sources["payments"].withColumn("amount", F.lit("a lot"))}
+    with pytest.raises(Exception):
+        warehouse.bikeshare_medallion_load(spark, broken, lake, prefix="lake_fail")
+    layers = {"bronze": warehouse.BIKESHARE_SOURCES, "silver": warehouse.BIKESHARE_SOURCES, "gold": warehouse.STAR_ORDER}
+    assert sorted((layer, name, spark.table(f"lake_fail_{layer}.{name}").count()) for layer, names in layers.items() for name in names) == sorted(
+        tuple(r) for r in before)
+
+
 def test_lookup_tables_prune_to_one_directory(spark, small_root):
     root = tempfile.mkdtemp(prefix="lakeloom-lookups-")
     event_jobs.event_query_tables_load(spark, read_table(spark, small_root, "event_rows"), root, buckets=16)

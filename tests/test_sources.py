@@ -71,6 +71,8 @@ def test_rejects_are_kept_apart_with_their_file(spark, folder):
     assert sorted(r.id for r in good.collect()) == [1, 4]
     rejected = bad.collect()
     assert len(rejected) == 1 and rejected[0].line == "x,3" and rejected[0].source_file.endswith("a.csv")
+    assert (good.count(), bad.count()) == (2, 1) and [r.n for r in good.select("n").orderBy("n").collect()] == [2, 5]
+    assert not good.is_cached and "InMemoryTableScan" not in good._jdf.queryExecution().executedPlan().toString()
 
 
 def test_strict_load_fails_on_a_bad_value(spark, folder):
