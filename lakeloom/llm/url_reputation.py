@@ -5,8 +5,8 @@ judged mostly by its registered domain, and a domain with few votes by its
 suffix: at each level the votes update a beta prior whose mean is the parent's
 posterior mean and whose weight is estimated from how much siblings differ.
 A page is blocked only if even the lower bound of its host's posterior share
-of bad pages lies above a threshold.  Explicit rules go before the learned
-verdict.
+of bad pages is clearly above the share over all pages.  Explicit rules go before
+the learned verdict.
 
 Everything runs as DataFrame expressions.  Votes are summed per host before
 any join, so a host with a third of all pages costs one row per task.
@@ -27,6 +27,10 @@ URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+# The last two labels of a host, or three where a country sorts its domains by purpose.
+DOMAIN = r"[^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)\z"
+
+
 class Rule(NamedTuple):
     """A verdict for a host with all its subdomains, where the path begins with ``path``."""
 
@@ -84,28 +88,32 @@ def host_reputation(votes: DataFrame, weakest: float = 2.0, strongest: float = 2
     """Posterior of the share of bad pages for each host.
 
     ``votes`` has a row per page with ``host`` and ``bad`` (boolean; null where
-    nothing is known).  Returns ``host, n, bad, a, b``: numbers of votes and of
+    nothing is known).  Returns ``host, n, bad, a, b, usual``: numbers of votes and of
     bad ones, and the parameters of the beta posterior.  Hosts without votes
     get what their domain and suffix say; an empty table gives an empty result.
-    A registered domain is the last two labels of a host, a suffix the last.
+    ``usual`` is the share of bad pages over all hosts.  A registered domain is what
+    ``DOMAIN`` finds in a host, or the whole host; its suffix follows its first label.
     """
+    domain = F.regexp_extract("host", DOMAIN, 0)
     counts = (votes.groupBy("host").agg(F.count("bad").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
               .select("host", "n", F.coalesce("bad", F.lit(0)).alias("bad"),
-                      F.substring_index("host", ".", -2).alias("domain")))
+                      F.when(domain == "", F.col("host")).otherwise(domain).alias("domain")))
     checkpoint_root(votes.sparkSession)
     counts = counts.checkpoint()
     domains = (counts.groupBy("domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-               .withColumn("suffix", F.substring_index("domain", ".", -1)))
+               .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     n, bad = suffixes.agg(F.sum("n"), F.sum("bad")).first()
-    suffixes = _shrunk(suffixes.withColumn("mean", F.lit(((bad or 0) + 0.5) / ((n or 0) + 1))), "mean", weakest, strongest)
+    usual = F.lit(((bad or 0) + 0.5) / ((n or 0) + 1))
+    suffixes = _shrunk(suffixes.withColumn("mean", usual), "mean", weakest, strongest)
     by_suffix = suffixes.select("suffix", (F.col("a") / (F.col("a") + F.col("b"))).alias("suffix_mean"))
     domains = _shrunk(domains.join(by_suffix, "suffix"), "suffix_mean", weakest, strongest)
     by_domain = domains.select("domain", (F.col("a") / (F.col("a") + F.col("b"))).alias("domain_mean"))
-    return _shrunk(counts.join(by_domain, "domain"), "domain_mean", weakest, strongest).select("host", "n", "bad", "a", "b")
+    return _shrunk(counts.join(by_domain, "domain"), "domain_mean", weakest, strongest).select(
+        "host", "n", "bad", "a", "b", usual.alias("usual"))
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshold: float = 0.5,
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, odds: float = 2.0,
                 z: float = 1.645, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Allow or block every page by its URL.
 
@@ -113,7 +121,8 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = D
     judged, at most one row per id; it may miss pages and hold unknown ids.
     Returns a row per page: the id, ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict`` and ``bad_share_bound``, the lower bound of the host's
-    share of bad pages, ``z`` standard deviations below the posterior mean.
+    share of bad pages, ``z`` standard deviations below the posterior mean.  A host is
+    blocked if the odds of a bad page at that bound are over ``odds`` times those among all pages.
     Null URLs and those without ``://`` have an empty host, which is judged like
     any other.  Repeated pages stay and each has its vote; other columns are ignored.
     """
@@ -121,9 +130,10 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = D
     votes = urls.join(outcomes.select(F.col(id_col).alias("page"), "bad"), "page", "left")
     a, b = F.col("a"), F.col("b")
     bounds = host_reputation(votes).select(
-        "host", (a / (a + b) - z * F.sqrt(a * b / (a + b + 1)) / (a + b)).alias("bad_share_bound"))
+        "host", (a / (a + b) - z * F.sqrt(a * b / (a + b + 1)) / (a + b)).alias("bad_share_bound"), "usual")
     match = matching_rule(F.col("host"), F.col("path"), rules)
-    learned = F.when(F.col("bad_share_bound") > threshold, "block").otherwise("allow")
+    bound = F.col("bad_share_bound")
+    learned = F.when(bound * (1 - F.col("usual")) > odds * F.col("usual") * (1 - bound), "block").otherwise("allow")
     return (urls.join(bounds, "host", "left").withColumn("match", match)
             .select(F.col("page").alias(id_col), "host", "path", F.col("match.rule").alias("rule"),
                     F.coalesce("match.verdict", learned).alias("verdict"), "bad_share_bound"))

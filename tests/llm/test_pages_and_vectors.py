@@ -39,6 +39,46 @@ def test_verdicts_follow_rules_then_reputation(spark):
     assert url_reputation.filter_urls(pages.limit(0), outcomes).count() == 0
 
 
+def shrunk(groups, parent, weakest=2.0, strongest=200.0):
+    """Beta posteriors of groups {name: (votes, bad ones)}, by plain loops."""
+    excess = room = 0.0
+    for name, (n, bad) in groups.items():
+        if n:
+            m = parent[name]
+            excess += n * (bad / n - m) ** 2 - m * (1 - m)
+            room += (n - 1) * m * (1 - m)
+    rho = min(max(excess / room if room else 0.0, 1 / (strongest + 1)), 1 / (weakest + 1))
+    weight = 1 / rho - 1
+    return {name: (weight * parent[name] + bad, weight * (1 - parent[name]) + n - bad) for name, (n, bad) in groups.items()}
+
+
+def test_a_clearly_worse_host_is_blocked_and_an_unlucky_one_is_not(spark):
+    """Made-up hosts: one page in ten is bad, but four in ten at one host; a new host had bad luck with its only two."""
+    votes = {f"h{i}.shop{i % 7}.co.uk": (100, 8 + i % 5) for i in range(30)} | {"worse.shop3.co.uk": (200, 80), "new.org": (2, 2), "a.b.org": (0, 0), "": (5, 1)}
+    rows = [(host, k < bad if k < n else None) for host, (n, bad) in votes.items() for k in range(n + 1)]
+    pages = spark.createDataFrame([(i, f"x://{host}/p", "clash") for i, (host, _) in enumerate(rows)], "page_id long, url string, host string")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(rows)], "page_id long, bad boolean")
+    found = url_reputation.filter_urls(pages.unionAll(pages.where("page_id < 0")), outcomes, rules=())
+    assert {r.host for r in found.where("verdict = 'block'").collect()} == {"worse.shop3.co.uk"} and found.count() == len(rows)
+
+    def total(names, of):
+        return {name: tuple(sum(v[k] for h, v in of.items() if names[h] == name) for k in (0, 1)) for name in set(names.values())}
+
+    def mean(posterior):
+        return {name: a / (a + b) for name, (a, b) in posterior.items()}
+
+    domain = {h: ".".join(h.split(".")[-3 if h.endswith(".co.uk") else -2:]) for h in votes}
+    suffix = {d: d.partition(".")[2] for d in domain.values()}
+    domains = total(domain, votes)
+    suffixes = total(suffix, domains)
+    usual = (sum(b for _, b in votes.values()) + 0.5) / (sum(n for n, _ in votes.values()) + 1)
+    by_suffix = mean(shrunk(suffixes, dict.fromkeys(suffixes, usual)))
+    by_domain = mean(shrunk(domains, {d: by_suffix[suffix[d]] for d in domains}))
+    expected = shrunk(votes, {h: by_domain[domain[h]] for h in votes})
+    got = {r.host: (r.a, r.b) for r in url_reputation.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    assert got.keys() == expected.keys() and all(np.allclose(got[h], expected[h]) for h in got)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(300, 8))]
