@@ -35,6 +35,11 @@ from lakeloom.plans.music import (first_play_order, last_play_order, match_songp
 LATE_HOURS = 4 * 24    # rows arrive up to 3 days after their time; one day of slack
 
 
+def file_day():
+    """The date in the name of a row's source file, NULL without one."""
+    return F.expr(r"try_cast(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) as date)")
+
+
 def _batch_path(sink: str, batch_id: int) -> str:
     return os.path.join(sink, f"batch={batch_id}")
 
@@ -268,7 +273,8 @@ def plays_per_hour_stream(spark: SparkSession, source: str, schema: StructType,
 
     Each batch stores its distinct plays by hour.  An hour is closed once a play
     ``LATE_HOURS`` newer was seen in an earlier batch or this one; its counts
-    are then written, once, to ``<sink>_final``.  Plays of hours closed by
+    are then written, once, to ``<sink>_final``.  A play timed later than the date
+    of its file counts as one of that day there, so a wrong time closes nothing.  Plays of hours closed by
     earlier batches come too late: they are left out and their number is kept
     in ``<sink>_progress``.
     """
@@ -281,7 +287,10 @@ def plays_per_hour_stream(spark: SparkSession, source: str, schema: StructType,
                                      "itemInSession", "userId").distinct()
         hourly.where(F.col("hour") >= start).write.mode("overwrite").format(fmt).save(_batch_path(sink, batch_id))
         late = hourly.where(F.col("hour") < start).count()
-        newest = spark.read.format(fmt).load(_batch_path(sink, batch_id)).agg(F.max("hour")).first()[0]
+        seen = F.floor(F.col("ts") / F.lit(3_600_000))
+        if "source_file" in batch.columns:
+            seen = F.least(seen, F.unix_date(file_day()).cast("long") * 24 + 23)  # ignores a NULL date
+        newest = plays(batch).agg(F.max(seen)).first()[0]
         end = start if newest is None else max(start, newest - LATE_HOURS)
         closing = read_batches(spark, sink, fmt).where(
             (F.col("batch") <= batch_id) & (F.col("hour") >= start) & (F.col("hour") < end))

@@ -6,7 +6,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakeloom.plans import events, music
-from lakeloom.streaming import ingest
+from lakeloom.plans.listening_habits import listening_sessions_by_gap
+from lakeloom.streaming import ingest, sessions
 from lakeloom.tables import read_table
 
 
@@ -86,3 +87,35 @@ def test_hourly_counts_are_final_once_and_late_plays_are_counted(spark, tmp_path
     assert sorted(counts.values()) == [1, 1, 2] and len(counts) == 3
     assert ingest.final_hourly_plays(spark, sink).count() == 2
     assert ingest.too_late_plays(spark, sink) == 1
+
+
+def test_a_wrong_future_time_closes_no_hour(spark, tmp_path):
+    """Made-up plays: the first file holds one timed 300 days ahead."""
+    day = 24 * 3_600_000
+    source, sink = str(tmp_path / "landing"), str(tmp_path / "hourly")
+    schema = "page string, ts long, sessionId long, itemInSession int, userId string, source_file string"
+    for file, rows in (("1970-01-02", [(1, 1), (300, 2)]), ("1970-01-03", [(1, 3), (2, 4)])):
+        spark.createDataFrame([("NextSong", d * day, n, 0, "u", f"log/{file}-events.json") for d, n in rows], schema).write.mode("append").parquet(source)
+        ingest.plays_per_hour_stream(spark, source, spark.read.parquet(source).schema, sink, str(tmp_path / "checkpoint"))
+    assert sorted(r.plays for r in ingest.stored_hourly_plays(spark, sink).collect()) == [1, 1, 2]
+    assert ingest.too_late_plays(spark, sink) == 0
+
+
+def test_live_sessions_equal_those_of_the_whole_log(spark, small_root, tmp_path):
+    """Four rounds with a restart after each.  One made-up play is timed decades ahead."""
+    log = read_table(spark, small_root, "listen_events")
+    source, sink = str(tmp_path / "landing"), str(tmp_path / "sessions")
+    wrong = log.where("page = 'NextSong' and userId != ''").orderBy("source_file").limit(1).withColumn("ts", F.lit(4_000_000_000_000))
+    log = log.unionAll(wrong).cache()
+    bounds, reported = ["2000-01-01", "2024-03-20", "2024-04-05", "2024-05-02", "2100-01-01"], 0
+    for since, until in zip(bounds, bounds[1:]):
+        log.where(_day().between(since, F.date_sub(F.lit(until).cast("date"), 1))).write.mode("append").parquet(source)
+        sessions.live_listening_sessions(spark, source, log.schema, sink, str(tmp_path / "checkpoint"), max_files_per_trigger=3)
+        finished = sessions.finished_sessions(spark, sink).count()
+        assert finished > reported
+        reported = finished
+    expected = _rows(listening_sessions_by_gap(log).select(*sessions.SESSION))
+    log.unpersist()
+    assert _rows(sessions.all_sessions(spark, sink)) == expected
+    held = spark.read.parquet(os.path.join(sink, "open"))
+    assert held.where(f"batch = {held.agg(F.max('batch')).first()[0]}").agg(F.min("ts")).first()[0] > 1_714_500_000_000
