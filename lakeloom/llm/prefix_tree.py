@@ -162,13 +162,14 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
                           F.when(F.col("ends"), F.sha2(F.col("conv_id").cast("string"), 256)).otherwise(nothing).alias("ends_sha256"))
 
     # Only where a tail leaves the shared tree is its parent another conversation's.  The root's children, who may be
-    # very many, know their parent; their keys are spread and find no partner.
+    # very many, know their parent; their keys are spread and find no partner.  A parent that the sketch proved to
+    # belong to one conversation finds none either: it is the node's own conversation's.
     root = first.where("depth = 0").select("owner").first()
     above = first.select(F.col("high").alias("parent_high"), F.col("low").alias("parent_low"), F.col("owner").alias("above"))
     forks = (nodes.unionByName(tails.where("parent_shared").drop("parent_shared"))
              .withColumn("parent_high", F.when(F.col("depth") > 1, F.col("parent_high")).otherwise(F.xxhash64("conv_id")))
              .join(above, PARENT, "left")
-             .withColumn("parent_conv_id", F.when(F.col("depth") > 1, F.col("above")).when(F.col("depth") == 1, F.lit(root and root["owner"]))))
+             .withColumn("parent_conv_id", F.when(F.col("depth") > 1, F.coalesce("above", "conv_id")).when(F.col("depth") == 1, F.lit(root and root["owner"]))))
     numbers = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
     parts = [p.select(*(F.col(c).cast("long").alias(c) for c in numbers), "ends_sha256")
              for p in (forks, tails.where("not parent_shared").withColumn("parent_conv_id", F.col("conv_id")))]

@@ -48,9 +48,9 @@ def made_up():
     return chats
 
 
-@pytest.mark.parametrize("most_cells", [1 << 27, 8])
+@pytest.mark.parametrize("most_cells", [1 << 27, 1 << 10, 8])
 def test_tree(spark, made_up, monkeypatch, most_cells):
-    """With a sketch of eight cells nearly everything is grouped exactly."""
+    """With a sketch of eight cells nearly everything is grouped exactly; with a thousand, single beginnings here and there."""
     monkeypatch.setattr(module, "MOST_CELLS", most_cells)
     monkeypatch.setattr(module, "PIECE_BITS", 3)
     rows = [(id_, turn or None, role or None, text or None, "other") for id_, said in made_up.items() for turn, (role, text) in enumerate(said)]
