@@ -48,5 +48,9 @@ def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
     one character.  Repeats count once, NULLs and equal texts give no pair.
     """
     (a,), (b,) = left.columns, right.columns
-    pairs = _keys(left.dropna().distinct(), a, 2).join(_keys(right.dropna().distinct(), b, 0), ["part", "key"]).select(a, b).distinct()
+    # A text has hundreds of keys, which Spark's size estimates don't see.  Without a fixed number of
+    # partitions one task may make them all, and without the hint they may all be broadcast.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = [side.dropna().repartition(parts, *side.columns).distinct() for side in (left, right)]
+    pairs = _keys(texts[0], a, 2).join(_keys(texts[1], b, 0).hint("merge"), ["part", "key"]).select(a, b).distinct()
     return pairs.withColumn("edits", F.levenshtein(a, b, 2)).where("edits between 1 and 2")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators.nearby import pairs_within
 from lakeloom.operators.typos import within_two_edits
 from lakeloom.plans.music import MusicStar, song_catalogue, unmatched_plays
+from lakeloom.session import new_run_folder
 from lakeloom.tables import read_table
 
 
@@ -22,11 +23,18 @@ def title_typo_matches(log: DataFrame, star: MusicStar) -> DataFrame:
     ``plays`` counts the unmatched plays of the song.  ``same_artist`` tells whether one of them
     names an artist who has a song of that title.
     """
-    catalogue = song_catalogue(star.songs, star.artists).select("title", F.col("name").alias("artist")).distinct()
-    titles = catalogue.select("title").distinct()
+    spark = log.sparkSession
+    folder = new_run_folder(spark, "title-typos")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    catalogue = stored(song_catalogue(star.songs, star.artists).select("title", F.col("name").alias("artist")).distinct(), "catalogue")
+    titles = catalogue.select("title")
     missed = unmatched_plays(log, star).where("song is not null").groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    missed = missed.join(titles, F.col("song") == F.col("title"), "left_anti")
-    pairs = within_two_edits(missed.select("song"), titles)
+    missed = stored(missed.join(titles, F.col("song") == F.col("title"), "left_anti"), "missed")
+    pairs = stored(within_two_edits(missed.select("song"), titles), "pairs")
     theirs = pairs.join(missed.select("song", "artist"), "song").join(catalogue, ["title", "artist"], "left_semi").select("song", "title").distinct()
     return (pairs.join(missed.groupBy("song").agg(F.sum("plays").alias("plays")), "song")
             .join(theirs.withColumn("same_artist", F.lit(True)), ["song", "title"], "left")

@@ -83,6 +83,11 @@ def test_typos_equal_all_pairs(spark):
     assert len({s for s, _, _ in got if len(s) > LONGEST_WHOLE + 2}) > 20
 
 
+def test_keys_of_typos_are_not_broadcast(spark):
+    pairs = within_two_edits(spark.createDataFrame([("Helo",)], "song string"), spark.createDataFrame([("Hello",)], "title string"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_titles_with_typos(spark, small_root):
     log, star = read_table(spark, small_root, "listen_events"), MusicStar.from_folder(spark, small_root)
     catalogue = {(r.title, r.name) for r in song_catalogue(star.songs, star.artists).collect()}
