@@ -1,5 +1,7 @@
 """Recommended songs: new to the listener, of their taste, and as useful as the most popular ones."""
 
+import numpy as np
+
 from lakeloom.plans import recommendations
 from lakeloom.tables import read_table
 
@@ -39,3 +41,27 @@ def test_recommendations_on_the_log(spark, data_dir):
     plain = spark.createDataFrame(rows, "user_id string, song string, artist string")
     served = recommendations.listeners_served(log, spark.createDataFrame(best[key]))
     assert served >= 0.75 * recommendations.listeners_served(log, plain) > 0
+
+
+def test_search_by_length_equals_all_products(spark, tmp_path, monkeypatch):
+    """Made-up vectors, some very long, some of no length; one listener has played nearly everything, another nothing."""
+    monkeypatch.setattr(recommendations, "SONGS_A_PART", 70)
+    monkeypatch.setattr(recommendations, "FIRST_CROWD", 8)
+    monkeypatch.setattr(recommendations, "SECOND_CROWD", 16)
+    chance = np.random.default_rng(5)
+    listeners, songs = (chance.normal(size=(n, 4)).astype(np.float32) for n in (40, 900))
+    songs *= chance.exponential(size=(900, 1)).astype(np.float32) ** 2
+    songs[::50] = 0
+    played = {(u, i) for u in range(1, 40) for i in chance.integers(0, 900, 30).tolist()} | {(1, i) for i in range(897)}
+
+    def stored(frame, name):
+        frame.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    vectors = [spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "id int, features array<float>") for rows in (listeners, songs)]
+    found = recommendations._best_unplayed(*vectors, spark.createDataFrame(sorted(played), "user int, item int"), 5, stored).collect()
+    for user, scores in enumerate(listeners @ songs.T):
+        best = sorted(((-s, i) for i, s in enumerate(scores.tolist()) if (user, i) not in played))[:5]
+        got = sorted((-r.score, r.item) for r in found if r.user == user)[:5]
+        assert [i for _, i in got] == [i for _, i in best]
+        assert np.allclose([s for s, _ in got], [s for s, _ in best], atol=1e-5)
