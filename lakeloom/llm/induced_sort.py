@@ -92,26 +92,26 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of a byte array, sorted by at least their first ``depth`` bytes."""
     n = len(text)
     # A suffix rises if the next different byte is larger; the end counts as smaller than any byte.
-    change = np.flatnonzero(text[1:] != text[:-1])
-    place = np.searchsorted(change, np.arange(n))
+    changes = text[1:] != text[:-1]
+    change = np.flatnonzero(changes)
     rises = np.append(text[change + 1] > text[change], False)
-    rising = rises[place]
+    rising = rises[np.concatenate(([0], np.cumsum(changes)))]
     seeds = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
     if len(seeds) > 1:
         order = _induce(text, rising, seeds)
         is_seed = np.zeros(n, bool)
         is_seed[seeds] = True
-        order = order[is_seed[order]]
+        order = (np.cumsum(is_seed) - 1)[order[is_seed[order]]]
         # Name each seed by its bytes up to and including the next seed.
         ends = np.append(seeds[1:] + 1, n)
-        names = span_hashes(text, seeds, ends)[np.searchsorted(seeds, order)]
+        names = span_hashes(text, seeds, ends)[order]
         rank = np.empty(len(seeds), np.int64)
-        rank[np.searchsorted(seeds, order)] = np.cumsum(np.concatenate(([0], names[1:] != names[:-1])))
+        rank[order] = np.cumsum(np.concatenate(([0], names[1:] != names[:-1])))
         # Runs of names are ranked by doubling; a name spans two bytes or more.
         covered = 1
         while 2 * covered < depth + 2 and rank.max() < len(seeds) - 1:
             following = np.append(rank[covered:] + 1, np.zeros(covered, np.int64))[:len(rank)]
             rank = np.unique(rank * (len(seeds) + 1) + following, return_inverse=True)[1]
             covered *= 2
-        seeds = seeds[np.argsort(rank, kind="stable")]
+        seeds = seeds[np.argsort(rank)]
     return _induce(text, rising, seeds)

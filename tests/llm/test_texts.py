@@ -149,6 +149,14 @@ def test_passage_found_everywhere_is_sorted_once(spark, monkeypatch):
     assert {r.doc_id: r.n_removed for r in found.select("doc_id", "n_removed").collect()} == {i: 400 if i else 0 for i in range(5000)}
 
 
+def test_repeated_spans_shuffle_the_texts_once(docs):
+    found = repeated_spans.remove_repeated_spans(docs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2
+    assert len(re.findall(r"- Exchange hashpartitioning\(part", plan)) == 3  # texts, and what either step found for them
+
+
 def test_suffixes_sorted_with_queues_on_disk(monkeypatch):
     monkeypatch.setattr(induced_sort.ByteQueues.__init__, "__defaults__", (64,))
     rng = random.Random(2)
