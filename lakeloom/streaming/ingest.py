@@ -141,18 +141,21 @@ def songplays_stream_ingest(spark: SparkSession, source: str, schema: StructType
                           StructField("batch", LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = plays(batch).withColumns({
-            "identity": F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256),
+        # Shuffled as bytes, half as long as the stored text.  Equal events have one day, so
+        # dealing them out by both columns serves the comparison with stored plays too.
+        marked = plays(batch).withColumns({
+            "identity": F.unhex(F.sha2(F.to_json(F.struct(*identity), {"ignoreNullFields": "false"}), 256)),
             "event_day": F.coalesce(F.floor(F.col("ts") / F.lit(86_400_000)), F.lit(-1)),
-        }).dropDuplicates(["identity"])
+        })
+        new = marked.dropDuplicates(["event_day", "identity"])
         path, fs = _fs_path(spark, arrivals)
         if fs.exists(path):
-            days = [row.event_day for row in new.select("event_day").distinct().collect()]
+            days = [row.event_day for row in marked.select("event_day").distinct().collect()]
             stored = spark.read.schema(arrived).format(fmt).load(arrivals).where(
-                (F.col("batch") < batch_id) & F.col("event_day").isin(days)).select("event_day", "identity")
+                (F.col("batch") < batch_id) & F.col("event_day").isin(days)).select("event_day", F.unhex("identity").alias("identity"))
             new = new.join(stored, ["event_day", "identity"], "left_anti")
-        (new.hint("rebalance", "event_day").write.mode("overwrite").format(fmt).partitionBy("event_day")
-         .save(_batch_path(arrivals, batch_id)))
+        (new.hint("rebalance", "event_day").withColumn("identity", F.lower(F.hex("identity")))
+         .write.mode("overwrite").format(fmt).partitionBy("event_day").save(_batch_path(arrivals, batch_id)))
         new = spark.read.schema(arrived).format(fmt).load(_batch_path(arrivals, batch_id))
 
         # The largest id of earlier batches comes from a one-row-per-batch
