@@ -12,6 +12,8 @@ aggregation, so a hot user or song never gathers its rows in one task.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from lakeloom.functions import epoch_ms_hour, epoch_ms_to_date, try_parse_bigint
 from lakeloom.operators.joins import lookup_join
 from lakeloom.operators.keys import assign_dense_ids
 from lakeloom.operators.merge import first_per_key
+from lakeloom.session import new_run_folder
+from lakeloom.sources.writers import write_version
 from lakeloom.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -304,32 +308,37 @@ def _table_checks(df: DataFrame, table: str, key: str, checks: list[tuple[str, s
     totals = per_key.agg(
         F.coalesce(F.sum(F.when(key_bad, F.col("_rows"))), F.lit(0)).cast("long").alias(f"primary_key:{key}"),
         *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+    return _check_rows(totals, table)
+
+
+def _check_rows(totals: DataFrame, table: str) -> DataFrame:
+    """One row of counts, in columns named ``check_type:column_name``, as a row per check."""
     long = totals.unpivot([], totals.columns, "check", "violations")
     return long.select(F.split("check", ":")[0].alias("check_type"), F.lit(table).alias("table_name"),
                        F.split("check", ":")[1].alias("column_name"), "violations")
 
 
+def _reference_check(df: DataFrame, table: str, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Rows that name a parent which isn't there.  They are counted per name first, so only names are joined."""
+    named = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    dangling = named.join(parent.select(F.col(key).alias(column)), column, "left_anti")
+    return _check_rows(dangling.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias(f"foreign_key:{column}")), table)
+
+
 def integrity_report(star, songplays: DataFrame | None = None) -> DataFrame:
     """Violation counts of every declared constraint of the music star.
 
-    Each table is read once: one grouping by its primary key evaluates the
+    Dimensions are read once: one grouping by the primary key evaluates the
     key and all of the table's NOT NULL, CHECK and width rules together.
-    The four references of songplays are resolved first by a chain of left
-    joins against the parents' distinct keys (small dimensions are
-    broadcast by adaptive execution), so songplays, the largest table, is
-    computed a single time.
+    Songplays are the largest table, with a key of its own for every row, so
+    each of their checks reads just its own columns, and no task holds whole
+    plays.  They are read several times: pass a stored star.
     """
     sp = star.songplays if songplays is None else songplays
     parents = [("start_time", star.time, "start_time"), ("user_id", star.users, "user_id"),
                ("song_id", star.songs, "song_id"), ("artist_id", star.artists, "artist_id")]
-    resolved = sp.select("songplay_id", "start_time", "user_id", "song_id", "artist_id", "level", "session_id",
-                         "location", "user_agent")
-    for column, parent, key in parents:
-        keys = parent.select(F.col(key).alias(f"_{column}_parent")).distinct()
-        resolved = resolved.join(keys, resolved[column] == keys[f"_{column}_parent"], "left")
-    songplay_checks = [("foreign_key", c, F.col(c).isNotNull() & F.col(f"_{c}_parent").isNull())
-                       for c, _, _ in parents]
-    songplay_checks += [("not_null", c, F.col(c).isNull()) for c in ["level", "session_id", "location", "user_agent"]]
+    required = sp.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"not_null:{c}")
+                        for c in ["level", "session_id", "location", "user_agent"]])
     time_checks = [("not_null", c, F.col(c).isNull()) for c in TIME_PARTS]
     time_checks += [("check", c, F.col(c) < 0) for c in TIME_PARTS if c != "weekday"]
     parts = [
@@ -339,7 +348,9 @@ def integrity_report(star, songplays: DataFrame | None = None) -> DataFrame:
             ("not_null", "level", F.col("level").isNull()),
             ("length", "gender", F.length(F.rtrim("gender")) > F.lit(1))]),
         _table_checks(star.time, "time", "start_time", time_checks),
-        _table_checks(resolved, "songplays", "songplay_id", songplay_checks),
+        _table_checks(sp, "songplays", "songplay_id", []),
+        *[_reference_check(sp, "songplays", column, parent, key) for column, parent, key in parents],
+        _check_rows(required, "songplays"),
     ]
     out = parts[0]
     for part in parts[1:]:
@@ -374,7 +385,9 @@ def music_table_row_counts_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def music_integrity_checks_query(spark: SparkSession, root: str) -> DataFrame:
-    return integrity_report(MusicStar.from_folder(spark, root))
+    """The star is written to the shared folder first, as its checks read it several times."""
+    tables = write_version(spark, MusicStar.from_folder(spark, root).tables(), new_run_folder(spark, "music-star"))
+    return integrity_report(SimpleNamespace(**tables))
 
 
 def unmatched_play_titles_query(spark: SparkSession, root: str) -> DataFrame:

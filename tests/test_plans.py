@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+from types import SimpleNamespace
 
 import pytest
 
 from lakeloom.plans import bikeshare, events, listening, music, reports
+from lakeloom.plans.music import integrity_report
 
 
 def _plan(df) -> str:
@@ -61,3 +63,21 @@ def test_ids_too_long_for_a_number_are_rejected_and_the_rest_is_kept(spark):
     assert sorted(r["sessionId"] for r in events.event_extract(raw).collect()) == [1, 7]
     assert sorted(map(tuple, events.event_csv_rejects(raw).collect())) == [
         ("day.csv", c, long_id) for c in ("itemInSession", "sessionId", "userId")]
+
+
+def test_integrity_report_joins_names_and_not_whole_plays(spark):
+    """Most plays name no song.  They count for no reference, and no join gathers them."""
+    parts = "1 hour, 1 day, 1 week, 1 month, 2024 year, 'Monday' weekday"
+    star = SimpleNamespace(
+        songs=spark.sql("select 's1' song_id, 2000 year"), artists=spark.sql("select 'a1' artist_id"),
+        users=spark.sql("select 1L user_id, 'free' level, 'F' gender"), time=spark.sql(f"select id start_time, {parts} from range(100)"),
+        songplays=spark.sql("""select if(id = 99, 98, id) songplay_id, if(id = 5, 500, id) start_time, if(id < 3, 2L, 1L) user_id,
+            case when id < 4 then 's1' when id < 9 then 's2' end song_id, if(id < 4, 'a1', null) artist_id, if(id = 7, null, 'free') level,
+            id session_id, 'here' location, if(id < 60, null, 'browser') user_agent from range(100)"""))
+    report = integrity_report(star)
+    found = {(r.check_type, r.column_name): r.violations for r in report.where("table_name = 'songplays'").collect()}
+    assert found == {("primary_key", "songplay_id"): 2, ("foreign_key", "start_time"): 1, ("foreign_key", "user_id"): 3, ("foreign_key", "song_id"): 5,
+                     ("foreign_key", "artist_id"): 0, ("not_null", "level"): 1, ("not_null", "session_id"): 0, ("not_null", "location"): 0,
+                     ("not_null", "user_agent"): 60}
+    joins = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("LeftAnti" in line for line in joins)
