@@ -10,8 +10,10 @@ enough falls below a chosen miss probability.  The survivors' whole sets decide.
 A bucket of a band is not expanded into all its pairs.  First each member is
 compared with the bucket's leader, which gathers groups of copies.  Members of buckets that
 still hold several components are then compared across components, in blocks of
-bounded size.  Their whole sets come along, so that pairs are proven on the spot and only
-links that join two components leave a block.
+bounded size.  The largest component of a bucket has nothing to learn about itself, so
+only the strangers, who belong to others, are taken to every block.  Whole sets come
+along, so that pairs are proven on the spot and only links that join two components
+leave a block.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.components import connected_components
@@ -37,9 +39,11 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 32
 # Chance of losing a similar pair before its proof.
 MISS_PROBABILITY = 1e-9
-# Members and shingles of a bucket that are compared at once, and pairs for each task.
+# Members and shingles of a bucket that are compared at once, and pairs and shingles for each task.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 21
-TASK_PAIRS = 1 << 20
+TASK_PAIRS, TASK_SHINGLES = 1 << 20, 1 << 21
+# What a member does where blocks meet: a stranger visits, hosts or, where its own two blocks meet, does both; others only host.
+VISITS, HOSTS, BELONGS, VISITS_AND_HOSTS = range(4)
 LEADERS = 2
 BROADCAST_ROWS = 1_000_000
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -173,29 +177,29 @@ class Sets:
 
 
 def _join_components(cell: pd.DataFrame) -> pd.DataFrame:
-    """Links between components within two blocks of a bucket, no more than it takes to join them.
+    """Links between components, from a block of a bucket's strangers to a block of its members.
 
+    There are no more of them than it takes to join the components.
     One minus the similarity is a metric, so two members whose distances to the
     bucket's leader differ by more than a link allows need no comparison.
     """
     most = 1 - SIMILARITY_PERCENT / 100 + 1e-9
-    x, y = (cell[cell["side"] == side].reset_index(drop=True) for side in (0, 1))
+    x, y = (cell[cell["side"].isin(sides)].reset_index(drop=True) for sides in ((VISITS, VISITS_AND_HOSTS), (HOSTS, BELONGS, VISITS_AND_HOSTS)))
     sizes = [np.array([len(s) // 6 for s in side["shingles"]], np.int64) for side in (x, y)]
     _, codes = np.unique(np.concatenate([_unpacked(pa.py_buffer(s)) for side in (x, y) for s in side["shingles"]] or [np.zeros(0, np.uint64)]), return_inverse=True)
     mine, other = Sets(codes[:sizes[0].sum()], sizes[0]), Sets(codes[sizes[0].sum():], sizes[1])
     marked = np.zeros(len(codes), bool)
     signed, others = _signed(x["signature"]), _signed(y["signature"])
     component, nearest, farthest, ids = (y[c].to_numpy() for c in ("component", "nearest", "farthest", "id"))
-    # Both blocks of a cell may be the same; the larger component's members then wait to be met.
-    members = pd.concat((x["component"], y["component"])).value_counts()
-    size = members.loc[component].to_numpy() if len(y) else np.zeros(0)
-    joined, links = {c: c for c in members.index}, []
+    belongs = y["side"].to_numpy() == BELONGS
+    joined, links = {c: c for c in pd.concat((x["component"], y["component"])).unique()}, []
     now = component.copy()
     for i, row in enumerate(x.itertuples(index=False)):
-        own, n = members[row.component], mine.sizes[i]
+        n = mine.sizes[i]
         there = np.flatnonzero((now != joined[row.component]) & (row.nearest - farthest <= most) & (nearest - row.farthest <= most)
                                & (100 * np.minimum(other.sizes, n) >= SIMILARITY_PERCENT * np.maximum(other.sizes, n))
-                               & ((size > own) | (size == own) & (component < row.component) | (row.i != row.j)))
+                               # Two strangers visit each other; one of the visits is enough.
+                               & (belongs | (component < row.component)))
         there = there[_promising(np.broadcast_to(signed[i], (len(there), HASHES)), others[there])]
         # A pair that shares several bands is met in the first of them alone.
         shared = (others[there] == signed[i]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
@@ -215,6 +219,26 @@ def _join_components(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
+def _blocks(members: Column, shingles: Column) -> Column:
+    """How many blocks so many members and shingles take."""
+    return F.greatest(F.ceil(members / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _cells(contested: DataFrame) -> DataFrame:
+    """The cells in which each member of a bucket is needed.
+
+    In a cell, a block of strangers meets a block of members.  ``strangers`` and ``members``
+    are the numbers of such blocks in the member's bucket.
+    """
+    i, j = (F.pmod(F.xxhash64("id"), F.col(c)).cast("int") for c in ("strangers", "members"))
+    hosts = F.transform(F.sequence(F.lit(0), F.col("strangers") - 1), lambda k: F.struct(k.alias("i"), j.alias("j")))
+    visits = F.transform(F.sequence(F.lit(0), F.col("members") - 1), lambda k: F.struct(i.alias("i"), k.alias("j")))
+    side = (F.when(~F.col("stranger"), BELONGS).when((F.col("cell.i") == i) & (F.col("cell.j") == j), VISITS_AND_HOSTS)
+            .when(F.col("cell.j") == j, HOSTS).otherwise(VISITS))
+    return (contested.withColumn("cell", F.explode(F.when(F.col("stranger"), F.array_union(hosts, visits)).otherwise(hosts)))
+            .select("bucket", "band", "id", "component", "nearest", "farthest", side.alias("side"), "cell.*"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least three quarters of their union.
 
@@ -276,21 +300,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("bucket", "band", "id", "n", "n_shingles", F.coalesce("component", "id").alias("component"),
                         F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1 - SIMILARITY_PERCENT / 100))).alias("nearest"),
                         F.when(leads, 0.0).otherwise(F.coalesce(away, F.lit(1.0))).alias("farthest")))
-    apart = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("total"))
-             .where("low < high").select("bucket", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("least_blocks")))
-    contested = stored(labelled.join(apart, "bucket").drop("n_shingles"), "contested")
-    pairs = contested.agg(F.sum("n")).first()[0]
+    parts = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("size", "component", "shingles"))
+    apart = (parts.groupBy("bucket").agg(largest.alias("largest"), F.sum("size").alias("size"), F.sum("shingles").alias("shingles"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .select("bucket", F.col("largest.component").alias("main"), _blocks(F.col("size"), F.col("shingles")).alias("members"),
+                     _blocks(F.col("size") - F.col("largest.size"), F.col("shingles") - F.col("largest.shingles")).alias("strangers")))
+    contested = stored(labelled.join(apart, "bucket").withColumn("stranger", F.col("component") != F.col("main")).drop("main"), "contested")
+    copied = F.col("strangers") + F.when(F.col("stranger"), F.col("members") - 1).otherwise(0)
+    pairs, shingles = contested.agg(F.sum(F.when(F.col("stranger"), F.col("n"))), F.sum(F.col("n_shingles") * copied)).first()
     if pairs:
-        blocks = F.greatest("least_blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-        cells = (contested.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                 .select("bucket", "band", "id", "component", "nearest", "farthest", F.explode(F.array(
-                     F.struct(F.lit(0).alias("side"), F.col("own").alias("i"), F.col("other").alias("j")),
-                     F.struct(F.lit(1).alias("side"), F.col("other").alias("i"), F.col("own").alias("j")))).alias("cell"))
-                 .select("bucket", "band", "id", "component", "nearest", "farthest", "cell.*").where("i <= j"))
         again = contested.select("id").distinct()
         whole = signed.join(again, "id", "left_semi").join(sets.join(again, "id", "left_semi").distinct(), "id").distinct()
-        tasks = min(MAX_SHUFFLE_PARTITIONS, max(8, pairs // TASK_PAIRS))
-        across = (cells.join(whole, "id").repartition(tasks, "bucket", "i", "j")
+        tasks = min(MAX_SHUFFLE_PARTITIONS, max(8, pairs // TASK_PAIRS, shingles // TASK_SHINGLES))
+        across = (_cells(contested).join(whole, "id").repartition(tasks, "bucket", "i", "j")
                   .groupBy("bucket", "i", "j").applyInPandas(_join_components, "a long, b long"))
         components = connected_components(stored(links.unionByName(across), "all-links"))
 

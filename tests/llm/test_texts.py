@@ -93,6 +93,18 @@ def test_similar_pairs_across_components_reach_the_proof():
     assert links(74) == []
 
 
+def test_a_large_group_is_not_copied_for_each_of_its_blocks(spark):
+    """A bucket of 4,000 members in eight blocks, 40 of them strangers, who meet everybody."""
+    contested = spark.range(4000).selectExpr("7L bucket", "0 band", "id", "if(id < 40, id, 40L) component", "0D nearest", "1D farthest",
+                                             "1 strangers", "8 members", "id < 40 stranger")
+    cells = near_duplicates._cells(contested).collect()
+    assert len(cells) == 4000 + 40 * 7
+    visitors, hosts = (near_duplicates.VISITS, near_duplicates.VISITS_AND_HOSTS), (near_duplicates.HOSTS, near_duplicates.BELONGS, near_duplicates.VISITS_AND_HOSTS)
+    members = {j: [r.id for r in cells if r.j == j and r.side in hosts] for j in range(8)}
+    met = {r: sorted(i for c in cells if c.id == r and c.side in visitors for i in members[c.j]) for r in range(40)}
+    assert all(ids == list(range(4000)) for ids in met.values())
+
+
 def test_near_copies_are_found_in_a_crowd_that_leads_their_buckets(spark):
     """Two near copies in a crowd of texts that resemble them less, which lead their buckets."""
     rng = random.Random(5)
