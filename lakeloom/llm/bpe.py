@@ -19,7 +19,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -37,7 +37,6 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 TABLE_SIZE = 1 << 20
-TEXT_BYTES = 2 << 20
 REMEMBERED_WORDS = 150_000
 
 
@@ -186,10 +185,18 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
-@lru_cache(maxsize=2)
-def automaton(tokenizer: str) -> Automaton:
-    """The compiled automaton of a tokenizer file's text, once per Python worker."""
-    return Automaton(tokenizer)
+class Compiled:
+    """The text of a tokenizer file, and its automaton once a Python worker needs it.
+
+    Broadcast, it serves all tasks of a job in that worker, and leaves it with the broadcast.
+    """
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = tokenizer
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        return Automaton(self.tokenizer)
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -198,13 +205,13 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     ``tokenizer`` is the text of a byte-level BPE file in JSON.  Its added
     tokens are recognised in the text; none are added.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    compiled = docs.sparkSession.sparkContext.broadcast(Compiled(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1), TEXT_BYTES):
+            for part in slices(batch.column(1)):
                 n = len(part.offsets) - 1
-                ids, counts = automaton(spec.value).encode([x or "" for x in batch.column(1).slice(part.first, n).to_pylist()])
+                ids, counts = compiled.value.automaton.encode([x or "" for x in batch.column(1).slice(part.first, n).to_pylist()])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.record_batch([batch.column(0).slice(part.first, n), lists], ["id", "tokens"])
 

@@ -37,6 +37,7 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
+SHINGLES_AT_ONCE = 500_000
 # Chance of losing a similar pair before its proof.
 MISS_PROBABILITY = 1e-9
 # Members and shingles of a bucket that are compared at once, and pairs and shingles for each task.
@@ -63,6 +64,19 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield gram_hashes(hashes[low:high], high - low) if high > low else np.zeros(0, np.uint64)
 
 
+def _some_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The shingle sets of consecutive texts, a bounded number of shingles at a time, with the place of the first."""
+    sets, first, held = [], 0, 0
+    for x in shingle_sets(column):
+        sets.append(x)
+        held += len(x)
+        if held > SHINGLES_AT_ONCE:
+            yield first, sets
+            first, sets, held = first + len(sets), [], 0
+    if sets:
+        yield first, sets
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A row of MinHash values for each set; none may be empty."""
     values = np.concatenate(sets).astype(np.uint32)
@@ -107,14 +121,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                ["id", "n_shingles", "set_hash", "signature"])
 
     for batch in batches:
-        sets, first, held = [], 0, 0
-        for x in shingle_sets(batch.column(1)):
-            sets.append(x)
-            held += len(x)
-            if held > 500_000:
-                yield out(batch.column(0).slice(first, len(sets)), sets)
-                first, sets, held = first + len(sets), [], 0
-        if sets:
+        for first, sets in _some_sets(batch.column(1)):
             yield out(batch.column(0).slice(first, len(sets)), sets)
 
 
@@ -325,8 +332,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [_packed(x) for x in shingle_sets(batch.column(1))]
-        yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        for first, sets in _some_sets(batch.column(1)):
+            yield pa.record_batch([batch.column(0).slice(first, len(sets)), pa.array([_packed(x) for x in sets], pa.binary())], ["id", "shingles"])
 
 
 def near_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:

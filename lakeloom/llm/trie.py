@@ -8,9 +8,10 @@ import numpy as np
 class Trie:
     """Byte strings numbered by their place in ``pieces``.
 
-    ``table[node, byte]`` is the next node or 0; the root is node 1.  Nodes
-    without children come last and share one empty row, which keeps the table
-    small.  ``piece[node]`` is the number of the string that ends there, or -1.
+    ``step`` leads to the next node or 0; the root is node 1.  Only nodes that branch have a
+    row in ``table``; they come first, and all others share one empty row.  Most nodes
+    have one child, ``child[node]``, behind the byte ``only[node]``.
+    ``piece[node]`` is the number of the string that ends there, or -1.
     """
 
     def __init__(self, pieces: list[bytes]):
@@ -27,13 +28,18 @@ class Trie:
                 node = following
             ends[node] = number
         keys, values = np.fromiter(steps, np.int64, len(steps)), np.fromiter(steps.values(), np.int64, len(steps))
-        inner = np.zeros(size, bool)
-        inner[:2] = inner[keys >> 8] = True
+        children = np.bincount(keys >> 8, minlength=size)
+        branches = children > 1
+        branches[:2] = True
         renumbered = np.empty(size, np.int64)
-        renumbered[np.argsort(~inner, kind="stable")] = np.arange(size)
-        self.size, self.inner = size, int(inner.sum())
-        self.table = np.zeros((self.inner + 1) << 8, np.int32)
-        self.table[renumbered[keys >> 8] << 8 | keys & 255] = renumbered[values]
+        renumbered[np.argsort(~branches, kind="stable")] = np.arange(size)
+        self.size, self.branching = size, int(branches.sum())
+        inside, single = branches[keys >> 8], ~branches[keys >> 8]
+        self.table = np.zeros((self.branching + 1) << 8, np.int32)
+        self.table[renumbered[keys[inside] >> 8] << 8 | keys[inside] & 255] = renumbered[values[inside]]
+        self.only, self.child = np.full(size, -1, np.int16), np.zeros(size, np.int32)
+        self.only[renumbered[keys[single] >> 8]] = keys[single] & 255
+        self.child[renumbered[keys[single] >> 8]] = renumbered[values[single]]
         self.parent = np.zeros(size, np.int64)
         self.parent[renumbered[values]] = renumbered[keys >> 8]
         self.byte = np.zeros(size, np.int64)
@@ -42,7 +48,7 @@ class Trie:
         self.piece[renumbered[np.fromiter(ends, np.int64, len(ends))]] = np.fromiter(ends.values(), np.int32, len(ends))
 
     def step(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
-        return self.table[np.minimum(nodes, self.inner) << 8 | data]
+        return np.where(self.only[nodes] == data, self.child[nodes], self.table[np.minimum(nodes, self.branching) << 8 | data])
 
     def longest(self, data: np.ndarray, until: np.ndarray) -> np.ndarray:
         """The longest string that begins at each byte and ends by ``until``; -1 where none does."""

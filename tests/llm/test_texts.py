@@ -1,5 +1,6 @@
 """Text operators against brute force, on rows made up for the tests."""
 
+import gc
 import hashlib
 import os
 import random
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 
 from lakeloom.llm import bpe, contamination, induced_sort, line_templates, near_duplicates, piece_counts, repeated_spans, toxicity
+from lakeloom.llm.trie import Trie
 
 SCHEMA = "doc_id long, text string, id string, row int, tokens string, score double, lang string"
 
@@ -57,6 +59,28 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, nothing, texts):
     assert bpe.decode(bpe.encode(nothing, spec), spec).count() == 0
 
 
+def test_workers_let_go_of_the_automaton_after_encoding(spark, docs):
+    bpe.encode(docs, bpe.read_tokenizer()).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pa.record_batch([pa.array([sum(isinstance(x, bpe.Automaton) for x in gc.get_objects())])], ["n"])
+
+    assert {r.n for r in spark.range(8).repartition(8).mapInArrow(held, "n long").collect()} == {0}
+
+
+def test_a_trie_of_long_strings_is_small():
+    """Strings of 200 bytes that part from each other at their beginning."""
+    rng = random.Random(6)
+    strings = [bytes(rng.randrange(256) for _ in range(200)) for _ in range(100)]
+    found = Trie([*strings, strings[0][:50]])
+    assert sum(x.nbytes for x in vars(found).values() if isinstance(x, np.ndarray)) < 1_000_000
+    data = np.frombuffer(b"".join(strings) + strings[0][:199], np.uint8)
+    longest = found.longest(data, np.full(len(data), len(data)))
+    assert longest[:20000:200].tolist() == list(range(100)) and longest[20000] == 100
+    assert (np.delete(longest, [*range(0, 20000, 200), 20000]) == -1).all()
+
+
 def test_near_duplicates_equal_all_pairs(docs, nothing, texts):
     sets = []
     for text in texts:
